@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,17 +36,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs put every intermediate table and default output below it, so that
     work survives the loss of an executor and never lands on a machine-local
-    disk.  The setting is read from the session; it must be set.
+    disk.  The setting is read from the session.  Only a single-machine
+    (``local``) session without one gets a fresh temporary folder, since
+    there every task shares that machine's disk; a cluster session without
+    one is an error.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared location")
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="revlens-checkpoints-")
+        if not root:
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a shared location")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
