@@ -152,3 +152,10 @@ toks AS (SELECT review_id, unnest(string_split_regex(lower(text), '[^A-Za-z0-9]+
 SELECT token, count(DISTINCT review_id) AS documents, count(*) AS occurrences
 FROM toks WHERE length(token) >= 4 GROUP BY token
 """
+
+
+def approx_top_words_sql(k: int = 100) -> str:
+    """Reference SQL (DuckDB) for :func:`approx_top_words` (exact counts,
+    ties by word)."""
+    return (f"SELECT row_number() OVER (ORDER BY count DESC, word)::INT AS rank, word, count "
+            f"FROM ({top_reviews_sql()}) ORDER BY count DESC, word LIMIT {k}")
