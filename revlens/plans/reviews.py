@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from revlens.functions.cities import NORMALIZED_CITY_SQL, normalized_city
 from revlens.functions.dates import leading_year, strict_timestamp
-from revlens.plans.checkins import checkin_events
+from revlens.plans.checkins import CHECKIN_EVENTS_SQL, checkin_events
 from revlens.plans.words import is_positive
 from revlens.sources import tables
 
@@ -452,3 +452,14 @@ SELECT dr.review_id, dr.business_id, b.name, b.city, dr.user_id,
 FROM {_DISTINCT_REVIEWS_SQL} dr LEFT JOIN businesses b ON b.business_id = dr.business_id
 LEFT JOIN users u ON u.user_id = dr.user_id
 """
+
+BUSINESS_ACTIVITY_TIMELINE_SQL = f"""
+WITH r AS (SELECT business_id, strftime({_VALID_TS_SQL}, '%Y-%m') AS month, count(*) AS n
+           FROM {_DISTINCT_REVIEWS_SQL} dr
+           WHERE business_id IS NOT NULL AND ({_VALID_TS_SQL}) IS NOT NULL GROUP BY ALL),
+c AS (SELECT business_id, strftime(checkin_at, '%Y-%m') AS month, count(*) AS n
+      FROM ({{checkin_events}}) GROUP BY ALL)
+SELECT coalesce(r.business_id, c.business_id) AS business_id, coalesce(r.month, c.month) AS month,
+       coalesce(r.n, 0) AS reviews, coalesce(c.n, 0) AS checkins
+FROM r FULL OUTER JOIN c ON r.business_id IS NOT DISTINCT FROM c.business_id AND r.month = c.month
+""".replace("{checkin_events}", CHECKIN_EVENTS_SQL)
