@@ -9,6 +9,7 @@ or that are too short are dropped; extra fields are ignored.
 from __future__ import annotations
 
 from functools import reduce
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +33,26 @@ def _typed(spark: SparkSession, root: str, name: str, fields: int,
 
 _TEXT_COLUMNS = {"city", "name"}
 
-_SPECS: dict[str, tuple[int, dict[str, Column]]] = {
-    "business_by_city": (2, {"city": F.col("f0"), "count": to_long(F.col("f1"))}),
-    "business_by_is_open": (2, {"is_open": flag_to_bool(F.col("f0")), "count": to_long(F.col("f1"))}),
-    "trending_businesses": (5, {"name": F.col("f1"), "city": F.col("f2"),
-                                "positive_review_count": to_long(F.col("f3")),
-                                "checkin_count": to_long(F.col("f4"))}),
-    "checkin_stats": (6, {"year": to_int(F.col("f2")), "month": to_int(F.col("f3")),
-                          "day": to_int(F.col("f4")), "hour": to_int(F.col("f5"))}),
-    "user_details": (5, {"review_count": to_long(F.col("f1")), "average_stars": to_double(F.col("f2")),
-                         "tenure_years": to_int(F.col("f3")), "friends_count": to_int(F.col("f4"))}),
-    "business_checkins": (6, {"name": F.col("f0"), "city": F.col("f1"),
-                              "is_open": flag_to_bool(F.col("f2")),
-                              "review_count": to_long(F.col("f3")), "stars": to_double(F.col("f4")),
-                              "checkin_count": to_long(F.col("f5"))}),
+def _f(i: int) -> Column:
+    return F.col(f"f{i}")
+
+
+#: Report name to (number of fields, column builders over the text fields).
+_SPECS: dict[str, tuple[int, dict[str, Callable[[], Column]]]] = {
+    "business_by_city": (2, {"city": lambda: _f(0), "count": lambda: to_long(_f(1))}),
+    "business_by_is_open": (2, {"is_open": lambda: flag_to_bool(_f(0)), "count": lambda: to_long(_f(1))}),
+    "trending_businesses": (5, {"name": lambda: _f(1), "city": lambda: _f(2),
+                                "positive_review_count": lambda: to_long(_f(3)),
+                                "checkin_count": lambda: to_long(_f(4))}),
+    "checkin_stats": (6, {"year": lambda: to_int(_f(2)), "month": lambda: to_int(_f(3)),
+                          "day": lambda: to_int(_f(4)), "hour": lambda: to_int(_f(5))}),
+    "user_details": (5, {"review_count": lambda: to_long(_f(1)),
+                         "average_stars": lambda: to_double(_f(2)),
+                         "tenure_years": lambda: to_int(_f(3)), "friends_count": lambda: to_int(_f(4))}),
+    "business_checkins": (6, {"name": lambda: _f(0), "city": lambda: _f(1),
+                              "is_open": lambda: flag_to_bool(_f(2)),
+                              "review_count": lambda: to_long(_f(3)), "stars": lambda: to_double(_f(4)),
+                              "checkin_count": lambda: to_long(_f(5))}),
 }
 
 #: Reports that have a typed reader, in read-back order.
@@ -54,8 +61,8 @@ READABLE_REPORTS = tuple(_SPECS)
 
 def typed_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All data rows of report ``name`` typed, with a ``kept`` flag."""
-    fields, columns = _SPECS[name]
-    return _typed(spark, root, name, fields, columns)
+    fields, builders = _SPECS[name]
+    return _typed(spark, root, name, fields, {n: b() for n, b in builders.items()})
 
 
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -121,3 +121,19 @@ SELECT signup_year, count(*) AS users, avg(average_stars) AS mean_average_stars,
        avg(n_friends) AS mean_friends
 FROM u GROUP BY signup_year
 """
+
+
+def friend_components(users: DataFrame) -> DataFrame:
+    """Connected groups of users linked by friendship (either direction, to
+    known users only), each labelled by its smallest user id."""
+    from revlens.operators.components import connected_components
+
+    edges = (friend_edges(users).where("known")
+             .select(F.col("user_id").alias("u"), F.col("friend_id").alias("v")))
+    vertices = users.select(F.col("user_id").alias("vertex")).where(F.col("vertex").isNotNull())
+    return (connected_components(vertices, edges)
+            .select(F.col("vertex").alias("user_id"), "component"))
+
+
+def friend_components_job(spark: SparkSession, source: str) -> DataFrame:
+    return friend_components(tables.users(spark, source))

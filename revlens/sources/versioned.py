@@ -18,15 +18,16 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Finished versions of the table at ``root``, ascending."""
+def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Finished versions of the table at ``root``, ascending; a version is
+    finished when ``marker`` exists inside its folder."""
     base, fs = _fs(spark, f"{root}/versions")
     if not fs.exists(base):
         return []
     out = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith("v=") and fs.exists(status.getPath().suffix(f"/{marker}")):
             out.append(int(name[2:]))
     return sorted(out)
 
