@@ -208,8 +208,10 @@ GROUP BY b.city, hour(s.ts)
 """
 
 
-def recent_checkins_sql(as_of: str) -> str:
-    """Reference SQL (DuckDB) for :func:`recent_checkins`."""
+def recent_checkins_sql(as_of: str, drop_later: bool = False) -> str:
+    """Reference SQL (DuckDB) for :func:`recent_checkins`; ``drop_later``
+    first removes entries dated after ``as_of``."""
+    later = f" AND d <= DATE '{as_of}'" if drop_later else ""
     return f"""
 WITH rows_ AS (
   SELECT row_number() OVER () AS rid, business_id, date FROM checkins
@@ -220,7 +222,8 @@ days AS (
   SELECT rid, business_id, try_cast(split_part(e, ' ', 1) AS DATE) AS d FROM entries
   WHERE regexp_matches(split_part(e, ' ', 1), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')),
 aged AS (
-  SELECT rid, business_id, d, {months_ago_sql('d', f"DATE '{as_of}'")} AS m FROM days WHERE d IS NOT NULL),
+  SELECT rid, business_id, d, {months_ago_sql('d', f"DATE '{as_of}'")} AS m FROM days
+  WHERE d IS NOT NULL{later}),
 counted AS (
   SELECT r.rid, r.business_id, count(a.d) FILTER (WHERE a.m < 12) AS checkins
   FROM rows_ r LEFT JOIN aged a ON a.rid = r.rid GROUP BY r.rid, r.business_id)

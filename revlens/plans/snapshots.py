@@ -68,3 +68,35 @@ def merge_user_snapshots_job(spark: SparkSession, source: str, target: str | Non
 
     return merge_into_table(spark, target or new_work_folder(spark, "users"),
                             tables.users(spark, source), tables.raw_lines(spark, source), "user")
+
+
+def merge_snapshots_sql(dataset: str) -> str:
+    """Reference SQL (DuckDB) for :func:`merge_snapshots` over the source
+    table and ``raw_lines``."""
+    from pyspark.sql import types as T
+
+    table, key, schema = schemas.DATASETS[dataset]
+    fields = [f for f in schema.fields if f.name != key]
+
+    def extract(f) -> str:
+        text = f"json_extract_string(j, '$.{f.name}')"
+        if isinstance(f.dataType, T.StringType):
+            return text
+        return f"CAST({text} AS {'BIGINT' if isinstance(f.dataType, T.LongType) else 'DOUBLE'})"
+
+    base_cols = ", ".join(f"true AS s_{f.name}, {f.name} AS v_{f.name}" for f in fields)
+    line_cols = ", ".join(f"json_exists(j, '$.{f.name}') AS s_{f.name}, {extract(f)} AS v_{f.name}"
+                          for f in fields)
+    picks = ", ".join(
+        f"arg_max_null(v_{f.name}, struct_pack(tier := tier, received_at := received_at, file := file, "
+        f"line_no := line_no)) FILTER (WHERE s_{f.name}) AS {f.name}" for f in fields)
+    return f"""
+WITH p AS ({landing.PARSED_LINES_SQL}),
+v AS (SELECT * FROM p WHERE dataset = '{dataset}' AND {landing.valid_line_sql([dataset])}),
+stack AS (
+  SELECT {key} AS k, 0 AS tier, NULL::TIMESTAMPTZ AS received_at, NULL::VARCHAR AS file,
+         NULL::BIGINT AS line_no, {base_cols} FROM {table}
+  UNION ALL
+  SELECT j->>'$.{key}', 1, received_at, file, line_no, {line_cols} FROM v)
+SELECT k AS {key}, {picks} FROM stack GROUP BY k
+"""

@@ -140,33 +140,44 @@ def trending_backfill_job(spark: SparkSession, source: str, first_month: str = "
                     "positive_reviews", "checkins"))
 
 
-def recent_positive_reviews_sql(as_of: str) -> str:
-    """Reference SQL (DuckDB) for :func:`recent_positive_reviews`."""
+def recent_positive_reviews_sql(as_of: str, drop_later: bool = False) -> str:
+    """Reference SQL (DuckDB) for :func:`recent_positive_reviews`;
+    ``drop_later`` first removes reviews dated after ``as_of``."""
     from revlens.plans.checkins import months_ago_sql
 
+    later = f" AND d <= DATE '{as_of}'" if drop_later else ""
     return f"""
 WITH r AS (
   SELECT business_id, stars, try_cast(split_part(date, ' ', 1) AS DATE) AS d FROM reviews
   WHERE business_id IS NOT NULL AND stars IS NOT NULL AND date IS NOT NULL
     AND regexp_matches(split_part(date, ' ', 1), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')),
 aged AS (SELECT business_id, stars, {months_ago_sql('d', f"DATE '{as_of}'")}::INT AS months_ago
-         FROM r WHERE d IS NOT NULL)
+         FROM r WHERE d IS NOT NULL{later})
 SELECT business_id, stars, months_ago FROM aged WHERE stars > 3 AND months_ago < 13
 """
 
 
-def trending_businesses_sql(as_of: str) -> str:
+def trending_businesses_sql(as_of: str, drop_later: bool = False) -> str:
     """Reference SQL (DuckDB) for :func:`trending_businesses`."""
     from revlens.plans.checkins import recent_checkins_sql
 
     return f"""
 WITH pos AS (
-  SELECT business_id, count(*) AS positive_reviews FROM ({recent_positive_reviews_sql(as_of)})
+  SELECT business_id, count(*) AS positive_reviews
+  FROM ({recent_positive_reviews_sql(as_of, drop_later)})
   GROUP BY business_id HAVING count(*) > 5),
-busy AS ({recent_checkins_sql(as_of)})
+busy AS ({recent_checkins_sql(as_of, drop_later)})
 SELECT p.business_id, b.name, b.city, p.positive_reviews, c.checkins
 FROM pos p JOIN busy c ON p.business_id = c.business_id
 JOIN businesses b ON b.business_id = p.business_id
 WHERE b.name IS NOT NULL AND b.city IS NOT NULL
 ORDER BY p.positive_reviews DESC, c.checkins DESC
 """
+
+
+def trending_backfill_sql(first_month: str = "2022-01", last_month: str = "2022-12") -> str:
+    """Reference SQL (DuckDB) for :func:`trending_backfill`: the trending
+    report at each month end over data dated up to that day."""
+    parts = [f"SELECT DATE '{d}' AS as_of, * FROM ({trending_businesses_sql(d.isoformat(), True)})"
+             for d in month_ends(first_month, last_month)]
+    return "\nUNION ALL\n".join(parts)

@@ -125,10 +125,13 @@ def land_raw_datasets_job(spark: SparkSession, source: str, root: str | None = N
     return land_raw_datasets(tables.raw_lines(spark, source), root or new_work_folder(spark, "landed"))
 
 
-def landing_counts_sql() -> str:
-    """Reference SQL (DuckDB) for the landing counts."""
+def valid_line_sql(datasets=None) -> str:
+    """DuckDB condition: the parsed object ``j`` of a line of ``dataset`` is
+    valid (same rule as :func:`parse_lines`)."""
     checks = []
     for dataset, (_, key, schema) in schemas.DATASETS.items():
+        if datasets and dataset not in datasets:
+            continue
         conds = [f"json_type(j, '$.{key}') = 'VARCHAR'", f"j->>'$.{key}' <> ''"]
         for f in schema.fields:
             t = f"json_type(j, '$.{f.name}')"
@@ -140,11 +143,23 @@ def landing_counts_sql() -> str:
                 allowed = "('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')"
             conds.append(f"({t} IS NULL OR {t} IN {allowed})")
         checks.append(f"(dataset = '{dataset}' AND {' AND '.join(conds)})")
-    valid = f"coalesce(j IS NOT NULL AND ({' OR '.join(checks)}), false)"
+    return f"coalesce(j IS NOT NULL AND ({' OR '.join(checks)}), false)"
+
+
+#: DuckDB query: distinct delivered lines with their parsed object ``j``.
+PARSED_LINES_SQL = """
+SELECT dataset, file, line_no, received_at,
+       CASE WHEN json_valid(trim(line)) AND json_type(trim(line)::JSON) = 'OBJECT'
+            THEN trim(line)::JSON END AS j
+FROM (SELECT DISTINCT ON (file, line_no) * FROM raw_lines)
+"""
+
+
+def landing_counts_sql() -> str:
+    """Reference SQL (DuckDB) for the landing counts."""
+    valid = valid_line_sql()
     return f"""
-WITH d AS (SELECT DISTINCT ON (file, line_no) dataset, trim(line) AS line FROM raw_lines),
-p AS (SELECT dataset, CASE WHEN json_valid(line) AND json_type(line::JSON) = 'OBJECT'
-                           THEN line::JSON END AS j FROM d)
+WITH p AS ({PARSED_LINES_SQL})
 SELECT dataset, count(*) AS lines,
        count(*) FILTER (WHERE {valid}) AS landed,
        count(*) FILTER (WHERE NOT {valid}) AS quarantined

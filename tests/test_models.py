@@ -60,3 +60,23 @@ def test_recommender_predicts_and_reloads(spark, reviews, scratch):
     for ranked in by_user.values():
         scores = [s for _, s in sorted(ranked)]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_quality_bars_on_the_tables(spark, sf001):
+    from revlens.sources import tables
+
+    reviews = tables.reviews(spark, sf001)
+    scored = classifier.score_reviews_job(spark, sf001)
+    truth = (reviews.dropDuplicates(["review_id"]).where(F.col("stars").isNotNull())
+             .select("review_id", (F.col("stars") > 3).alias("positive")))
+    agree = (scored.join(truth, "review_id")
+             .agg(F.avg(((F.col("prediction") == 1.0) == F.col("positive")).cast("double"))).first()[0])
+    assert agree >= 0.8
+    assert classifier.train_review_classifier_job(spark, sf001).first()["train_auc"] >= 0.85
+    assert classifier.evaluate_review_classifier_job(spark, sf001).first()["test_auc"] >= 0.85
+    rated = reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
+                          & F.col("stars").isNotNull())
+    std = rated.agg(F.stddev_pop("stars")).first()[0]
+    assert recommender.train_review_recommender_job(spark, sf001).first()["train_rmse"] < std
+    held_out = recommender.evaluate_review_recommender_job(spark, sf001).first()
+    assert held_out["test_rows"] > 0 and held_out["test_rmse"] < held_out["baseline_rmse"]
