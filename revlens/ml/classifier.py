@@ -104,8 +104,8 @@ def load(path: str) -> PipelineModel:
 def score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """One row per distinct review with text: ``prediction`` (1.0 when the
     probability of a positive review exceeds 0.5) and that probability."""
-    texts = (reviews.where(F.col("text").isNotNull()).dropDuplicates(["review_id"])
-             .select("review_id", "text", F.lit(0.0).alias("stars")))
+    texts = (reviews.where(F.col("text").isNotNull()).select("review_id", "text").distinct()
+             .withColumn("stars", F.lit(0.0)))
     p = vector_to_array(F.col("probability"))[1]
     return (model.transform(texts)
             .select("review_id", F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"),
@@ -116,7 +116,7 @@ def evaluate(reviews: DataFrame, **params) -> DataFrame:
     """Hold-out quality: distinct reviews split by a stable hash of their id
     (20% test); train on the rest, area under ROC on the test set."""
     rows = (reviews.where(F.col("text").isNotNull() & F.col("stars").isNotNull())
-            .dropDuplicates(["review_id"])
+            .select("review_id", "text", "stars").distinct()
             .select("text", F.col("stars").cast("double").alias("stars"),
                     in_test_set(F.col("review_id")).alias("is_test"))
             .persist(StorageLevel.MEMORY_AND_DISK))

@@ -139,7 +139,7 @@ def evaluate(reviews: DataFrame, **params) -> DataFrame:
     known, next to always predicting the training mean."""
     rated = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
                            & F.col("stars").isNotNull())
-             .dropDuplicates(["review_id"])
+             .select("review_id", "user_id", "business_id", "stars").distinct()
              .select("user_id", "business_id", F.col("stars").cast("float").alias("stars"),
                      in_test_set(F.col("review_id")).alias("is_test"))
              .persist(StorageLevel.MEMORY_AND_DISK))

@@ -21,16 +21,22 @@ from revlens.plans.words import is_positive
 from revlens.sources import tables
 
 
-def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per ``review_id`` (copies are identical rows)."""
-    return reviews.dropDuplicates(["review_id"])
+def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``review_id`` with the given columns.
+
+    Rows that share a review id are identical copies, so a distinct over the
+    id and the projected columns keeps exactly one row per review.  That is
+    a hash aggregate whose map side already merges copies, and it shuffles
+    only the columns a report reads.
+    """
+    return reviews.select("review_id", *[c for c in columns if c != "review_id"]).distinct()
 
 
 def business_review_summary(reviews: DataFrame) -> DataFrame:
     """Per reviewed business: reviews, rated reviews, mean and positive count
     of stars, first and last valid review time."""
     ts = strict_timestamp(F.col("date"))
-    return (distinct_reviews(reviews.where(F.col("business_id").isNotNull()))
+    return (distinct_reviews(reviews.where(F.col("business_id").isNotNull()), "business_id", "stars", "date")
             .groupBy("business_id")
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count("stars").alias("rated"),
@@ -43,7 +49,7 @@ def business_review_summary(reviews: DataFrame) -> DataFrame:
 def rated_per_business(reviews: DataFrame) -> DataFrame:
     """Per business: number and sum of stars of its distinct rated reviews."""
     return (distinct_reviews(reviews.where(F.col("business_id").isNotNull()
-                                           & F.col("stars").isNotNull()))
+                                           & F.col("stars").isNotNull()), "business_id", "stars")
             .groupBy("business_id")
             .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum")))
 
@@ -65,7 +71,7 @@ def business_star_drift(businesses: DataFrame, reviews: DataFrame, min_reviews:
 def user_review_reconciliation(users: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each users row with its stated review count and mean next to the
     count and mean the review table holds."""
-    counted = (distinct_reviews(reviews.where(F.col("user_id").isNotNull()))
+    counted = (distinct_reviews(reviews.where(F.col("user_id").isNotNull()), "user_id", "stars")
                .groupBy("user_id")
                .agg(F.count(F.lit(1)).alias("counted_reviews"),
                     F.avg("stars").alias("counted_mean")))
@@ -105,7 +111,8 @@ def latest_review_per_pair(reviews: DataFrame) -> DataFrame:
 def monthly_review_volume(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews and mean stars per exact city value and calendar month."""
     ts = strict_timestamp(F.col("date"))
-    per_business = (distinct_reviews(reviews.where(F.col("business_id").isNotNull()))
+    per_business = (distinct_reviews(reviews.where(F.col("business_id").isNotNull()),
+                                     "business_id", "stars", "date")
                     .select("business_id", "stars", ts.alias("ts"))
                     .where(F.col("ts").isNotNull())
                     .groupBy("business_id", F.date_format("ts", "yyyy-MM").alias("month"))
@@ -122,7 +129,8 @@ def city_rated_counts(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     with a non-blank city.  Reviews are counted per (business, stars) first,
     so the join carries at most one row per business and star value."""
     per_business = (distinct_reviews(reviews.where(F.col("stars").isNotNull()
-                                                   & F.col("business_id").isNotNull()))
+                                                   & F.col("business_id").isNotNull()),
+                                     "business_id", "stars")
                     .groupBy("business_id", "stars").agg(F.count(F.lit(1)).alias("n")))
     cities = (businesses.select("business_id", normalized_city(F.col("city")).alias("city"))
               .where(F.col("city").isNotNull()))
@@ -186,7 +194,7 @@ def sample_reviews_by_stars(reviews: DataFrame, fractions: dict[float, float] |
     frac = F.lit(0.0)
     for stars, f in sorted(fractions.items()):
         frac = F.when(F.col("stars") == stars, F.lit(float(f))).otherwise(frac)
-    return (distinct_reviews(reviews.where(F.col("stars").isNotNull()))
+    return (distinct_reviews(reviews.where(F.col("stars").isNotNull()), "stars")
             .where(draw < frac).select("review_id", "stars"))
 
 
@@ -219,7 +227,7 @@ def city_business_stats(businesses: DataFrame) -> DataFrame:
 def review_length_by_stars(reviews: DataFrame) -> DataFrame:
     """Text length statistics (in characters) per stars value."""
     n = F.length("text")
-    return (distinct_reviews(reviews).groupBy("stars")
+    return (distinct_reviews(reviews, "stars", "text").groupBy("stars")
             .agg(F.count(F.lit(1)).alias("reviews"), F.count("text").alias("with_text"),
                  F.avg(n).alias("mean_chars"), F.max(n).alias("max_chars")))
 
@@ -234,7 +242,7 @@ def review_enrichment(reviews: DataFrame, businesses: DataFrame, users: DataFram
     """
     listing = businesses.select("business_id", "name", "city")
     signups = users.select("user_id", leading_year(F.col("yelping_since")).alias("signup_year"))
-    return (distinct_reviews(reviews)
+    return (distinct_reviews(reviews, "business_id", "user_id", "stars", "date")
             .join(listing, "business_id", "left")
             .join(signups, "user_id", "left")
             .select("review_id", "business_id", "name", "city", "user_id", "signup_year",
@@ -254,7 +262,8 @@ def business_activity_timeline(reviews: DataFrame, checkins: DataFrame) -> DataF
     are counted per (business, month) and merged by one aggregate, not a
     join."""
     ts = strict_timestamp(F.col("date"))
-    review_months = (distinct_reviews(reviews.where(F.col("business_id").isNotNull()))
+    review_months = (distinct_reviews(reviews.where(F.col("business_id").isNotNull()),
+                                      "business_id", "date")
                      .select("business_id", F.date_format(ts, "yyyy-MM").alias("month"))
                      .where(F.col("month").isNotNull())
                      .groupBy("business_id", "month")
@@ -288,7 +297,7 @@ def duplicate_reviews_job(spark: SparkSession, source: str, sink: str | None = N
     from revlens.session import new_work_folder
 
     reviews = tables.reviews(spark, source)
-    distinct_reviews(reviews).write.mode("overwrite").parquet(
+    reviews.dropDuplicates(["review_id"]).write.mode("overwrite").parquet(
         sink or new_work_folder(spark, "reviews_distinct"))
     return duplicate_reviews(reviews)
 

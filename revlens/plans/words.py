@@ -65,8 +65,8 @@ def word_document_frequency(reviews: DataFrame) -> DataFrame:
     and then aggregated by token; the partial aggregate keeps common tokens
     from piling up in one task.  Repeated review rows count once.
     """
-    distinct_reviews = (reviews.where(F.col("text").isNotNull())
-                        .dropDuplicates(["review_id"]).select("review_id", "text"))
+    # Copies of a review are identical rows, so a distinct keeps one each.
+    distinct_reviews = reviews.where(F.col("text").isNotNull()).select("review_id", "text").distinct()
     per_review = distinct_reviews.select(
         "review_id", F.explode(model_tokens(F.col("text"))).alias("token"))
     per_doc = per_review.groupBy("review_id", "token").agg(F.count(F.lit(1)).alias("n"))

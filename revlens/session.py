@@ -7,12 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings the jobs are tuned for.  AQE re-plans joins at run time (it turns
-#: a sort-merge join into a broadcast once the real size of a side is known)
-#: and splits skewed shuffle partitions, which matters because one business
-#: draws about a tenth of all reviews.
+#: Settings the jobs are tuned for.  AQE re-plans joins at run time: it turns
+#: a sort-merge join into a broadcast only once the measured size of a side
+#: is below its threshold (static planning, which would trust file-size
+#: estimates, never broadcasts), and it splits skewed shuffle partitions,
+#: which matters because one business draws about a tenth of all reviews.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

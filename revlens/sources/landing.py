@@ -56,7 +56,9 @@ def typed_field(v: Column, field: T.StructField) -> Column:
 def parse_lines(raw: DataFrame) -> DataFrame:
     """Distinct delivered lines with their parsed value ``v`` and the
     ``reason`` a line is invalid (null when valid)."""
-    distinct = raw.dropDuplicates(["file", "line_no"])
+    # Rows with the same file and line number are identical copies, so a
+    # hash distinct keeps each line once and merges copies map-side.
+    distinct = raw.select("file", "line_no", "received_at", "dataset", "line").distinct()
     v = F.try_parse_json(F.trim(F.col("line")))
     parsed = distinct.withColumn("v", v)
     reason = F.when(F.col("v").isNull(), F.lit("not json"))
