@@ -22,17 +22,18 @@ def normalize_text(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, NON_WORD_RUN, " "))
 
 
-def report_words(text: Column) -> Column:
+def report_words(text: Column, drop_empty: bool = False) -> Column:
     """The words of a review text as the word reports count them.
 
     The normalised text is split on single spaces with trailing empty pieces
     dropped, so a text that starts with a separator yields one empty word
     first, an empty text yields one empty word, and a text that is only
-    separators yields none.
+    separators yields none.  ``drop_empty`` removes the empty word.
     """
     norm = normalize_text(text)
-    return F.when(norm == " ", F.array().cast("array<string>")).otherwise(
+    words = F.when(norm == " ", F.array().cast("array<string>")).otherwise(
         F.split(F.regexp_replace(norm, " $", ""), " "))
+    return F.filter(words, lambda w: w != "") if drop_empty else words
 
 
 @lru_cache(maxsize=4)

@@ -13,23 +13,29 @@ from revlens.plans.params import resolve_as_of
 from revlens.sources import tables
 
 
-def user_details(users: DataFrame, as_of: dt.date | str) -> DataFrame:
+def user_details(users: DataFrame, as_of: dt.date | str,
+                 empty_markers: tuple[str, ...] | None = None) -> DataFrame:
     """Per complete user row: stated review count and mean stars, tenure in
     calendar years as of ``as_of`` and friend-list length.
 
     Tenure is the year of ``as_of`` minus the leading year of the sign-up
     text; month and day are ignored.  The friend count follows the Java split
-    rule, so an empty list and the ``None`` placeholder each count 1.
+    rule, so an empty list and the ``None`` placeholder each count 1, unless
+    they are listed in ``empty_markers`` (for example ``("", "None")``), which
+    then count 0.
     """
     head = F.regexp_extract("yelping_since", r"^(\d+)-", 1)
     signup_year = F.when(head != "", head.try_cast("int"))
     tenure = (F.year(as_date_literal(as_of)) - signup_year).cast("int")
+    friends = packed_length(F.col("friends"))
+    if empty_markers:
+        friends = F.when(F.trim("friends").isin(list(empty_markers)), F.lit(0)).otherwise(friends)
     complete = users.where(F.col("user_id").isNotNull() & F.col("review_count").isNotNull()
                            & F.col("average_stars").isNotNull()
                            & F.col("yelping_since").isNotNull() & F.col("friends").isNotNull())
     return (complete.select("user_id", "review_count", "average_stars",
                             tenure.alias("tenure_years"),
-                            packed_length(F.col("friends")).cast("int").alias("friends"))
+                            friends.cast("int").alias("friends"))
             .where(F.col("tenure_years").isNotNull()))
 
 

@@ -167,3 +167,17 @@ SELECT dataset, count(*) AS lines,
        count(*) FILTER (WHERE NOT {valid}) AS quarantined
 FROM p GROUP BY dataset
 """
+
+
+def land_json_datasets(spark: SparkSession, source: str, root: str,
+                       mode: str = "overwrite") -> DataFrame:
+    """Land the four JSON-lines datasets of ``source`` (``<table>.json``) as
+    Parquet tables under ``root``, read against their declared schemas, and
+    return the row count per table.  Later jobs then read columnar files
+    with pruning and pushed filters."""
+    counts = []
+    for table in ("businesses", "users", "reviews", "checkins"):
+        df = spark.read.schema(schemas.TABLES[table]).json(f"{source.rstrip('/')}/{table}.json")
+        df.write.mode(mode).parquet(f"{root}/{table}.parquet")
+        counts.append((table, spark.read.parquet(f"{root}/{table}.parquet").count()))
+    return spark.createDataFrame(counts, "table string, rows bigint")

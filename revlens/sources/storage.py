@@ -53,3 +53,19 @@ def load_with_retry(spark: SparkSession, uri: str, fmt: str = "parquet", schema=
 def copy_table(df: DataFrame, uri: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
     df.write.mode(mode).format(fmt).save(uri)
     return uri
+
+
+def scan_table(spark: SparkSession, path: str, fmt: str = "json", schema=None,
+               options: dict[str, str] | None = None, limit: int | None = None,
+               persist: bool = False) -> DataFrame:
+    """Read a table of any Spark format with retries; ``limit`` keeps at most
+    that many rows (spread over the cluster again, since a limit leaves one
+    partition) and ``persist`` caches the result for several reports."""
+    df = load_with_retry(spark, path, fmt, schema, options)
+    if limit is not None:
+        df = df.limit(limit).repartition(spark.sparkContext.defaultParallelism)
+    if persist:
+        from pyspark import StorageLevel
+
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df

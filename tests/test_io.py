@@ -136,3 +136,48 @@ def test_upsert_of_base_only_is_identity(spark):
     out = upsert_latest_fields(stacked_base(base, "business_id", schemas.BUSINESS), "business_id",
                                schemas.BUSINESS)
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in base.collect()]
+
+
+def test_json_landing_uses_declared_schema(spark, scratch):
+    import json
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    rows = {  # made-up records
+        "businesses": [{"business_id": "b1", "stars": 4, "name": "A"}, {"business_id": "b2", "extra": [1]}],
+        "users": [{"user_id": "u1", "average_stars": 3.5}],
+        "reviews": [{"review_id": "r1", "stars": 5, "text": "ok"}],
+        "checkins": [{"business_id": "b1", "date": "2020-01-01 10:00:00"}],
+    }
+    for table, records in rows.items():
+        with open(os.path.join(src, f"{table}.json"), "w") as f:
+            f.write("\n".join(json.dumps(r) for r in records) + "\n")
+    counts = dict(map(tuple, landing.land_json_datasets(spark, src, os.path.join(scratch, "out")).collect()))
+    assert counts == {"businesses": 2, "users": 1, "reviews": 1, "checkins": 1}
+    b = spark.read.parquet(os.path.join(scratch, "out", "businesses.parquet"))
+    assert b.columns == schemas.BUSINESS.fieldNames()
+    assert dict(b.select("business_id", "stars").collect()) == {"b1": 4.0, "b2": None}
+
+
+def test_scan_table_limits_and_retries(spark, scratch):
+    from revlens.sources import storage
+
+    path = os.path.join(scratch, "t")
+    spark.range(100).write.parquet(path)
+    assert storage.scan_table(spark, path, "parquet", limit=10).count() == 10
+    with pytest.raises(Exception):
+        storage.load_with_retry(spark, os.path.join(scratch, "missing"), "parquet", attempts=3,
+                                first_backoff=0.01)
+
+
+def test_optional_switches(spark):
+    from revlens.functions.text import report_words
+    from revlens.plans.users import user_details
+
+    df = spark.createDataFrame([("!Great",)], "t string")
+    assert df.select(report_words(F.col("t"), drop_empty=True)).first()[0] == ["great"]
+    users = spark.createDataFrame([("u1", 1, "2020-01-01", "None", 0, 0, 4.0),
+                                   ("u2", 1, "2020-01-01", "", 0, 0, 4.0),
+                                   ("u3", 1, "2020-01-01", "a, b", 0, 0, 4.0)], schemas.USER)
+    got = dict((r[0], r[4]) for r in user_details(users, "2021-01-01", ("", "None")).collect())
+    assert got == {"u1": 0, "u2": 0, "u3": 2}
