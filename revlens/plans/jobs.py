@@ -46,9 +46,14 @@ def checkin_reports(businesses: DataFrame, checkin_rows: DataFrame) -> dict[str,
             "checkin_stats": checkins.checkin_stats(checkin_rows, businesses)}
 
 
-def review_word_reports(reviews: DataFrame) -> dict[str, DataFrame]:
-    return {"top_reviews": words.top_reviews(reviews),
-            "worst_reviews": words.worst_reviews(reviews)}
+def write_word_reports(reviews: DataFrame, sink: str, mode: str) -> list[tuple[str, int]]:
+    """Both word reports from one pass over the review texts: the counts per
+    (sentiment, word) are persisted and each report is cut from them."""
+    counts = words.sentiment_word_counts(reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_reports(words.split_word_reports(counts), sink, mode)
+    finally:
+        counts.unpersist()
 
 
 def run_business_reports(spark: SparkSession, source: str, sink: str | None = None,
@@ -72,7 +77,7 @@ def run_review_word_reports(spark: SparkSession, source: str, sink: str | None =
                             mode: str = "errorifexists") -> DataFrame:
     """Review job: positive and negative word counts."""
     sink = sink or new_work_folder(spark, "reports")
-    counts = write_reports(review_word_reports(tables.reviews(spark, source)), sink, mode)
+    counts = write_word_reports(tables.reviews(spark, source), sink, mode)
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -85,10 +90,13 @@ def run_report_jobs(spark: SparkSession, source: str, sink: str, as_of=None,
     c = tables.checkins(spark, source)
     r = tables.reviews(spark, source)
     u = tables.users(spark, source)
-    reports = {**business_reports(b), **checkin_reports(b, c), **review_word_reports(r),
-               "user_details": users.user_details(u, day),
-               "trending_businesses": trending.trending_businesses(r, c, b, day)}
-    return write_reports(reports, sink, mode)
+    reports = {**business_reports(b), **checkin_reports(b, c)}
+    counts = write_reports(reports, sink, mode)
+    counts += write_word_reports(r, sink, mode)
+    counts += write_reports({"user_details": users.user_details(u, day),
+                             "trending_businesses": trending.trending_businesses(r, c, b, day)},
+                            sink, mode)
+    return counts
 
 
 def run_all_jobs(spark: SparkSession, source: str, sink: str | None = None, as_of=None,

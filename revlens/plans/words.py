@@ -48,6 +48,21 @@ def worst_reviews(reviews: DataFrame) -> DataFrame:
     return sentiment_words(reviews, False).groupBy("word").count().orderBy(F.desc("count"))
 
 
+def sentiment_word_counts(reviews: DataFrame) -> DataFrame:
+    """``positive, word, count``: counts per sentiment and word in one pass
+    over the review texts, the shared input of both word reports."""
+    return (review_word_rows(reviews)
+            .groupBy(is_positive(F.col("stars")).alias("positive"), "word")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def split_word_reports(counts: DataFrame) -> dict[str, DataFrame]:
+    """Both word reports from :func:`sentiment_word_counts`."""
+    return {"top_reviews": counts.where("positive").select("word", "count").orderBy(F.desc("count")),
+            "worst_reviews": counts.where(~F.col("positive")).select("word", "count")
+            .orderBy(F.desc("count"))}
+
+
 def word_sentiment_counts(reviews: DataFrame) -> DataFrame:
     """Per word, occurrences in positive and in other rated reviews, in one
     pass over the reviews (a conditional aggregate, not a join)."""

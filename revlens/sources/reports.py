@@ -96,3 +96,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a CSV folder with a header, with the report settings."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
     return path
+
+
+def scan_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV folder as text columns in written order: part files by
+    name, rows by position.  Each file is read whole by one task (multi-line
+    CSV is not split), so the position within a task is the position within
+    its file."""
+    df = (scan_csv(spark, path)
+          .withColumn("_file", F.input_file_name())
+          .withColumn("_pos", F.monotonically_increasing_id()))
+    return df.orderBy("_file", "_pos").drop("_file", "_pos")
