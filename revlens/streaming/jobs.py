@@ -11,7 +11,7 @@ from revlens.functions.dates import strict_timestamp
 from revlens.plans.checkins import checkin_events
 from revlens.plans.words import is_positive, review_word_rows
 from revlens.sources import landing
-from revlens.streaming.runner import file_stream, read_result, run, upsert_sink, use_disk_state
+from revlens.streaming.runner import changelog_sink, file_stream, latest_rows, run, use_disk_state
 
 
 def review_word_counts(reviews: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def stream_review_word_counts(spark: SparkSession, folder: str, root: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``<root>/counts`` current with the reviews arriving in ``folder``."""
     stream = file_stream(spark, folder, schemas.REVIEW, max_files_per_trigger)
-    run(review_word_counts(stream), f"{root}/checkpoint",
-        upsert_sink(f"{root}/counts", ["sentiment", "word"]))
-    return read_result(spark, f"{root}/counts")
+    keys = ["sentiment", "word"]
+    run(review_word_counts(stream), f"{root}/checkpoint", changelog_sink(f"{root}/counts", keys))
+    return latest_rows(spark, f"{root}/counts", keys)
 
 
 def business_review_counts(reviews: DataFrame) -> DataFrame:
@@ -45,9 +45,9 @@ def stream_business_review_counts(spark: SparkSession, folder: str, root: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     use_disk_state(spark)
     stream = file_stream(spark, folder, schemas.REVIEW, max_files_per_trigger)
-    run(business_review_counts(stream), f"{root}/checkpoint",
-        upsert_sink(f"{root}/counts", ["business_id"]))
-    return read_result(spark, f"{root}/counts")
+    keys = ["business_id"]
+    run(business_review_counts(stream), f"{root}/checkpoint", changelog_sink(f"{root}/counts", keys))
+    return latest_rows(spark, f"{root}/counts", keys)
 
 
 def daily_checkins(checkins: DataFrame) -> DataFrame:
@@ -60,9 +60,9 @@ def daily_checkins(checkins: DataFrame) -> DataFrame:
 def stream_daily_checkins(spark: SparkSession, folder: str, root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     stream = file_stream(spark, folder, schemas.CHECKIN, max_files_per_trigger)
-    run(daily_checkins(stream), f"{root}/checkpoint",
-        upsert_sink(f"{root}/counts", ["business_id", "day"]))
-    return read_result(spark, f"{root}/counts")
+    keys = ["business_id", "day"]
+    run(daily_checkins(stream), f"{root}/checkpoint", changelog_sink(f"{root}/counts", keys))
+    return latest_rows(spark, f"{root}/counts", keys)
 
 
 def hourly_review_windows(reviews: DataFrame, lateness: str = "2 hours") -> DataFrame:
@@ -123,10 +123,11 @@ def stream_trending_businesses(spark: SparkSession, review_folder: str, checkin_
     return the windows where a named business passes both thresholds."""
     counts = trending_window_counts(file_stream(spark, review_folder, schemas.REVIEW, max_files_per_trigger),
                                     file_stream(spark, checkin_folder, schemas.CHECKIN, max_files_per_trigger))
-    run(counts, f"{root}/checkpoint", upsert_sink(f"{root}/windows", ["window_start", "business_id"]))
+    keys = ["window_start", "business_id"]
+    run(counts, f"{root}/checkpoint", changelog_sink(f"{root}/windows", keys))
     listing = (businesses.select("business_id", "name", "city")
                .where(F.col("name").isNotNull() & F.col("city").isNotNull()))
-    return (read_result(spark, f"{root}/windows")
+    return (latest_rows(spark, f"{root}/windows", keys)
             .where((F.col("positive_reviews") > min_reviews) & (F.col("checkins") > min_checkins))
             .join(listing, "business_id")
             .select("window_start", "window_end", "business_id", "name", "city",

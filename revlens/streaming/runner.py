@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlens.sources import versioned
@@ -44,20 +45,64 @@ def run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], Non
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
-def upsert_sink(root: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that replaces the rows of ``keys`` present in
-    the batch (which carries current absolute values) in the versioned table
-    at ``root``.  Replaying a batch writes the same table again."""
+def changelog_sink(root: str, keys: list[str],
+                   compact_every: int | None = 50) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink for update-mode results keyed by ``keys``.
+
+    Each micro-batch writes only the rows it changed (with their current
+    absolute values) to ``<root>/changes/batch=<id>``, so a batch costs what
+    it changed, not the size of the table, and a replayed batch overwrites
+    its own folder.  Every ``compact_every`` batches the newest row per key is
+    folded into a snapshot and later reads start from it.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = versioned.read_current(spark, root)
-        if current is None:
-            merged = batch
-        else:
-            merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        versioned.write_next(merged, root)
+        batch.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, root, keys, upto=batch_id)
     return sink
 
 
-def read_result(spark: SparkSession, root: str) -> DataFrame | None:
-    return versioned.read_current(spark, root)
+def _changes(spark: SparkSession, root: str, after: int) -> DataFrame | None:
+    path = f"{root}/changes"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return None
+    return spark.read.parquet(path).where(F.col("batch") > after)
+
+
+def _snapshot(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    found = versioned.versions(spark, f"{root}/snapshot")
+    if not found:
+        return None, -1
+    return spark.read.parquet(versioned.version_path(f"{root}/snapshot", found[-1])), found[-1]
+
+
+def latest_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
+    """The current table: for each key, its row from the newest batch."""
+    snapshot, upto = _snapshot(spark, root)
+    changes = _changes(spark, root, upto)
+    if snapshot is not None:
+        snapshot = snapshot.withColumn("batch", F.lit(upto).cast("int"))
+        changes = snapshot if changes is None else snapshot.unionByName(changes)
+    if changes is None:
+        return None
+    values = [c for c in changes.columns if c not in keys and c != "batch"]
+    newest = F.max_by(F.struct(*values), F.col("batch")).alias("_row")
+    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], upto: int) -> None:
+    """Fold all changes up to batch ``upto`` into a snapshot version named
+    after that batch; changes after it are read on top of the snapshot."""
+    snapshot, done = _snapshot(spark, root)
+    changes = _changes(spark, root, done)
+    if changes is None:
+        return
+    changes = changes.where(F.col("batch") <= upto)
+    if snapshot is not None:
+        changes = snapshot.withColumn("batch", F.lit(done).cast("int")).unionByName(changes)
+    values = [c for c in changes.columns if c not in keys and c != "batch"]
+    newest = F.max_by(F.struct(*values), F.col("batch")).alias("_row")
+    merged = changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    merged.write.mode("overwrite").parquet(versioned.version_path(f"{root}/snapshot", upto))

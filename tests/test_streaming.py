@@ -72,3 +72,15 @@ def test_stream_landing_counts_each_line_once(spark, scratch):
     raw.write.mode("append").parquet(folder)
     counts = {r[0]: tuple(r[1:]) for r in jobs.stream_land_raw_lines(spark, folder, root).collect()}
     assert counts == {"business": (6, 2, 4), "user": (2, 1, 1), "review": (1, 1, 0), "checkin": (1, 0, 1)}
+
+
+def test_changelog_compaction_and_replay(spark, scratch):
+    from revlens.streaming.runner import changelog_sink, latest_rows
+
+    sink = changelog_sink(scratch, ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "k string, n bigint"), i)
+    sink(spark.createDataFrame(batches[3], "k string, n bigint"), 3)
+    got = dict(map(tuple, latest_rows(spark, scratch, ["k"]).collect()))
+    assert got == {"a": 9, "b": 7, "c": 5}
