@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import types as T
 
 from revlens import schemas
-from revlens.plans import business, checkins, quality, reviews, trending, users, words
+from revlens.plans import business, checkins, daily_words, quality, reviews, snapshots, trending, users, words
+from revlens.sources import landing
 from revlens.plans.params import DEFAULT_AS_OF
 
 AS_OF = DEFAULT_AS_OF.isoformat()
-TABLES = ("businesses", "users", "reviews", "checkins")
+TABLES = ("businesses", "users", "reviews", "checkins", "raw_lines")
 PROFILE_COLUMNS = {t: [(f.name, isinstance(f.dataType, T.StringType)) for f in schemas.TABLES[t].fields]
-                   for t in TABLES}
+                   for t in TABLES[:4]}
 
 CASES = {
     "business_by_reviews": (business.business_by_reviews_job, business.BUSINESS_BY_REVIEWS_SQL),
@@ -54,6 +55,12 @@ CASES = {
     "business_activity_timeline": (reviews.business_activity_timeline_job,
                                    reviews.BUSINESS_ACTIVITY_TIMELINE_SQL),
     "orphan_references": (quality.orphan_references_job, quality.ORPHAN_REFERENCES_SQL),
+    "trending_backfill": (trending.trending_backfill_job, trending.trending_backfill_sql()),
+    "land_raw_datasets": (landing.land_raw_datasets_job, landing.landing_counts_sql()),
+    "merge_business_snapshots": (snapshots.merge_business_snapshots_job,
+                                 snapshots.merge_snapshots_sql("business")),
+    "merge_user_snapshots": (snapshots.merge_user_snapshots_job, snapshots.merge_snapshots_sql("user")),
+    "merge_daily_word_counts": (daily_words.merge_daily_word_counts_job, words.top_reviews_sql()),
     "table_quality_profile": (quality.table_quality_profile_job,
                               quality.table_quality_profile_sql(PROFILE_COLUMNS)),
 }
@@ -71,18 +78,40 @@ def as_bag(rows):
     return sorted((tuple(normalise(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck_sf001(sf001):
+    return duck(sf001)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, duck, name):
+def test_matches_reference_sql(spark, sf001, duck_sf001, name):
     job, sql = CASES[name]
     got = as_bag(job(spark, sf001).collect())
-    want = as_bag(duck.execute(sql).fetchall())
+    want = as_bag(duck_sf001.execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    """A small copy of the tables with extra nulls, repeated rows and keys,
+    when the test data holds one."""
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables in the test data")
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    job, sql = CASES[name]
+    assert as_bag(job(spark, odd_dir).collect()) == as_bag(duck(odd_dir).execute(sql).fetchall())
