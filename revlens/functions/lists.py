@@ -28,3 +28,8 @@ def friend_ids(friends: Column) -> Column:
     empty nor the ``None`` placeholder."""
     return F.filter(trimmed_items(friends),
                     lambda item: (item != "") & (item != NO_FRIENDS_MARKER))
+
+
+def nonblank_items(text: Column) -> Column:
+    """The comma-separated items, trimmed, with blank items dropped."""
+    return F.filter(trimmed_items(text), lambda item: item != "")

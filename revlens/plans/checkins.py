@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import as_date_literal, leading_iso_date, months_ago, strict_timestamp
-from revlens.functions.lists import packed_length, trimmed_items
+from revlens.functions.lists import nonblank_items, packed_length
 from revlens.operators.lists import count_where, list_mode, parse_entries
 from revlens.plans.params import resolve_as_of
 from revlens.sources import tables
@@ -30,13 +30,13 @@ def checkin_timestamps(date: F.Column) -> F.Column:
     """The valid ``yyyy-MM-dd HH:mm:ss`` entries of a packed list as
     ``TIMESTAMP_NTZ`` values; blank, date-only and malformed entries are
     skipped."""
-    return parse_entries(trimmed_items(date), strict_timestamp)
+    return parse_entries(nonblank_items(date), strict_timestamp)
 
 
 def checkin_days(date: F.Column) -> F.Column:
     """The dates of the entries of a packed list, each taken as the text
     before its first space; entries without a valid ISO date are skipped."""
-    return parse_entries(trimmed_items(date), leading_iso_date)
+    return parse_entries(nonblank_items(date), leading_iso_date)
 
 
 def business_checkins(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
