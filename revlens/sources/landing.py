@@ -67,7 +67,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
         is_ds = F.col("dataset") == dataset
         key_raw = F.variant_get(F.col("v"), f"$.{key}", "variant")
         key_ok = ((F.schema_of_variant(key_raw) == "STRING")
-                  & (F.variant_get(F.col("v"), f"$.{key}", "string") != ""))
+                  & (F.try_variant_get(F.col("v"), f"$.{key}", "string") != ""))
         bad_fields = F.filter(
             F.array(*[F.when(~field_type_ok(F.col("v"), f.name, f.dataType), F.lit(f.name))
                       for f in schema.fields]),
