@@ -103,7 +103,9 @@ def checkin_events(checkins: DataFrame) -> DataFrame:
 def write_checkin_events(events: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write check-in events as Parquet partitioned by year, so that reports
     over a period read only its partitions."""
-    (events.withColumn("year", F.year("checkin_at"))
+    # The rebalance hint lets adaptive execution split a busy year over
+    # several tasks and merge small ones, instead of one file per task and year.
+    (events.withColumn("year", F.year("checkin_at")).hint("rebalance", "year")
      .write.mode(mode).partitionBy("year").parquet(path))
     return path
 

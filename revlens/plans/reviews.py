@@ -252,7 +252,7 @@ def review_enrichment(reviews: DataFrame, businesses: DataFrame, users: DataFram
 def write_enrichment(enriched: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write enriched reviews as Parquet partitioned by review year (null
     when the date has no leading year)."""
-    (enriched.withColumn("review_year", leading_year(F.col("date")))
+    (enriched.withColumn("review_year", leading_year(F.col("date"))).hint("rebalance", "review_year")
      .write.mode(mode).partitionBy("review_year").parquet(path))
     return path
 

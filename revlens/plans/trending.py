@@ -111,8 +111,8 @@ def trending_backfill(reviews: DataFrame, checkins: DataFrame, businesses: DataF
 def write_backfill(report: DataFrame, path: str) -> str:
     """Write the backfill with one partition folder per ``as_of``; a rerun
     replaces only the partitions it produces."""
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of").parquet(path))
+    (report.hint("rebalance", "as_of").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
     return path
 
 
