@@ -49,3 +49,34 @@ SELECT city, count(*) AS count FROM businesses GROUP BY city ORDER BY count DESC
 BUSINESS_BY_IS_OPEN_SQL = """
 SELECT is_open, count(*) AS count FROM businesses GROUP BY is_open
 """
+
+
+def category_business_stats(businesses: DataFrame) -> DataFrame:
+    """Per listed category: businesses, open businesses and mean listed
+    stars.  ``categories`` packs category names joined by commas; each item
+    is trimmed and blank items are skipped, and a business listing a
+    category twice counts once for it."""
+    from revlens.functions.lists import nonblank_items
+
+    per_business = (businesses.where(F.col("categories").isNotNull())
+                    .select("business_id", "is_open", "stars",
+                            F.explode(F.array_distinct(nonblank_items(F.col("categories")))).alias("category")))
+    return (per_business.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("businesses"),
+                 F.count(F.when(F.col("is_open") == 1, 1)).alias("open"),
+                 F.avg("stars").alias("mean_stars")))
+
+
+def category_business_stats_job(spark: SparkSession, source: str) -> DataFrame:
+    return category_business_stats(tables.businesses(spark, source))
+
+
+CATEGORY_BUSINESS_STATS_SQL = """
+WITH rows_ AS (SELECT row_number() OVER () AS rid, * FROM businesses WHERE categories IS NOT NULL),
+items AS (
+  SELECT DISTINCT rid, is_open, stars, trim(c) AS category
+  FROM rows_, unnest(string_split(categories, ',')) AS t(c))
+SELECT category, count(*) AS businesses, count(*) FILTER (WHERE is_open = 1) AS open,
+       avg(stars) AS mean_stars
+FROM items WHERE category <> '' GROUP BY category
+"""

@@ -472,3 +472,25 @@ SELECT coalesce(r.business_id, c.business_id) AS business_id, coalesce(r.month,
        coalesce(r.n, 0) AS reviews, coalesce(c.n, 0) AS checkins
 FROM r FULL OUTER JOIN c ON r.business_id IS NOT DISTINCT FROM c.business_id AND r.month = c.month
 """.replace("{checkin_events}", CHECKIN_EVENTS_SQL)
+
+
+def review_votes_by_stars(reviews: DataFrame) -> DataFrame:
+    """Per stars value (null is a group): distinct reviews and their useful,
+    funny and cool votes, in total and per review."""
+    votes = distinct_reviews(reviews, "stars", "useful", "funny", "cool")
+    return (votes.groupBy("stars")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.sum("useful").alias("useful"), F.sum("funny").alias("funny"),
+                 F.sum("cool").alias("cool"),
+                 F.avg("useful").alias("mean_useful")))
+
+
+def review_votes_by_stars_job(spark: SparkSession, source: str) -> DataFrame:
+    return review_votes_by_stars(tables.reviews(spark, source))
+
+
+REVIEW_VOTES_BY_STARS_SQL = f"""
+SELECT stars, count(*) AS reviews, sum(useful) AS useful, sum(funny) AS funny, sum(cool) AS cool,
+       avg(useful) AS mean_useful
+FROM {_DISTINCT_REVIEWS_SQL} dr GROUP BY stars
+"""

@@ -55,6 +55,8 @@ CASES = {
     "business_activity_timeline": (reviews.business_activity_timeline_job,
                                    reviews.BUSINESS_ACTIVITY_TIMELINE_SQL),
     "orphan_references": (quality.orphan_references_job, quality.ORPHAN_REFERENCES_SQL),
+    "category_business_stats": (business.category_business_stats_job, business.CATEGORY_BUSINESS_STATS_SQL),
+    "review_votes_by_stars": (reviews.review_votes_by_stars_job, reviews.REVIEW_VOTES_BY_STARS_SQL),
     "trending_backfill": (trending.trending_backfill_job, trending.trending_backfill_sql()),
     "land_raw_datasets": (landing.land_raw_datasets_job, landing.landing_counts_sql()),
     "merge_business_snapshots": (snapshots.merge_business_snapshots_job,
