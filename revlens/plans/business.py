@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.sources import tables
+from revlens.sources.reports import publish_report
 
 
 def business_by_reviews(businesses: DataFrame) -> DataFrame:
@@ -25,16 +26,22 @@ def business_by_is_open(businesses: DataFrame) -> DataFrame:
     return businesses.groupBy("is_open").count()
 
 
-def business_by_reviews_job(spark: SparkSession, source: str) -> DataFrame:
-    return business_by_reviews(tables.businesses(spark, source))
+def business_by_reviews_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
+    """Write the business_by_reviews report and return its rows."""
+    return publish_report(spark, business_by_reviews(tables.businesses(spark, source)),
+                          "business_by_reviews", sink)
 
 
-def business_by_city_job(spark: SparkSession, source: str) -> DataFrame:
-    return business_by_city(tables.businesses(spark, source))
+def business_by_city_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
+    """Write the business_by_city report and return its rows."""
+    return publish_report(spark, business_by_city(tables.businesses(spark, source)),
+                          "business_by_city", sink)
 
 
-def business_by_is_open_job(spark: SparkSession, source: str) -> DataFrame:
-    return business_by_is_open(tables.businesses(spark, source))
+def business_by_is_open_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
+    """Write the business_by_is_open report and return its rows."""
+    return publish_report(spark, business_by_is_open(tables.businesses(spark, source)),
+                          "business_by_is_open", sink)
 
 
 BUSINESS_BY_REVIEWS_SQL = """

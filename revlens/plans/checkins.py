@@ -18,6 +18,7 @@ from revlens.functions.lists import nonblank_items, packed_length
 from revlens.operators.lists import count_where, list_mode, parse_entries
 from revlens.plans.params import resolve_as_of
 from revlens.sources import tables
+from revlens.sources.reports import publish_report
 
 #: A business needs more check-ins than this, under 12 months old, to count
 #: as recently busy.
@@ -123,12 +124,18 @@ def checkin_hour_profile(checkins: DataFrame, businesses: DataFrame) -> DataFram
             .groupBy("city", "hour").agg(F.sum("n").alias("checkins")))
 
 
-def business_checkins_job(spark: SparkSession, source: str) -> DataFrame:
-    return business_checkins(tables.businesses(spark, source), tables.checkins(spark, source))
+def business_checkins_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
+    """Write the business_checkins report and return its rows."""
+    return publish_report(spark, business_checkins(tables.businesses(spark, source),
+                                                   tables.checkins(spark, source)),
+                          "business_checkins", sink)
 
 
-def checkin_stats_job(spark: SparkSession, source: str) -> DataFrame:
-    return checkin_stats(tables.checkins(spark, source), tables.businesses(spark, source))
+def checkin_stats_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
+    """Write the checkin_stats report and return its rows."""
+    return publish_report(spark, checkin_stats(tables.checkins(spark, source),
+                                               tables.businesses(spark, source)),
+                          "checkin_stats", sink)
 
 
 def recent_checkins_job(spark: SparkSession, source: str, as_of=None) -> DataFrame:

@@ -146,17 +146,21 @@ def read_business_by_is_open_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_trending_businesses_job(spark: SparkSession, source: str, as_of=None) -> DataFrame:
-    return _write_and_read(spark, "trending_businesses",
-                           trending.trending_businesses_job(spark, source, as_of))
+    return _write_and_read(spark, "trending_businesses", trending.trending_businesses(
+        tables.reviews(spark, source), tables.checkins(spark, source), tables.businesses(spark, source),
+        resolve_as_of(spark, as_of)))
 
 
 def read_checkin_stats_job(spark: SparkSession, source: str) -> DataFrame:
-    return _write_and_read(spark, "checkin_stats", checkins.checkin_stats_job(spark, source))
+    return _write_and_read(spark, "checkin_stats", checkins.checkin_stats(
+        tables.checkins(spark, source), tables.businesses(spark, source)))
 
 
 def read_user_details_job(spark: SparkSession, source: str, as_of=None) -> DataFrame:
-    return _write_and_read(spark, "user_details", users.user_details_job(spark, source, as_of))
+    return _write_and_read(spark, "user_details", users.user_details(
+        tables.users(spark, source), resolve_as_of(spark, as_of)))
 
 
 def read_business_checkins_job(spark: SparkSession, source: str) -> DataFrame:
-    return _write_and_read(spark, "business_checkins", checkins.business_checkins_job(spark, source))
+    return _write_and_read(spark, "business_checkins", checkins.business_checkins(
+        tables.businesses(spark, source), tables.checkins(spark, source)))

@@ -20,6 +20,7 @@ from revlens.plans.checkins import (MIN_RECENT_CHECKINS, RECENT_CHECKIN_MONTHS,
 from revlens.plans.params import resolve_as_of
 from revlens.plans.words import POSITIVE_ABOVE
 from revlens.sources import tables
+from revlens.sources.reports import publish_report
 
 #: A business needs more positive reviews than this to trend.
 MIN_POSITIVE_REVIEWS = 5
@@ -120,9 +121,13 @@ def recent_positive_reviews_job(spark: SparkSession, source: str, as_of=None) ->
     return recent_positive_reviews(tables.reviews(spark, source), resolve_as_of(spark, as_of))
 
 
-def trending_businesses_job(spark: SparkSession, source: str, as_of=None) -> DataFrame:
-    return trending_businesses(tables.reviews(spark, source), tables.checkins(spark, source),
-                               tables.businesses(spark, source), resolve_as_of(spark, as_of))
+def trending_businesses_job(spark: SparkSession, source: str, as_of=None,
+                            sink: str | None = None) -> DataFrame:
+    """Write the trending_businesses report (one plan, no temporary report)
+    and return its rows."""
+    report = trending_businesses(tables.reviews(spark, source), tables.checkins(spark, source),
+                                 tables.businesses(spark, source), resolve_as_of(spark, as_of))
+    return publish_report(spark, report, "trending_businesses", sink)
 
 
 def trending_backfill_job(spark: SparkSession, source: str, first_month: str = "2022-01",

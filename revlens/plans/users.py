@@ -11,6 +11,7 @@ from revlens.functions.dates import as_date_literal, leading_year
 from revlens.functions.lists import friend_ids, packed_length
 from revlens.plans.params import resolve_as_of
 from revlens.sources import tables
+from revlens.sources.reports import publish_report
 
 
 def user_details(users: DataFrame, as_of: dt.date | str,
@@ -74,8 +75,10 @@ def friend_edges(users: DataFrame) -> DataFrame:
                     F.coalesce("known", F.lit(False)).alias("known")))
 
 
-def user_details_job(spark: SparkSession, source: str, as_of=None) -> DataFrame:
-    return user_details(tables.users(spark, source), resolve_as_of(spark, as_of))
+def user_details_job(spark: SparkSession, source: str, as_of=None, sink: str | None = None) -> DataFrame:
+    """Write the user_details report and return its rows."""
+    return publish_report(spark, user_details(tables.users(spark, source), resolve_as_of(spark, as_of)),
+                          "user_details", sink)
 
 
 def user_tenure_cohorts_job(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from revlens.functions.text import english_stop_words, is_stop_word, model_tokens, report_words
 from revlens.sources import tables
+from revlens.sources.reports import publish_report
 
 #: Reviews rated above this many stars are positive.
 POSITIVE_ABOVE = 3.0
@@ -104,12 +105,14 @@ def approx_top_words(reviews: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.alias("rank"), "word", "count")
 
 
-def top_reviews_job(spark: SparkSession, source: str) -> DataFrame:
-    return top_reviews(tables.reviews(spark, source))
+def top_reviews_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
+    """Write the top_reviews report and return its rows."""
+    return publish_report(spark, top_reviews(tables.reviews(spark, source)), "top_reviews", sink)
 
 
-def worst_reviews_job(spark: SparkSession, source: str) -> DataFrame:
-    return worst_reviews(tables.reviews(spark, source))
+def worst_reviews_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
+    """Write the worst_reviews report and return its rows."""
+    return publish_report(spark, worst_reviews(tables.reviews(spark, source)), "worst_reviews", sink)
 
 
 def word_sentiment_counts_job(spark: SparkSession, source: str) -> DataFrame:

@@ -107,3 +107,13 @@ def scan_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
           .withColumn("_file", F.input_file_name())
           .withColumn("_pos", F.monotonically_increasing_id()))
     return df.orderBy("_file", "_pos").drop("_file", "_pos")
+
+
+def publish_report(spark: SparkSession, df: DataFrame, name: str, sink: str | None = None,
+                   mode: str = "errorifexists") -> DataFrame:
+    """Write report ``name`` under ``sink`` (a fresh work folder when not
+    given) and return the report's rows as a DataFrame."""
+    from revlens.session import new_work_folder
+
+    write_report(df, sink or new_work_folder(spark, "reports"), name, mode)
+    return df

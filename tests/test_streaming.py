@@ -1,6 +1,8 @@
 """Streaming jobs over files the tests deliver in several arrivals, with a
 stop and restart in between; results must equal the batch reports."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,8 @@ def test_late_rows_are_dropped_and_counted(spark, scratch):
     folder, root = f"{scratch}/in", f"{scratch}/out"
     for row in rows:
         spark.createDataFrame([row], schemas.REVIEW).write.mode("append").parquet(folder)
+        # Files are picked up in modification-time order; keep the arrivals apart.
+        time.sleep(1.1)
     windows = jobs.stream_late_review_windows(spark, folder, root, lateness="1 hour",
                                               max_files_per_trigger=1)
     late = spark.read.parquet(f"{root}/late").agg(F.sum("dropped_rows")).first()[0]
