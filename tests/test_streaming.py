@@ -88,3 +88,17 @@ def test_changelog_compaction_and_replay(spark, scratch):
     sink(spark.createDataFrame(batches[3], "k string, n bigint"), 3)
     got = dict(map(tuple, latest_rows(spark, scratch, ["k"]).collect()))
     assert got == {"a": 9, "b": 7, "c": 5}
+
+
+def test_trending_windows(spark, scratch):
+    f = fx.frames(spark)
+    reviews_in, checkins_in, root = f"{scratch}/r", f"{scratch}/c", f"{scratch}/out"
+    f["reviews"].write.parquet(reviews_in)
+    f["checkins"].write.parquet(checkins_in)
+    # No 365-day window holds both 2020-02-01 and 2021-02-01, so b1 has at
+    # most 5 positive reviews in one window; b4 has no city.
+    got = jobs.stream_trending_businesses(spark, reviews_in, checkins_in, f["businesses"], root,
+                                          min_reviews=4, min_checkins=30)
+    rows = got.collect()
+    assert {r["business_id"] for r in rows} == {"b1", "b6"}
+    assert all(r["positive_reviews"] > 4 and r["checkins"] > 30 for r in rows)
