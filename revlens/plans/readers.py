@@ -20,19 +20,21 @@ from revlens.functions.dates import strict_timestamp
 from revlens.sources.reports import scan_report_fields
 
 
+#: Text columns are taken as written; a null there does not drop the row.
+_TEXT_COLUMNS = {"city", "name"}
+
+
 def _typed(spark: SparkSession, root: str, name: str, fields: int,
            columns: dict[str, Column]) -> DataFrame:
     """Report ``name`` with ``columns`` computed from fields ``f0..`` and a
-    ``kept`` flag: long enough and every column converted."""
+    ``kept`` flag: long enough and every converted column non-null."""
     raw = scan_report_fields(spark, root, name, fields)
     typed = raw.select(*[c.alias(n) for n, c in columns.items()], "short_row")
-    ok = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n, c in columns.items()
+    ok = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in columns
                                      if n not in _TEXT_COLUMNS], ~F.col("short_row"))
     return typed.withColumn("kept", ok).drop("short_row")
 
 
-_TEXT_COLUMNS = {"city", "name"}
-
 def _f(i: int) -> Column:
     return F.col(f"f{i}")
 

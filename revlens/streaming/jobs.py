@@ -173,3 +173,33 @@ def landed_counts(spark: SparkSession, root: str) -> DataFrame:
                     (F.coalesce("landed", F.lit(0)) + F.coalesce("quarantined", F.lit(0))).alias("lines"),
                     F.coalesce("landed", F.lit(0)).alias("landed"),
                     F.coalesce("quarantined", F.lit(0)).alias("quarantined")))
+
+
+def start_review_word_counts(spark: SparkSession, folder: str, root: str,
+                             processing_time: str = "1 minute"):
+    """Start :func:`stream_review_word_counts` as a long-running query that
+    picks up new files every ``processing_time``; returns the query handle.
+    Read the current counts with :func:`revlens.streaming.runner.latest_rows`."""
+    stream = file_stream(spark, folder, schemas.REVIEW)
+    return run(review_word_counts(stream), f"{root}/checkpoint",
+               changelog_sink(f"{root}/counts", ["sentiment", "word"]),
+               until_caught_up=False, processing_time=processing_time)
+
+
+def start_business_review_counts(spark: SparkSession, folder: str, root: str,
+                                 processing_time: str = "1 minute"):
+    """Long-running form of :func:`stream_business_review_counts`."""
+    use_disk_state(spark)
+    stream = file_stream(spark, folder, schemas.REVIEW)
+    return run(business_review_counts(stream), f"{root}/checkpoint",
+               changelog_sink(f"{root}/counts", ["business_id"]),
+               until_caught_up=False, processing_time=processing_time)
+
+
+def start_daily_checkins(spark: SparkSession, folder: str, root: str,
+                         processing_time: str = "1 minute"):
+    """Long-running form of :func:`stream_daily_checkins`."""
+    stream = file_stream(spark, folder, schemas.CHECKIN)
+    return run(daily_checkins(stream), f"{root}/checkpoint",
+               changelog_sink(f"{root}/counts", ["business_id", "day"]),
+               until_caught_up=False, processing_time=processing_time)

@@ -102,3 +102,20 @@ def test_trending_windows(spark, scratch):
     rows = got.collect()
     assert {r["business_id"] for r in rows} == {"b1", "b6"}
     assert all(r["positive_reviews"] > 4 and r["checkins"] > 30 for r in rows)
+
+
+def test_long_running_query_picks_up_new_files(spark, scratch):
+    from revlens.streaming.runner import latest_rows
+
+    checkins = fx.frames(spark)["checkins"]
+    folder, root = f"{scratch}/in", f"{scratch}/out"
+    checkins.where("business_id = 'b3'").write.mode("append").parquet(folder)
+    query = jobs.start_daily_checkins(spark, folder, root, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        checkins.where("business_id = 'b9'").write.mode("append").parquet(folder)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r[0], str(r[1])): r[2] for r in latest_rows(spark, f"{root}/counts", ["business_id", "day"]).collect()}
+    assert got[("b9", "2020-06-05")] == 1 and got[("b3", "2019-05-01")] == 1
