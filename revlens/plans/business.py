@@ -29,13 +29,13 @@ def business_by_is_open(businesses: DataFrame) -> DataFrame:
 def business_by_reviews_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
     """Write the business_by_reviews report and return its rows."""
     return publish_report(spark, business_by_reviews(tables.businesses(spark, source)),
-                          "business_by_reviews", sink)
+                          "business_by_reviews", sink, ordered=True)
 
 
 def business_by_city_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
     """Write the business_by_city report and return its rows."""
     return publish_report(spark, business_by_city(tables.businesses(spark, source)),
-                          "business_by_city", sink)
+                          "business_by_city", sink, ordered=True)
 
 
 def business_by_is_open_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:

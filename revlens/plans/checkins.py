@@ -128,7 +128,7 @@ def business_checkins_job(spark: SparkSession, source: str, sink: str | None = N
     """Write the business_checkins report and return its rows."""
     return publish_report(spark, business_checkins(tables.businesses(spark, source),
                                                    tables.checkins(spark, source)),
-                          "business_checkins", sink)
+                          "business_checkins", sink, ordered=True)
 
 
 def checkin_stats_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:

@@ -127,7 +127,7 @@ def trending_businesses_job(spark: SparkSession, source: str, as_of=None,
     and return its rows."""
     report = trending_businesses(tables.reviews(spark, source), tables.checkins(spark, source),
                                  tables.businesses(spark, source), resolve_as_of(spark, as_of))
-    return publish_report(spark, report, "trending_businesses", sink)
+    return publish_report(spark, report, "trending_businesses", sink, ordered=True)
 
 
 def trending_backfill_job(spark: SparkSession, source: str, first_month: str = "2022-01",

@@ -107,12 +107,12 @@ def approx_top_words(reviews: DataFrame, k: int = 100) -> DataFrame:
 
 def top_reviews_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
     """Write the top_reviews report and return its rows."""
-    return publish_report(spark, top_reviews(tables.reviews(spark, source)), "top_reviews", sink)
+    return publish_report(spark, top_reviews(tables.reviews(spark, source)), "top_reviews", sink, ordered=True)
 
 
 def worst_reviews_job(spark: SparkSession, source: str, sink: str | None = None) -> DataFrame:
     """Write the worst_reviews report and return its rows."""
-    return publish_report(spark, worst_reviews(tables.reviews(spark, source)), "worst_reviews", sink)
+    return publish_report(spark, worst_reviews(tables.reviews(spark, source)), "worst_reviews", sink, ordered=True)
 
 
 def word_sentiment_counts_job(spark: SparkSession, source: str) -> DataFrame:

@@ -100,20 +100,33 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 def scan_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV folder as text columns in written order: part files by
-    name, rows by position.  Each file is read whole by one task (multi-line
-    CSV is not split), so the position within a task is the position within
-    its file."""
+    name, rows by position.  Multi-line CSV files are never split, and a
+    task reads its files one after another, so the row id grows along each
+    file."""
     df = (scan_csv(spark, path)
           .withColumn("_file", F.input_file_name())
           .withColumn("_pos", F.monotonically_increasing_id()))
     return df.orderBy("_file", "_pos").drop("_file", "_pos")
 
 
+def read_written_report(spark: SparkSession, path: str, schema, ordered: bool = False) -> DataFrame:
+    """A report folder read back with the report's own column types; with
+    ``ordered`` the rows come in written order (part files by name, rows by
+    position within their file)."""
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    if not ordered:
+        return df
+    return (df.withColumn("_file", F.input_file_name())
+            .withColumn("_pos", F.monotonically_increasing_id())
+            .orderBy("_file", "_pos").drop("_file", "_pos"))
+
+
 def publish_report(spark: SparkSession, df: DataFrame, name: str, sink: str | None = None,
-                   mode: str = "errorifexists") -> DataFrame:
+                   mode: str = "errorifexists", ordered: bool = False) -> DataFrame:
     """Write report ``name`` under ``sink`` (a fresh work folder when not
-    given) and return the report's rows as a DataFrame."""
+    given) and return the written rows, read back with the report's types,
+    so that using the result does not compute the report a second time."""
     from revlens.session import new_work_folder
 
-    write_report(df, sink or new_work_folder(spark, "reports"), name, mode)
-    return df
+    path = write_report(df, sink or new_work_folder(spark, "reports"), name, mode)
+    return read_written_report(spark, path, df.schema, ordered)

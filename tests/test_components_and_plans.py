@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from revlens.operators.components import connected_components
 from revlens.plans import business, checkins, reviews, trending, users, words
 from revlens.plans.params import DEFAULT_AS_OF
+from revlens.sources import tables
 
 
 def union_find(vertices, edges):
@@ -53,16 +54,20 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def t(spark, folder, *names):
+    return [tables.load_table(spark, folder, n) for n in names]
+
+
 @pytest.mark.parametrize("build", [
-    lambda s, d: business.business_by_city_job(s, d),
-    lambda s, d: checkins.business_checkins_job(s, d),
-    lambda s, d: checkins.checkin_stats_job(s, d),
-    lambda s, d: words.top_reviews_job(s, d),
-    lambda s, d: users.user_details_job(s, d),
-    lambda s, d: trending.trending_businesses_job(s, d, DEFAULT_AS_OF),
-    lambda s, d: reviews.monthly_review_volume_job(s, d),
-    lambda s, d: reviews.review_enrichment(*(s.read.parquet(f"{d}/{t}.parquet")
-                                              for t in ("reviews", "businesses", "users"))),
+    lambda s, d: business.business_by_city(*t(s, d, "businesses")),
+    lambda s, d: checkins.business_checkins(*t(s, d, "businesses", "checkins")),
+    lambda s, d: checkins.checkin_stats(*t(s, d, "checkins", "businesses")),
+    lambda s, d: words.top_reviews(*t(s, d, "reviews")),
+    lambda s, d: users.user_details(*t(s, d, "users"), DEFAULT_AS_OF),
+    lambda s, d: trending.trending_businesses(*t(s, d, "reviews", "checkins", "businesses"), DEFAULT_AS_OF),
+    lambda s, d: reviews.monthly_review_volume(*t(s, d, "reviews", "businesses")),
+    lambda s, d: reviews.review_enrichment(*t(s, d, "reviews", "businesses", "users")),
+    lambda s, d: users.friend_edges(*t(s, d, "users")),
 ])
 def test_reports_run_in_the_jvm_without_products(spark, sf001, build):
     plan = plan_text(build(spark, sf001))

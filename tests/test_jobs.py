@@ -54,3 +54,12 @@ def test_all_report_jobs_and_read_back(spark, source, scratch):
     assert [tuple(r) for r in trending] == [("Alpha Cafe", "Austin", 6, 31)]
     stats = readers.read_checkin_stats(spark, scratch).where(F.col("year") == 2019).collect()
     assert [tuple(r) for r in stats] == [(2019, 7, 3, 9)]
+
+
+def test_report_job_returns_written_rows_in_order(spark, source, scratch):
+    from revlens.plans import business
+
+    rows = business.business_by_reviews_job(spark, source, scratch).collect()
+    assert [r["name"] for r in rows] == ["Delta Deli", "Alpha Cafe", "Bravo, Inc", "Fox Books",
+                                         "Cedar Bar", "Echo Gym"]
+    assert rows[0]["stars"] == 5.0 and rows[0]["review_count"] == 3
