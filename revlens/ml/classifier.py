@@ -77,16 +77,31 @@ def area_under_roc(scored: DataFrame) -> float:
                                          metricName="areaUnderROC").evaluate(scored)
 
 
+def fit_with_features(rows: DataFrame, **params) -> tuple[PipelineModel, DataFrame]:
+    """Fit the pipeline and return it with the persisted ``label, features``
+    table of ``rows``.
+
+    The feature stages are fitted first (one pass over the texts for the
+    document frequencies), the feature vectors are persisted, and the
+    regression iterates over those vectors; texts are not tokenised again
+    for every pass.  The caller unpersists the features.
+    """
+    stages = sentiment_pipeline(**params).getStages()
+    features_model = Pipeline(stages=stages[:-1]).fit(rows)
+    featured = (features_model.transform(rows).select("label", "features")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    regression = stages[-1].fit(featured)
+    return PipelineModel(stages=[*features_model.stages, regression]), featured
+
+
 def train(reviews: DataFrame, max_rows: int | None = None, **params) -> TrainedClassifier:
     """Fit the pipeline on all usable reviews and measure it on them."""
-    rows = training_rows(reviews, max_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    model, featured = fit_with_features(training_rows(reviews, max_rows), **params)
     try:
-        stats = rows.agg(F.count(F.lit(1)).alias("n"),
-                         F.avg((F.col("stars") > POSITIVE_ABOVE).cast("double")).alias("share")).first()
-        model = sentiment_pipeline(**params).fit(rows)
-        auc = area_under_roc(model.transform(rows))
+        stats = featured.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("share")).first()
+        auc = area_under_roc(model.stages[-1].transform(featured))
     finally:
-        rows.unpersist()
+        featured.unpersist()
     return TrainedClassifier(model, int(stats["n"]), float(stats["share"] or 0.0), auc)
 
 
@@ -123,7 +138,8 @@ def evaluate(reviews: DataFrame, **params) -> DataFrame:
     try:
         train_rows = rows.where(~F.col("is_test"))
         test_rows = rows.where("is_test")
-        model = sentiment_pipeline(**params).fit(train_rows)
+        model, featured = fit_with_features(train_rows, **params)
+        featured.unpersist()
         auc = area_under_roc(model.transform(test_rows))
         counts = rows.agg(F.count(F.when(~F.col("is_test"), 1)).alias("train_rows"),
                           F.count(F.when(F.col("is_test"), 1)).alias("test_rows")).first()
