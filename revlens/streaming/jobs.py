@@ -65,6 +65,10 @@ def stream_daily_checkins(spark: SparkSession, folder: str, root: str,
     return latest_rows(spark, f"{root}/counts", keys)
 
 
+#: Progress reports a late-window run keeps, one per micro-batch.
+PROGRESS_REPORTS_KEPT = 100_000
+
+
 def hourly_review_windows(reviews: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Reviews per business and event-time hour.  Rows older than the
     watermark (the latest event time seen, less ``lateness``) are dropped by
@@ -85,6 +89,11 @@ def stream_late_review_windows(spark: SparkSession, folder: str, root: str, late
     batch, replaced on replay) and record per batch the rows the watermark
     dropped in ``<root>/late``.  Returns the windows written."""
     stream = file_stream(spark, folder, schemas.REVIEW, max_files_per_trigger)
+    # The dropped-row counts come from the query's progress reports; keep all
+    # of them, not just the last hundred, for a long catch-up run.
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    if int(spark.conf.get(kept, "100")) < PROGRESS_REPORTS_KEPT:
+        spark.conf.set(kept, str(PROGRESS_REPORTS_KEPT))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/windows/batch={batch_id}")
