@@ -1,7 +1,12 @@
-"""Command line: ``python -m revlens run-all --source S --sink K --as-of D``.
+"""Command line for the batch jobs.
 
-Runs every report job and both model trainings and prints one line per
-output; exits with a non-zero status when any job fails.
+    python -m revlens run-all --source S --sink K [--as-of D] [--mode overwrite]
+    python -m revlens land --source S --root R
+    python -m revlens merge --dataset business|user --source S --target T
+    python -m revlens backfill --source S --sink K [--first 2022-01] [--last 2022-12]
+
+``--source`` is a folder of ``<table>.parquet`` inputs.  Each command prints
+one line per output and exits with a non-zero status when the job fails.
 """
 
 from __future__ import annotations
@@ -10,25 +15,62 @@ import argparse
 import sys
 
 
-def main(argv: list[str] | None = None) -> int:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="revlens")
     sub = parser.add_subparsers(dest="command", required=True)
     run_all = sub.add_parser("run-all", help="write all reports and train both models")
-    run_all.add_argument("--source", required=True, help="folder with <table>.parquet inputs")
+    run_all.add_argument("--source", required=True)
     run_all.add_argument("--sink", required=True, help="root folder for reports and models")
     run_all.add_argument("--as-of", default=None, help="report date yyyy-MM-dd")
     run_all.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
-    args = parser.parse_args(argv)
+    land = sub.add_parser("land", help="land raw delivered lines as typed tables")
+    land.add_argument("--source", required=True)
+    land.add_argument("--root", required=True, help="folder for landed and quarantined tables")
+    merge = sub.add_parser("merge", help="upsert delivered snapshots into a versioned table")
+    merge.add_argument("--dataset", required=True, choices=["business", "user"])
+    merge.add_argument("--source", required=True)
+    merge.add_argument("--target", required=True, help="versioned table folder")
+    backfill = sub.add_parser("backfill", help="trending report at every month end of a range")
+    backfill.add_argument("--source", required=True)
+    backfill.add_argument("--sink", required=True)
+    backfill.add_argument("--first", default="2022-01")
+    backfill.add_argument("--last", default="2022-12")
+    return parser
+
+
+def _run(spark, args) -> list[tuple]:
+    if args.command == "run-all":
+        from revlens.plans.jobs import run_all_jobs
+
+        return run_all_jobs(spark, args.source, args.sink, args.as_of, args.mode).collect()
+    if args.command == "land":
+        from revlens.sources.landing import land_raw_datasets_job
+
+        return land_raw_datasets_job(spark, args.source, args.root).collect()
+    if args.command == "merge":
+        from revlens.plans import snapshots
 
-    from revlens.plans.jobs import run_all_jobs
+        job = (snapshots.merge_business_snapshots_job if args.dataset == "business"
+               else snapshots.merge_user_snapshots_job)
+        return [("rows", job(spark, args.source, args.target).count())]
+    from pyspark.sql import functions as F
+
+    from revlens.plans.trending import trending_backfill_job
+
+    report = trending_backfill_job(spark, args.source, args.first, args.last, args.sink)
+    return report.groupBy("as_of").agg(F.count(F.lit(1))).orderBy("as_of").collect()
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
     from revlens.session import build_session
 
-    spark = build_session("revlens-run-all")
+    spark = build_session(f"revlens-{args.command}")
     try:
-        for name, rows in run_all_jobs(spark, args.source, args.sink, args.as_of, args.mode).collect():
-            print(f"{name}\t{rows}")
+        for row in _run(spark, args):
+            print("\t".join(str(v) for v in row))
     except Exception as error:
-        print(f"revlens: job failed: {error}", file=sys.stderr)
+        print(f"revlens: {args.command} failed: {error}", file=sys.stderr)
         return 1
     finally:
         spark.stop()

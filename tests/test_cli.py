@@ -26,3 +26,16 @@ def test_run_all_writes_outputs_and_fails_loudly(spark, scratch):
     assert os.path.isdir(os.path.join(sink, "model", "review_classifier_model"))
     # A second run without overwrite refuses the existing reports.
     assert run_cli("run-all", "--source", source, "--sink", sink).returncode == 1
+
+
+def test_land_and_merge_commands(data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    root = os.path.join(scratch, "landed")
+    done = run_cli("land", "--source", source, "--root", root)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert {line.split("\t")[0] for line in done.stdout.strip().splitlines()} <= {
+        "business", "user", "review", "checkin"}
+    target = os.path.join(scratch, "businesses")
+    done = run_cli("merge", "--dataset", "business", "--source", source, "--target", target)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert os.path.isdir(os.path.join(target, "versions"))
