@@ -80,3 +80,10 @@ def test_quality_bars_on_the_tables(spark, sf001):
     assert recommender.train_review_recommender_job(spark, sf001).first()["train_rmse"] < std
     held_out = recommender.evaluate_review_recommender_job(spark, sf001).first()
     assert held_out["test_rows"] > 0 and held_out["test_rmse"] < held_out["baseline_rmse"]
+
+
+def test_training_cap_is_an_option(spark, reviews):
+    rows = classifier.training_rows(reviews, max_rows=50)
+    assert rows.count() == 50
+    assert recommender.rating_rows(reviews, max_rows=30).count() == 30
+    assert classifier.training_rows(reviews).count() == 400
