@@ -97,8 +97,9 @@ def latest_review_per_pair(reviews: DataFrame) -> DataFrame:
     """One review per (user, business): the latest valid date wins, reviews
     without a valid date lose to any dated one, the larger id breaks ties.
 
-    A ``max_by`` aggregate picks the winner with partial aggregation, so no
-    pair's reviews are sorted or held together.
+    A ``max_by`` aggregate picks the winner and merges partial winners
+    before the shuffle, so a pair with many reviews never gathers them in one
+    task.  (Its struct buffer makes it a sort-based aggregate, which spills.)
     """
     ts = strict_timestamp(F.col("date"))
     order = F.struct(ts.isNotNull().alias("dated"), ts.alias("ts"), F.col("review_id"))
