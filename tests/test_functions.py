@@ -120,3 +120,25 @@ def test_list_mode_matches_counter(spark, lists):
         top = max(c.values())
         want.append(min(x for x, n in c.items() if n == top))
     assert got == want
+
+
+def java_report_words(text: str) -> list[str]:
+    """Words of a text: non-word runs to one space, lower case, then Java's
+    ``split(" ")``, which drops trailing empty pieces."""
+    import re
+
+    norm = re.sub(r"[^A-Za-z0-9_]+", " ", text).lower()
+    if norm == "":
+        return [""]
+    parts = norm.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="aZ9_ .,!'\t\né", max_size=12), min_size=1, max_size=40))
+def test_report_words_match_java_split(spark, values):
+    df = one_column(spark, values, "string")
+    got = [r[0] for r in df.select(report_words(F.col("v"))).collect()]
+    assert got == [java_report_words(v) for v in values]
