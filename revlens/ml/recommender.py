@@ -85,13 +85,18 @@ def als_estimator(rank: int = RANK, reg_param: float = REG_PARAM, max_iter: int
                ratingCol="stars", seed=seed)
 
 
-def fit(ratings: DataFrame, **params) -> Recommender:
-    """Index the ids of ``ratings`` and fit the factorisation."""
+def index_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(indexed ratings, user index, business index)`` for ``ratings``."""
     users = frequency_index(ratings, "user_id", "user_index").select("user_id", "user_index")
     businesses = (frequency_index(ratings, "business_id", "business_index")
                   .select("business_id", "business_index"))
-    indexed = (ratings.join(users, "user_id").join(businesses, "business_id")
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    return ratings.join(users, "user_id").join(businesses, "business_id"), users, businesses
+
+
+def fit(ratings: DataFrame, **params) -> Recommender:
+    """Index the ids of ``ratings`` and fit the factorisation."""
+    indexed, users, businesses = index_ratings(ratings)
+    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         als = als_estimator(**params).fit(indexed)
     finally:
@@ -114,15 +119,20 @@ class TrainedRecommender:
 
 
 def train(reviews: DataFrame, max_rows: int | None = None, **params) -> TrainedRecommender:
-    ratings = rating_rows(reviews, max_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit on all usable ratings and measure the fit on them.  The indexed
+    ratings are persisted once and serve the fit, the counts and the error,
+    so the ratings are joined to the id indexes only once."""
+    indexed, users, businesses = index_ratings(rating_rows(reviews, max_rows))
+    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = fit(ratings, **params)
-        stats = ratings.agg(F.count(F.lit(1)).alias("n"),
-                            F.countDistinct("user_id").alias("u"),
-                            F.countDistinct("business_id").alias("b")).first()
-        err = rmse(model.predict(ratings))
+        als = als_estimator(**params).fit(indexed)
+        stats = indexed.agg(F.count(F.lit(1)).alias("n"),
+                            F.countDistinct("user_index").alias("u"),
+                            F.countDistinct("business_index").alias("b")).first()
+        err = rmse(als.transform(indexed).where(~F.isnan("prediction")))
     finally:
-        ratings.unpersist()
+        indexed.unpersist()
+    model = Recommender(als, users, businesses)
     return TrainedRecommender(model, int(stats["n"]), int(stats["u"]), int(stats["b"]), err)
 
 
