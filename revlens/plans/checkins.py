@@ -249,3 +249,33 @@ def months_ago_sql(day: str, as_of: str) -> str:
     return f"(CASE WHEN {day} <= {as_of} THEN {whole(day, as_of)} ELSE -{whole(as_of, day)} END)"
 
 
+
+
+def checkin_weekday_profile(checkins: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Check-ins per normalised city, ISO weekday (1 Monday to 7 Sunday) and
+    hour of day, for businesses with a non-blank city.  Events are counted
+    per business first, so the join sees at most 168 rows per business."""
+    from revlens.functions.cities import normalized_city
+
+    weekday = ((F.dayofweek("checkin_at") + 5) % 7 + 1).alias("weekday")
+    per_business = (checkin_events(checkins)
+                    .groupBy("business_id", weekday, F.hour("checkin_at").alias("hour"))
+                    .agg(F.count(F.lit(1)).alias("n")))
+    cities = (businesses.select("business_id", normalized_city(F.col("city")).alias("city"))
+              .where(F.col("city").isNotNull()))
+    return (per_business.join(cities, "business_id")
+            .groupBy("city", "weekday", "hour").agg(F.sum("n").alias("checkins")))
+
+
+def checkin_weekday_profile_job(spark: SparkSession, source: str) -> DataFrame:
+    return checkin_weekday_profile(tables.checkins(spark, source), tables.businesses(spark, source))
+
+
+CHECKIN_WEEKDAY_PROFILE_SQL = _ENTRIES_SQL.replace(
+    "WHERE business_id IS NOT NULL AND date IS NOT NULL", "WHERE date IS NOT NULL") + """
+SELECT nullif(lower(regexp_replace(b.city, '^\\s+|\\s+$', '', 'g')), '') AS city,
+       isodow(s.ts)::INT AS weekday, hour(s.ts)::INT AS hour, count(*) AS checkins
+FROM stamps s JOIN businesses b ON s.business_id = b.business_id
+WHERE nullif(lower(regexp_replace(b.city, '^\\s+|\\s+$', '', 'g')), '') IS NOT NULL
+GROUP BY ALL
+"""

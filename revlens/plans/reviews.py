@@ -495,3 +495,43 @@ SELECT stars, count(*) AS reviews, sum(useful) AS useful, sum(funny) AS funny, s
        avg(useful) AS mean_useful
 FROM {_DISTINCT_REVIEWS_SQL} dr GROUP BY stars
 """
+
+
+def category_monthly_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Distinct reviews and mean stars per listed category and calendar
+    month.  Reviews are counted per (business, month) first; each business
+    row then contributes those counts once to every distinct category it
+    lists, so the hot business reaches the join as one row per month."""
+    from revlens.functions.lists import nonblank_items
+
+    ts = strict_timestamp(F.col("date"))
+    per_business = (distinct_reviews(reviews.where(F.col("business_id").isNotNull()),
+                                     "business_id", "stars", "date")
+                    .select("business_id", "stars", F.date_format(ts, "yyyy-MM").alias("month"))
+                    .where(F.col("month").isNotNull())
+                    .groupBy("business_id", "month")
+                    .agg(F.count(F.lit(1)).alias("n"), F.count("stars").alias("rated"),
+                         F.sum("stars").alias("star_sum")))
+    categories = (businesses.where(F.col("categories").isNotNull())
+                  .select("business_id",
+                          F.explode(F.array_distinct(nonblank_items(F.col("categories")))).alias("category")))
+    return (per_business.join(categories, "business_id")
+            .groupBy("category", "month")
+            .agg(F.sum("n").alias("reviews"),
+                 (F.sum("star_sum") / F.sum("rated")).alias("mean_stars")))
+
+
+def category_monthly_reviews_job(spark: SparkSession, source: str) -> DataFrame:
+    return category_monthly_reviews(tables.reviews(spark, source), tables.businesses(spark, source))
+
+
+CATEGORY_MONTHLY_REVIEWS_SQL = f"""
+WITH r AS (
+  SELECT business_id, strftime({_VALID_TS_SQL}, '%Y-%m') AS month, stars
+  FROM {_DISTINCT_REVIEWS_SQL} dr WHERE business_id IS NOT NULL AND ({_VALID_TS_SQL}) IS NOT NULL),
+b AS (SELECT row_number() OVER () AS rid, business_id, categories FROM businesses WHERE categories IS NOT NULL),
+c AS (SELECT DISTINCT rid, business_id, trim(x) AS category
+      FROM b, unnest(string_split(categories, ',')) AS t(x))
+SELECT c.category, r.month, count(*) AS reviews, avg(r.stars) AS mean_stars
+FROM r JOIN c ON c.business_id = r.business_id WHERE c.category <> '' GROUP BY ALL
+"""

@@ -57,6 +57,8 @@ CASES = {
     "orphan_references": (quality.orphan_references_job, quality.ORPHAN_REFERENCES_SQL),
     "category_business_stats": (business.category_business_stats_job, business.CATEGORY_BUSINESS_STATS_SQL),
     "review_votes_by_stars": (reviews.review_votes_by_stars_job, reviews.REVIEW_VOTES_BY_STARS_SQL),
+    "category_monthly_reviews": (reviews.category_monthly_reviews_job, reviews.CATEGORY_MONTHLY_REVIEWS_SQL),
+    "checkin_weekday_profile": (checkins.checkin_weekday_profile_job, checkins.CHECKIN_WEEKDAY_PROFILE_SQL),
     "trending_backfill": (trending.trending_backfill_job, trending.trending_backfill_sql()),
     "land_raw_datasets": (landing.land_raw_datasets_job, landing.landing_counts_sql()),
     "merge_business_snapshots": (snapshots.merge_business_snapshots_job,
