@@ -46,11 +46,12 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 def _settled(edges: DataFrame) -> bool:
     """True when every edge points from a vertex to its component's smallest
-    vertex: no edge's target has a smaller neighbour of its own."""
+    vertex.  After a small-star step every edge points from a larger vertex
+    to a smaller one, so that holds when no edge's target is itself the
+    source of an edge."""
     targets = edges.select(F.col("v").alias("t")).distinct()
-    has_smaller = (_both_ways(edges).where(F.col("v") < F.col("u"))
-                   .select(F.col("u").alias("t")).distinct())
-    return targets.join(has_smaller, "t").limit(1).count() == 0
+    sources = edges.select(F.col("u").alias("t")).distinct()
+    return targets.join(sources, "t").limit(1).count() == 0
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
