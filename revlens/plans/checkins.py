@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.functions.dates import as_date_literal, leading_iso_date, months_ago, strict_timestamp
 from revlens.functions.lists import nonblank_items, packed_length
@@ -101,14 +102,14 @@ def checkin_events(checkins: DataFrame) -> DataFrame:
             .select("business_id", F.explode(checkin_timestamps(F.col("date"))).alias("checkin_at")))
 
 
-def write_checkin_events(events: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_checkin_events(events: DataFrame, path: str, mode: str = "overwrite") -> T.StructType:
     """Write check-in events as Parquet partitioned by year, so that reports
-    over a period read only its partitions."""
+    over a period read only its partitions; returns the written schema."""
     # The rebalance hint lets adaptive execution split a busy year over
     # several tasks and merge small ones, instead of one file per task and year.
-    (events.withColumn("year", F.year("checkin_at")).hint("rebalance", "year")
-     .write.mode(mode).partitionBy("year").parquet(path))
-    return path
+    table = events.withColumn("year", F.year("checkin_at"))
+    table.hint("rebalance", "year").write.mode(mode).partitionBy("year").parquet(path)
+    return table.schema
 
 
 def checkin_hour_profile(checkins: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -148,8 +149,9 @@ def checkin_events_job(spark: SparkSession, source: str, sink: str | None = None
     from revlens.session import new_work_folder
 
     path = sink or new_work_folder(spark, "checkin_events")
-    write_checkin_events(checkin_events(tables.checkins(spark, source)), path)
-    return spark.read.parquet(path).select("business_id", "checkin_at")
+    schema = write_checkin_events(checkin_events(tables.checkins(spark, source)), path)
+    # With the schema given, a table without rows (and so without files) reads as empty.
+    return spark.read.schema(schema).parquet(path).select("business_id", "checkin_at")
 
 
 def checkin_hour_profile_job(spark: SparkSession, source: str) -> DataFrame:

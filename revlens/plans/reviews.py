@@ -250,12 +250,12 @@ def review_enrichment(reviews: DataFrame, businesses: DataFrame, users: DataFram
                     "stars", "date"))
 
 
-def write_enrichment(enriched: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_enrichment(enriched: DataFrame, path: str, mode: str = "overwrite"):
     """Write enriched reviews as Parquet partitioned by review year (null
-    when the date has no leading year)."""
-    (enriched.withColumn("review_year", leading_year(F.col("date"))).hint("rebalance", "review_year")
-     .write.mode(mode).partitionBy("review_year").parquet(path))
-    return path
+    when the date has no leading year); returns the written schema."""
+    table = enriched.withColumn("review_year", leading_year(F.col("date")))
+    table.hint("rebalance", "review_year").write.mode(mode).partitionBy("review_year").parquet(path)
+    return table.schema
 
 
 def business_activity_timeline(reviews: DataFrame, checkins: DataFrame) -> DataFrame:
@@ -346,11 +346,11 @@ def review_enrichment_job(spark: SparkSession, source: str, sink: str | None = N
     from revlens.session import new_work_folder
 
     path = sink or new_work_folder(spark, "review_enrichment")
-    write_enrichment(review_enrichment(tables.reviews(spark, source),
-                                       tables.businesses(spark, source),
-                                       tables.users(spark, source)), path)
-    return spark.read.parquet(path).select("review_id", "business_id", "name", "city", "user_id",
-                                           "signup_year", "stars", "date")
+    schema = write_enrichment(review_enrichment(tables.reviews(spark, source),
+                                                tables.businesses(spark, source),
+                                                tables.users(spark, source)), path)
+    return spark.read.schema(schema).parquet(path).select(
+        "review_id", "business_id", "name", "city", "user_id", "signup_year", "stars", "date")
 
 
 def business_activity_timeline_job(spark: SparkSession, source: str) -> DataFrame:

@@ -137,12 +137,12 @@ def trending_backfill_job(spark: SparkSession, source: str, first_month: str = "
     from revlens.session import new_work_folder
 
     path = sink or new_work_folder(spark, "trending_backfill")
-    write_backfill(trending_backfill(tables.reviews(spark, source), tables.checkins(spark, source),
-                                     tables.businesses(spark, source), first_month, last_month),
-                   path)
-    return (spark.read.parquet(path)
-            .select(F.col("as_of").cast("date"), "business_id", "name", "city",
-                    "positive_reviews", "checkins"))
+    report = trending_backfill(tables.reviews(spark, source), tables.checkins(spark, source),
+                               tables.businesses(spark, source), first_month, last_month)
+    write_backfill(report, path)
+    # Read with the report's schema: an empty backfill leaves no data files.
+    return (spark.read.schema(report.schema).parquet(path)
+            .select("as_of", "business_id", "name", "city", "positive_reviews", "checkins"))
 
 
 def recent_positive_reviews_sql(as_of: str, drop_later: bool = False) -> str:

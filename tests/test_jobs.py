@@ -63,3 +63,13 @@ def test_report_job_returns_written_rows_in_order(spark, source, scratch):
     assert [r["name"] for r in rows] == ["Delta Deli", "Alpha Cafe", "Bravo, Inc", "Fox Books",
                                          "Cedar Bar", "Echo Gym"]
     assert rows[0]["stars"] == 5.0 and rows[0]["review_count"] == 3
+
+
+def test_empty_partitioned_outputs_read_back_empty(spark, source, scratch):
+    from revlens.plans import trending
+
+    got = trending.trending_backfill_job(spark, source, "2015-01", "2015-02", os.path.join(scratch, "b"))
+    assert got.count() == 0
+    assert got.columns == ["as_of", "business_id", "name", "city", "positive_reviews", "checkins"]
+    full = trending.trending_backfill_job(spark, source, "2021-01", "2021-02", os.path.join(scratch, "c"))
+    assert [(str(r[0]), r[1]) for r in full.collect()] == [("2021-02-28", "b1")]
