@@ -14,6 +14,16 @@ from revlens.sources import landing
 from revlens.streaming.runner import changelog_sink, file_stream, latest_rows, run, use_disk_state
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table of ``schema`` when no
+    micro-batch has written it yet."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def review_word_counts(reviews: DataFrame) -> DataFrame:
     """Running counts per sentiment and word (the word rules of the batch
     word reports); state is one count per (sentiment, word)."""
@@ -103,7 +113,8 @@ def stream_late_review_windows(spark: SparkSession, folder: str, root: str, late
                for p in query.recentProgress if p.get("stateOperators")]
     spark.createDataFrame(dropped or [], "batch_id bigint, dropped_rows bigint") \
         .write.mode("append").parquet(f"{root}/late")
-    return spark.read.parquet(f"{root}/windows").drop("batch")
+    windows = "business_id string, window_start timestamp, window_end timestamp, reviews bigint"
+    return _read_or_empty(spark, f"{root}/windows", windows).drop("batch")
 
 
 def trending_window_counts(reviews: DataFrame, checkins: DataFrame, window: str = "365 days",
@@ -169,19 +180,21 @@ def stream_land_raw_lines(spark: SparkSession, folder: str, root: str,
 
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines, landed and quarantined per dataset from the landed tables."""
-    parts = [spark.read.parquet(f"{root}/{table}").agg(
+    parts = [_read_or_empty(spark, f"{root}/{table}", "file string").agg(
         F.lit(dataset).alias("dataset"), F.count(F.lit(1)).alias("landed"))
         for dataset, (table, _, _) in schemas.DATASETS.items()]
     landed = parts[0]
     for p in parts[1:]:
         landed = landed.unionByName(p)
-    quarantined = (spark.read.parquet(f"{root}/quarantine").groupBy("dataset")
+    quarantined = (_read_or_empty(spark, f"{root}/quarantine", "dataset string").groupBy("dataset")
                    .agg(F.count(F.lit(1)).alias("quarantined")))
+    # Like batch landing, a dataset without any delivered line has no row.
     return (landed.join(quarantined, "dataset", "full")
             .select("dataset",
                     (F.coalesce("landed", F.lit(0)) + F.coalesce("quarantined", F.lit(0))).alias("lines"),
                     F.coalesce("landed", F.lit(0)).alias("landed"),
-                    F.coalesce("quarantined", F.lit(0)).alias("quarantined")))
+                    F.coalesce("quarantined", F.lit(0)).alias("quarantined"))
+            .where(F.col("lines") > 0))
 
 
 def start_review_word_counts(spark: SparkSession, folder: str, root: str,

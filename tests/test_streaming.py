@@ -119,3 +119,12 @@ def test_long_running_query_picks_up_new_files(spark, scratch):
         query.stop()
     got = {(r[0], str(r[1])): r[2] for r in latest_rows(spark, f"{root}/counts", ["business_id", "day"]).collect()}
     assert got[("b9", "2020-06-05")] == 1 and got[("b3", "2019-05-01")] == 1
+
+
+def test_landing_an_empty_folder(spark, scratch):
+    import os
+
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    counts = jobs.stream_land_raw_lines(spark, folder, f"{scratch}/out")
+    assert counts.count() == 0
