@@ -7,8 +7,8 @@ the number of rounds grows with the logarithm of the component size.  The
 edge table is checkpointed every round, which cuts the lineage and lets a
 lost executor resume from the last round.
 
-Vertices are strings compared by code point; each component is labelled by
-its smallest vertex.
+Vertices are strings, compared by code point, or numbers; each component is
+labelled by its smallest vertex.
 """
 
 from __future__ import annotations
@@ -47,11 +47,12 @@ def small_star(edges: DataFrame) -> DataFrame:
 def _settled(edges: DataFrame) -> bool:
     """True when every edge points from a vertex to its component's smallest
     vertex.  After a small-star step every edge points from a larger vertex
-    to a smaller one, so that holds when no edge's target is itself the
-    source of an edge."""
-    targets = edges.select(F.col("v").alias("t")).distinct()
-    sources = edges.select(F.col("u").alias("t")).distinct()
-    return targets.join(sources, "t").limit(1).count() == 0
+    to a smaller one, so that holds when every vertex has a single target
+    and no target is itself the source of an edge."""
+    targets = edges.groupBy(F.col("u").alias("t")).agg(F.min("v").alias("low"), F.max("v").alias("high"))
+    chained = edges.select(F.col("v").alias("t")).distinct().join(targets.select("t"), "t")
+    return (targets.where(F.col("low") != F.col("high")).select("t")
+            .unionByName(chained).limit(1).count() == 0)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
