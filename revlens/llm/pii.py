@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,8 +194,6 @@ def redacted(text: str) -> str:
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data replaced by placeholders; null texts stay null."""
-    import pandas as pd
-
     @F.pandas_udf("string")
     def redact(texts: pd.Series) -> pd.Series:
         return texts.map(redacted, na_action="ignore")
