@@ -277,6 +277,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
         sequences += copies
     table = docs.sparkSession.sparkContext.broadcast({n: np.array(r, dtype=np.int64).T for n, r in runs.items()})
 
+    columns = pieces.columns
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, rank = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "rank"))
@@ -288,9 +290,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
                 beyond = rank[mine] - first[run]
                 sequence[mine] = start[run] + beyond // each[run]
                 offset[mine] = begin[run] + beyond % each[run] * n
-            kept = [batch.column(batch.schema.get_field_index(c)) for c in pieces.columns]
+            kept = [batch.column(batch.schema.get_field_index(c)) for c in columns]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence), pa.array(offset)],
-                                             [*pieces.columns, "sequence_id", "offset"])
+                                             [*columns, "sequence_id", "offset"])
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
