@@ -32,7 +32,7 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"), ("gay", "straight"), ("immigrants", "natives"), ("old", "young"),
 )
 #: At most this many labelled rows of each class are learnt from.
-MAX_ROWS_PER_CLASS = 3000
+MAX_ROWS_PER_CLASS = 2000
 #: The model keeps this many features, those that tell the classes apart best.
 MAX_FEATURES = 1500
 #: Weight of the counterfactual term and of the ridge term in the loss.
@@ -44,21 +44,37 @@ REMEMBERED_WORDS = 500_000
 _MARKS = ".,!?;:\"'()[]{}*#$%&|<>-_/\\"
 
 
-def word_features(word: str) -> tuple[str, ...]:
-    """The word itself, marked as complete, and its beginnings."""
-    word = word.strip(_MARKS).lower()
-    return (word + "$", *[word[:n] for n in STEMS if n <= len(word)]) if word else ()
+Features = tuple[np.ndarray, np.ndarray]  # ids in order, and how often each occurs
 
 
-def text_features(text: str, known: dict[str, tuple[str, ...]]) -> Counter[str]:
-    """How often each feature occurs; ``known`` remembers the features of words."""
-    found: Counter[str] = Counter()
-    for word, n in Counter(text.split()).items():
-        if word not in known:
-            known[word] = word_features(word)
-        for feature in known[word]:
-            found[feature] += n
-    return found
+class WordFeatures(dict):
+    """Feature ids by word: of the word itself, marked as complete, and of its beginnings.
+
+    With ``known`` only those ids are kept.  An id is the checksum of what it stands for.
+    """
+
+    def __init__(self, known: dict[int, float] | None = None):
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        core = word.strip(_MARKS).lower()
+        parts = (core + "$", *[core[:n] for n in STEMS if n <= len(core)]) if core else ()
+        ids = map(zlib.crc32, map(str.encode, parts))
+        self[word] = found = tuple(i for i in ids if self.known is None or i in self.known)
+        return found
+
+    def count(self, text: str | None) -> Counter[int]:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        counts: Counter[int] = Counter()
+        for features in filter(None, map(self.__getitem__, (text or "").split())):
+            counts.update(features)
+        return counts
+
+    def arrays(self, text: str | None) -> Features:
+        counts = sorted(self.count(text).items())
+        return np.array([i for i, _ in counts], dtype=np.uint32), np.array([n for _, n in counts], dtype=np.uint32)
 
 
 def swap_identities(text: str, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> str:
@@ -75,47 +91,51 @@ class ToxicityModel:
     """Weights by feature; a text's logit is ``bias`` plus weight times log(1 + count)."""
 
     bias: float
-    weights: dict[str, float]
+    weights: dict[int, float]
 
-    def score(self, counts: Counter[str]) -> float:
+    def score(self, counts: Counter[int]) -> float:
         logit = self.bias + sum(self.weights[f] * math.log1p(n) for f, n in counts.items() if f in self.weights)
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, logit))))
 
 
-def fit_model(texts: Sequence[Counter[str]], twins: Sequence[Counter[str]], toxic: np.ndarray, toxic_rate: float,
+def telling_features(texts: Sequence[Features], toxic: np.ndarray) -> np.ndarray:
+    """Ids, in order, of the features of toxic texts that tell the classes apart best."""
+    def documents_with(label: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.concatenate([ids for (ids, _), y in zip(texts, toxic) if y == label]), return_counts=True)
+
+    ids, toxic_with = documents_with(1)
+    others, clean_with = documents_with(0)
+    at = np.minimum(np.searchsorted(others, ids), max(len(others) - 1, 0))
+    clean_with = np.where(others[at] == ids, clean_with[at], 0) if len(others) else np.zeros(len(ids), dtype=int)
+    n_toxic = toxic.sum()
+    apart = (toxic_with + 0.5) / (n_toxic + 1) - (clean_with + 0.5) / (len(toxic) - n_toxic + 1)
+    # In units of its spread, so that rare words count beside frequent ones.
+    weight = np.abs(apart) / np.sqrt((toxic_with + clean_with + 1) / len(toxic))
+    return np.sort(ids[np.lexsort((ids, -weight))[:MAX_FEATURES]])
+
+
+def fit_model(texts: Sequence[Features], twins: Sequence[Features], toxic: np.ndarray, toxic_rate: float,
               counterfactual_weight: float = COUNTERFACTUAL_WEIGHT) -> ToxicityModel:
-    """Fit on feature counts of texts and of their counterfactual twins.
+    """Fit on the features of texts and of their counterfactual twins.
 
-    ``toxic_rate`` is the share of toxic texts outside the sample, to which the bias is adjusted.
-    Without examples of both classes the score is that share for every text.
+    The classes weigh the same.  Without examples of both, every text scores ``toxic_rate``.
     """
-    prior = math.log(toxic_rate / (1 - toxic_rate))
-    n_toxic = int(toxic.sum())
-    if n_toxic in (0, len(toxic)):
-        return ToxicityModel(prior, {})
-    seen = [Counter(), Counter()]
-    for counts, label in zip(texts, toxic):
-        seen[label].update(counts.keys())
-    rates = {f: (seen[1][f] + 0.5) / (n_toxic + 1) - (seen[0][f] + 0.5) / (len(toxic) - n_toxic + 1)
-             for f in seen[1]}
-    # Rare in clean texts counts more than frequent everywhere: the difference in units of its spread.
-    spread = {f: math.sqrt((seen[1][f] + seen[0][f] + 1) / len(toxic)) for f in rates}
-    kept = sorted(rates, key=lambda f: (-abs(rates[f]) / spread[f], f))[:MAX_FEATURES]
-    at = {f: i for i, f in enumerate(kept)}
-
-    def matrix(rows: Sequence[Counter[str]]) -> np.ndarray:
+    if toxic.sum() in (0, len(toxic)):
+        return ToxicityModel(math.log(toxic_rate / (1 - toxic_rate)), {})
+    kept = telling_features(texts, toxic)
+
+    def matrix(rows: Sequence[Features]) -> np.ndarray:
         x = np.zeros((len(rows), len(kept)), dtype=np.float32)
-        for i, counts in enumerate(rows):
-            for f, n in counts.items():
-                if f in at:
-                    x[i, at[f]] = math.log1p(n)
+        for i, (ids, counts) in enumerate(rows):
+            mine = np.isin(ids, kept)
+            x[i, np.searchsorted(kept, ids[mine])] = np.log1p(counts[mine])
         return x
 
     x = matrix(texts)
-    moved = x - matrix(twins)
-    moved = moved[np.abs(moved).sum(axis=1) > 0]
+    swapped = [i for i, (text, twin) in enumerate(zip(texts, twins)) if text is not twin]
+    moved = x[swapped] - matrix([twins[i] for i in swapped])
     y = toxic.astype(np.float32)
-    share = np.where(toxic == 1, 0.5 / n_toxic, 0.5 / (len(toxic) - n_toxic)).astype(np.float32)
+    share = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (len(toxic) - toxic.sum())).astype(np.float32)
     # Accelerated gradient steps, no longer than the loss's curvature allows.
     curvature = 0.25 * float((share * (x * x).sum(axis=1)).sum()) + RIDGE + 0.25
     if len(moved):
@@ -131,7 +151,7 @@ def fit_model(texts: Sequence[Counter[str]], twins: Sequence[Counter[str]], toxi
         quicker = (1 + math.sqrt(1 + 4 * speed * speed)) / 2
         ahead, ahead_b = new + (speed - 1) / quicker * (new - w), new_b + (speed - 1) / quicker * (new_b - b)
         w, b, speed = new, new_b, quicker
-    return ToxicityModel(b, {f: float(v) for f, v in zip(kept, w) if v})
+    return ToxicityModel(b, {int(f): float(v) for f, v in zip(kept, w) if v})
 
 
 def held_out() -> Column:
@@ -143,7 +163,7 @@ def train_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labelled rows that are not held out.
 
     At most :data:`MAX_ROWS_PER_CLASS` of each class are used, those with the smallest hashes.
-    Their word counts, not the texts, come to the driver.
+    Their feature counts, not the texts, come to the driver.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()) \
         .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -155,28 +175,26 @@ def train_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(F.col("text").isNotNull())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordFeatures()
         for batch in batches:
             for text, label in zip(batch.column(1), batch.column(2)):
                 text = text.as_py()
                 twin = swap_identities(text)
-                words = [Counter(t.split()) for t in (text, twin)]
+                found = [a.tobytes() for t in (text, twin) for a in words.arrays(t)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([label.as_py()], pa.int32()), pa.array([" ".join(words[0])]),
-                     pa.array([list(words[0].values())], pa.list_(pa.int32())), pa.array([twin if twin != text else None])],
-                    ["toxic", "words", "counts", "twin"])
-
-    rows = chosen.mapInArrow(count, "toxic int, words string, counts array<int>, twin string").toArrow()
-    memory: dict[str, tuple[str, ...]] = {}
-    texts, twins = [], []
-    for words, counts, twin in zip(*(rows.column(c) for c in ("words", "counts", "twin"))):
-        found: Counter[str] = Counter()
-        for word, n in zip(words.as_py().split(), counts.as_py()):
-            if word not in memory:
-                memory[word] = word_features(word)
-            for feature in memory[word]:
-                found[feature] += n
-        texts.append(found)
-        twins.append(text_features(twin.as_py(), memory) if twin.is_valid else found)
+                    [pa.array([label.as_py()], pa.int32()),
+                     *[pa.array([f if i < 2 or twin != text else None], pa.binary()) for i, f in enumerate(found)]],
+                    ["toxic", "ids", "counts", "twin_ids", "twin_counts"])
+
+    rows = chosen.mapInArrow(
+        count, "toxic int, ids binary, counts binary, twin_ids binary, twin_counts binary").toArrow()
+
+    def features(ids: str, counts: str) -> list[Features | None]:
+        return [(np.frombuffer(i.as_buffer(), np.uint32), np.frombuffer(n.as_buffer(), np.uint32)) if i.is_valid else None
+                for i, n in zip(rows.column(ids), rows.column(counts))]
+
+    texts = features("ids", "counts")
+    twins = [twin or text for text, twin in zip(texts, features("twin_ids", "twin_counts"))]
     return fit_model(texts, twins, np.array(rows.column("toxic").to_pylist(), dtype=np.int64),
                      ((rate[0] or 0) + 0.5) / (rate[1] + 1))
 
@@ -191,24 +209,10 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights = shared.value.weights
-
-        class Known(dict):  # the features of a word that the model has
-            def __missing__(self, word: str) -> tuple[str, ...]:
-                self[word] = found = tuple(f for f in word_features(word) if f in weights)
-                return found
-
-        known = Known()
+        model = shared.value
+        words = WordFeatures(model.weights)
         for batch in texts:
-            scores = []
-            for text in batch:
-                counts: Counter[str] = Counter()
-                for features in filter(None, map(known.__getitem__, (text or "").split())):
-                    counts.update(features)
-                scores.append(shared.value.score(counts))
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            yield pd.Series(scores, dtype="float64")
+            yield pd.Series([model.score(words.count(text)) for text in batch], dtype="float64")
 
     return docs.withColumn("toxicity", toxicity("text"))
 
