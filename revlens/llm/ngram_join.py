@@ -34,7 +34,7 @@ VALUES_PER_LOOK = 20
 #: Documents compared by one step; larger buckets are compared block against block.
 BLOCK = 1024
 #: Words whose hashes a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 _random = np.random.default_rng(20240607)
 _FLIPS = _random.integers(0, 2**32, BANDS * ROWS_PER_BAND, dtype=np.uint32)[:, None]
@@ -42,29 +42,28 @@ _FACTORS = _random.integers(0, 2**31, BANDS * ROWS_PER_BAND, dtype=np.uint32)[:,
 _PLACES = _random.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
+    """64-bit hashes by word, made when first asked for."""
+
     def __missing__(self, word: str) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
 
-_hashes = _WordHashes()
-
-
 def _scrambled(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's five-word runs, lower-cased.
 
     A shorter text is one shingle; a text without words has none.
     """
     words = (text or "").lower().split()
-    if len(_hashes) > REMEMBERED_WORDS:
-        _hashes.clear()
-    hashed = np.fromiter(map(_hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    if len(hashes) > REMEMBERED_WORDS:
+        hashes.clear()
+    hashed = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
     width = min(SHINGLE_WORDS, len(words))
     if not width:
         return hashed
@@ -105,10 +104,11 @@ def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id, set_key, bands, values`` of every row; the last three are null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
             keys, bands, values = [], [], []
             for text in batch.column(1):
-                found = shingles(text.as_py())
+                found = shingles(text.as_py(), hashes)
                 if not len(found):
                     keys.append(None), bands.append(None), values.append(None)
                     continue
@@ -240,9 +240,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     candidates = stored(members.join(distinct, ["band", "key"]), "ngram-candidates")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingles(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())],
+                [batch.column(0), pa.array([shingles(t.as_py(), hashes).tobytes() for t in batch.column(1)], pa.binary())],
                 ["id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -36,7 +36,7 @@ END_OF_DOCUMENT = 0
 ROUNDS = 40
 PRICE_RATE = 0.5
 #: Words whose ids a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 Config = tuple[tuple[int, int], ...]  # (length, how many of it), longest first
 

@@ -40,7 +40,7 @@ COUNTERFACTUAL_WEIGHT = 1.0
 RIDGE = 1e-4
 STEPS = 400
 STEMS = range(3, 8)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 _MARKS = ".,!?;:\"'()[]{}*#$%&|<>-_/\\"
 
 
@@ -65,7 +65,7 @@ class WordFeatures(dict):
         return found
 
     def count(self, text: str | None) -> Counter[int]:
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > (REMEMBERED_WORDS if self.known is not None else REMEMBERED_WORDS // 6):
             self.clear()
         counts: Counter[int] = Counter()
         for features in filter(None, map(self.__getitem__, (text or "").split())):
