@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.corpus import read_table, stored
@@ -33,6 +33,8 @@ TOLERANCE = 1e-5
 VALUES_PER_LOOK = 20
 #: Documents compared by one step; larger buckets are compared block against block.
 BLOCK = 1024
+#: Bits of the filter that says which documents' shingles are needed.
+FILTER_BITS = 2**26
 #: Words whose hashes a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
@@ -218,6 +220,40 @@ def _compare() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     return compare
 
 
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, shingles`` of the documents in ``ids``, and of a few others.
+
+    The texts stay where they are read: what the tasks receive is a bitmap of the ids' hashes, whose
+    size is fixed.  The more ids there are, the more others pass; joining the result to the ids is
+    left to the caller.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+
+    at = ids.select(place("id").alias("at"))
+    bitmap = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for row in at.groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect():
+        part = np.frombuffer(row["bits"], dtype=np.uint8)
+        bitmap[(row["part"] - 1) * len(part):row["part"] * len(part)] = part
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            where = batch.column(1).to_numpy() - 1
+            wanted = np.flatnonzero(shared.value[where >> 3] >> (where & 7).astype(np.uint8) & 1)
+            if len(wanted):
+                kept = batch.take(pa.array(wanted))
+                yield pa.RecordBatch.from_arrays(
+                    [kept.column(0), pa.array([shingles(t.as_py(), hashes).tobytes() for t in kept.column(2)], pa.binary())],
+                    ["id", "shingles"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", place("doc_id").alias("at"), "text") \
+        .mapInArrow(shingle, f"id {kind}, shingles binary").dropDuplicates(["id"])
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id, n_links`` for every row of ``docs``.
 
@@ -231,6 +267,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
         F.first("values").alias("values")), "ngram-sets")
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     members = sets.select("id", F.posexplode("bands").alias("band", "key"))
     buckets = members.groupBy("band", "key").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who")).where(F.col("size") > 1)
@@ -239,17 +276,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .select("first.band", "first.key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     candidates = stored(members.join(distinct, ["band", "key"]), "ngram-candidates")
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingles(t.as_py(), hashes).tobytes() for t in batch.column(1)], pa.binary())],
-                ["id", "shingles"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(candidates.select("id").distinct(), "id", "left_semi") \
-        .mapInArrow(shingle, f"id {kind}, shingles binary").dropDuplicates(["id"])
-    known = stored(texts.join(sets.drop("set_key"), "id"), "ngram-shingles")
+    known = stored(shingle_sets(docs, candidates.select("id")).join(sets.drop("set_key"), "id"), "ngram-shingles")
 
     # A bucket of several blocks is compared block against block, each combination by itself.
     block = F.pmod(F.xxhash64(F.lit("block"), "id"), F.col("blocks")).cast("int")
