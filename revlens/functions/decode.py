@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?\d+$"
+_INTEGER = r"^[+-]?\d+\z"
 
 
 def flag_to_bool(text: Column) -> Column:
@@ -26,5 +26,5 @@ def to_int(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """A decimal number written as text (``4``, ``4.0``, ``-1.5e3``), else null."""
-    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"),
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"),
                   text.try_cast("double"))

@@ -14,8 +14,8 @@ def packed_length(text: Column) -> Column:
     counts them: trailing empty items are dropped, inner ones count, the
     empty string counts 1 and a text of only commas counts 0.  No item is
     parsed, so ``'a, b'`` is 2, ``'a,,b'`` is 3 and ``'a, '`` is 2."""
-    return F.when(text.rlike("^,+$"), F.lit(0)).otherwise(
-        F.size(F.split(F.regexp_replace(text, ",+$", ""), ",")))
+    return F.when(text.rlike(r"^,+\z"), F.lit(0)).otherwise(
+        F.size(F.split(F.regexp_replace(text, r",+\z", ""), ",")))
 
 
 def trimmed_items(text: Column) -> Column:

@@ -27,6 +27,8 @@ RANK = 10
 REG_PARAM = 0.2
 MAX_ITER = 8
 SEED = 42
+#: Ratings that one block of users or businesses should hold.
+RATINGS_PER_BLOCK = 1_000_000
 
 
 @dataclass
@@ -57,32 +59,45 @@ class Recommender:
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Top ``k`` businesses per known user: ``user_id, rank, business_id,
-        score``; equal scores rank the smaller business id first."""
-        recs = (self.als.recommendForAllUsers(k)
+        score``; equal scores rank the smaller business id first.
+
+        The model cuts ties as it likes, so the lists are made longer until
+        no user's k-th score reaches the end of the list.
+        """
+        size, known = k + 10, self.businesses.count()
+        while size < known:
+            scores = self.als.recommendForAllUsers(size).select("recommendations.rating")
+            if not scores.where(F.get("rating", F.lit(k - 1)) == F.get("rating", F.lit(size - 1))).limit(1).count():
+                break
+            size *= 2
+        recs = (self.als.recommendForAllUsers(min(size, known))
                 .select(F.col("user_index"), F.explode("recommendations").alias("r"))
                 .select("user_index", F.col("r.business_index").alias("business_index"),
                         F.col("r.rating").cast("double").alias("score")))
         named = recs.join(self.users, "user_index").join(self.businesses, "business_index")
         w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("business_id"))
-        return named.select("user_id", F.row_number().over(w).alias("rank"), "business_id", "score")
+        return (named.select("user_id", F.row_number().over(w).alias("rank"), "business_id", "score")
+                .where(F.col("rank") <= k))
 
 
-def rating_rows(reviews: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Ratings with both ids and stars, repeats kept; ``max_rows`` caps them
-    (off by default)."""
-    rows = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
+def rating_rows(reviews: DataFrame) -> DataFrame:
+    """Ratings with both ids and stars, repeats kept."""
+    return (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
                           & F.col("stars").isNotNull())
             .select("user_id", "business_id", F.col("stars").cast("float").alias("stars")))
-    if max_rows is not None:
-        rows = rows.limit(max_rows).repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+
+
+def rating_blocks(ratings: int) -> int:
+    """Blocks that users and businesses are divided into, so that a task
+    holds about :data:`RATINGS_PER_BLOCK` ratings however many there are."""
+    return max(10, -(-ratings // RATINGS_PER_BLOCK))
 
 
 def als_estimator(rank: int = RANK, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER,
-                  seed: int = SEED) -> ALS:
+                  seed: int = SEED, blocks: int = 10) -> ALS:
     return ALS(rank=rank, maxIter=max_iter, regParam=reg_param, nonnegative=True,
                coldStartStrategy="drop", userCol="user_index", itemCol="business_index",
-               ratingCol="stars", seed=seed)
+               ratingCol="stars", seed=seed, numUserBlocks=blocks, numItemBlocks=blocks)
 
 
 def index_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -98,7 +113,7 @@ def fit(ratings: DataFrame, **params) -> Recommender:
     indexed, users, businesses = index_ratings(ratings)
     indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        als = als_estimator(**params).fit(indexed)
+        als = als_estimator(**params, blocks=rating_blocks(indexed.count())).fit(indexed)
     finally:
         indexed.unpersist()
     return Recommender(als, users, businesses)
@@ -118,14 +133,14 @@ class TrainedRecommender:
     train_rmse: float
 
 
-def train(reviews: DataFrame, max_rows: int | None = None, **params) -> TrainedRecommender:
+def train(reviews: DataFrame, **params) -> TrainedRecommender:
     """Fit on all usable ratings and measure the fit on them.  The indexed
     ratings are persisted once and serve the fit, the counts and the error,
     so the ratings are joined to the id indexes only once."""
-    indexed, users, businesses = index_ratings(rating_rows(reviews, max_rows))
+    indexed, users, businesses = index_ratings(rating_rows(reviews))
     indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        als = als_estimator(**params).fit(indexed)
+        als = als_estimator(**params, blocks=rating_blocks(indexed.count())).fit(indexed)
         stats = indexed.agg(F.count(F.lit(1)).alias("n"),
                             F.countDistinct("user_index").alias("u"),
                             F.countDistinct("business_index").alias("b")).first()
@@ -136,9 +151,9 @@ def train(reviews: DataFrame, max_rows: int | None = None, **params) -> TrainedR
     return TrainedRecommender(model, int(stats["n"]), int(stats["u"]), int(stats["b"]), err)
 
 
-def train_and_save(reviews: DataFrame, path: str, max_rows: int | None = None) -> TrainedRecommender:
+def train_and_save(reviews: DataFrame, path: str) -> TrainedRecommender:
     """Train and save at ``path``, replacing an earlier model."""
-    trained = train(reviews, max_rows)
+    trained = train(reviews)
     trained.model.save(path)
     return trained
 
@@ -176,11 +191,10 @@ def _model(spark: SparkSession, reviews: DataFrame, model_path: str | None) -> R
     return Recommender.load(spark, model_path)
 
 
-def train_review_recommender_job(spark: SparkSession, source: str, model_path: str | None = None,
-                                 max_rows: int | None = None) -> DataFrame:
+def train_review_recommender_job(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
     """Train and save the recommender; one row of training figures."""
     path = model_path or f"{new_work_folder(spark, 'model')}/review_recommender_model"
-    t = train_and_save(tables.reviews(spark, source), path, max_rows)
+    t = train_and_save(tables.reviews(spark, source), path)
     return spark.createDataFrame([(t.rows_used, t.users, t.businesses, t.train_rmse)],
                                  "rows_used bigint, users bigint, businesses bigint, train_rmse double")
 

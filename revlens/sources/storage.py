@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 #: Reads credentials from the standard environment variables.
 ENVIRONMENT_CREDENTIALS = "software.amazon.awssdk.auth.credentials.EnvironmentVariableCredentialsProvider"
 
-LOAD_ATTEMPTS = 10
+LOAD_ATTEMPTS = 11
 FIRST_BACKOFF_SECONDS = 0.1
 
 
@@ -33,8 +33,8 @@ def configure_object_store(spark: SparkSession, endpoint: str | None = None, pat
 def load_with_retry(spark: SparkSession, uri: str, fmt: str = "parquet", schema=None,
                     options: dict[str, str] | None = None, attempts: int = LOAD_ATTEMPTS,
                     first_backoff: float = FIRST_BACKOFF_SECONDS) -> DataFrame:
-    """Load a table, retrying a failed load up to ``attempts`` times with
-    exponential backoff from ``first_backoff`` seconds."""
+    """Load a table, making up to ``attempts`` attempts with exponential
+    backoff from ``first_backoff`` seconds."""
     delay = first_backoff
     for attempt in range(1, attempts + 1):
         try:
@@ -56,14 +56,10 @@ def copy_table(df: DataFrame, uri: str, fmt: str = "parquet", mode: str = "overw
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "json", schema=None,
-               options: dict[str, str] | None = None, limit: int | None = None,
-               persist: bool = False) -> DataFrame:
-    """Read a table of any Spark format with retries; ``limit`` keeps at most
-    that many rows (spread over the cluster again, since a limit leaves one
-    partition) and ``persist`` caches the result for several reports."""
+               options: dict[str, str] | None = None, persist: bool = False) -> DataFrame:
+    """Read a table of any Spark format with retries; ``persist`` caches the
+    result for several reports."""
     df = load_with_retry(spark, path, fmt, schema, options)
-    if limit is not None:
-        df = df.limit(limit).repartition(spark.sparkContext.defaultParallelism)
     if persist:
         from pyspark import StorageLevel
 

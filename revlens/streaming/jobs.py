@@ -35,6 +35,7 @@ def review_word_counts(reviews: DataFrame) -> DataFrame:
 def stream_review_word_counts(spark: SparkSession, folder: str, root: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``<root>/counts`` current with the reviews arriving in ``folder``."""
+    use_disk_state(spark)
     stream = file_stream(spark, folder, schemas.REVIEW, max_files_per_trigger)
     keys = ["sentiment", "word"]
     run(review_word_counts(stream), f"{root}/checkpoint", changelog_sink(f"{root}/counts", keys))
@@ -69,6 +70,7 @@ def daily_checkins(checkins: DataFrame) -> DataFrame:
 
 def stream_daily_checkins(spark: SparkSession, folder: str, root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    use_disk_state(spark)
     stream = file_stream(spark, folder, schemas.CHECKIN, max_files_per_trigger)
     keys = ["business_id", "day"]
     run(daily_checkins(stream), f"{root}/checkpoint", changelog_sink(f"{root}/counts", keys))
@@ -98,6 +100,7 @@ def stream_late_review_windows(spark: SparkSession, folder: str, root: str, late
     """Append finished hourly windows to ``<root>/windows`` (one folder per
     batch, replaced on replay) and record per batch the rows the watermark
     dropped in ``<root>/late``.  Returns the windows written."""
+    use_disk_state(spark)
     stream = file_stream(spark, folder, schemas.REVIEW, max_files_per_trigger)
     # The dropped-row counts come from the query's progress reports; keep all
     # of them, not just the last hundred, for a long catch-up run.
@@ -117,10 +120,12 @@ def stream_late_review_windows(spark: SparkSession, folder: str, root: str, late
     return _read_or_empty(spark, f"{root}/windows", windows).drop("batch")
 
 
-def trending_window_counts(reviews: DataFrame, checkins: DataFrame, window: str = "365 days",
-                           slide: str = "30 days", lateness: str = "30 days") -> DataFrame:
-    """Positive reviews and check-ins per business over a sliding event-time
-    window, from one stream of both kinds of events."""
+def daily_trend_events(reviews: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Positive reviews and check-ins per business and day, whatever their age.
+
+    A packed check-in row brings years of history at once, so no event is too
+    late to count.
+    """
     review_events = (reviews.where(is_positive(F.col("stars")) & F.col("business_id").isNotNull())
                      .select("business_id", strict_timestamp(F.col("date")).cast("timestamp").alias("ts"),
                              F.lit(1).alias("is_review")))
@@ -128,10 +133,15 @@ def trending_window_counts(reviews: DataFrame, checkins: DataFrame, window: str
                     .select("business_id", F.col("checkin_at").cast("timestamp").alias("ts"),
                             F.lit(0).alias("is_review")))
     events = review_events.unionByName(checkin_rows).where(F.col("ts").isNotNull())
-    return (events.withWatermark("ts", lateness)
-            .groupBy("business_id", F.window("ts", window, slide).alias("w"))
+    return (events.groupBy("business_id", F.window("ts", "1 day").getField("start").alias("day"))
             .agg(F.sum("is_review").alias("positive_reviews"),
-                 F.count(F.when(F.col("is_review") == 0, 1)).alias("checkins"))
+                 F.count(F.when(F.col("is_review") == 0, 1)).alias("checkins")))
+
+
+def trending_window_counts(days: DataFrame, window: str = "365 days", slide: str = "30 days") -> DataFrame:
+    """Daily counts added up over sliding windows of whole days."""
+    return (days.groupBy("business_id", F.window("day", window, slide).alias("w"))
+            .agg(F.sum("positive_reviews").alias("positive_reviews"), F.sum("checkins").alias("checkins"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "business_id", "positive_reviews", "checkins"))
 
@@ -139,15 +149,16 @@ def trending_window_counts(reviews: DataFrame, checkins: DataFrame, window: str
 def stream_trending_businesses(spark: SparkSession, review_folder: str, checkin_folder: str,
                                businesses: DataFrame, root: str, min_reviews: int = 5,
                                min_checkins: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep ``<root>/windows`` current with the sliding-window counts and
-    return the windows where a named business passes both thresholds."""
-    counts = trending_window_counts(file_stream(spark, review_folder, schemas.REVIEW, max_files_per_trigger),
-                                    file_stream(spark, checkin_folder, schemas.CHECKIN, max_files_per_trigger))
-    keys = ["window_start", "business_id"]
-    run(counts, f"{root}/checkpoint", changelog_sink(f"{root}/windows", keys))
+    """Keep the daily counts in ``<root>/days`` current and return the windows
+    where a named business passes both thresholds."""
+    use_disk_state(spark)
+    counts = daily_trend_events(file_stream(spark, review_folder, schemas.REVIEW, max_files_per_trigger),
+                                file_stream(spark, checkin_folder, schemas.CHECKIN, max_files_per_trigger))
+    keys = ["business_id", "day"]
+    run(counts, f"{root}/checkpoint", changelog_sink(f"{root}/days", keys))
     listing = (businesses.select("business_id", "name", "city")
                .where(F.col("name").isNotNull() & F.col("city").isNotNull()))
-    return (latest_rows(spark, f"{root}/windows", keys)
+    return (trending_window_counts(latest_rows(spark, f"{root}/days", keys))
             .where((F.col("positive_reviews") > min_reviews) & (F.col("checkins") > min_checkins))
             .join(listing, "business_id")
             .select("window_start", "window_end", "business_id", "name", "city",
@@ -202,6 +213,7 @@ def start_review_word_counts(spark: SparkSession, folder: str, root: str,
     """Start :func:`stream_review_word_counts` as a long-running query that
     picks up new files every ``processing_time``; returns the query handle.
     Read the current counts with :func:`revlens.streaming.runner.latest_rows`."""
+    use_disk_state(spark)
     stream = file_stream(spark, folder, schemas.REVIEW)
     return run(review_word_counts(stream), f"{root}/checkpoint",
                changelog_sink(f"{root}/counts", ["sentiment", "word"]),
@@ -221,6 +233,7 @@ def start_business_review_counts(spark: SparkSession, folder: str, root: str,
 def start_daily_checkins(spark: SparkSession, folder: str, root: str,
                          processing_time: str = "1 minute"):
     """Long-running form of :func:`stream_daily_checkins`."""
+    use_disk_state(spark)
     stream = file_stream(spark, folder, schemas.CHECKIN)
     return run(daily_checkins(stream), f"{root}/checkpoint",
                changelog_sink(f"{root}/counts", ["business_id", "day"]),

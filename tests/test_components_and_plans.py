@@ -86,3 +86,18 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
 def test_top_k_per_city_limits_before_the_shuffle(spark, sf001):
     plan = plan_text(reviews.top_businesses_per_city_job(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_components_whatever_the_order_along_a_path(spark):
+    import random
+
+    graphs = [[("a", "d"), ("d", "c"), ("c", "e"), ("e", "b")]]
+    for seed in range(3):
+        rng = random.Random(seed)
+        graphs.append([(f"v{rng.randrange(30):02d}", f"v{rng.randrange(30):02d}") for _ in range(25)])
+    for edges in graphs:
+        vertices = sorted({v for edge in edges for v in edge})
+        got = dict(map(tuple, connected_components(
+            spark.createDataFrame([(v,) for v in vertices], "vertex string"),
+            spark.createDataFrame(edges, "u string, v string")).collect()))
+        assert got == union_find(vertices, edges)

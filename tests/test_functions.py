@@ -142,3 +142,13 @@ def test_report_words_match_java_split(spark, values):
     df = one_column(spark, values, "string")
     got = [r[0] for r in df.select(report_words(F.col("v"))).collect()]
     assert got == [java_report_words(v) for v in values]
+
+
+def test_a_trailing_line_break_is_no_part_of_a_value(spark):
+    from revlens.functions import dates, decode, lists
+
+    row = spark.createDataFrame([("2021-02-03 04:05:06\n", "2021-02-03\n", "12\n", "a,\n")],
+                                "t string, d string, n string, l string").select(
+        dates.strict_timestamp(F.col("t")), dates.leading_iso_date(F.col("d")), decode.to_int(F.col("n")),
+        decode.to_double(F.col("n")), lists.packed_length(F.col("l"))).first()
+    assert tuple(row) == (None, None, None, None, 2)

@@ -159,12 +159,11 @@ def test_json_landing_uses_declared_schema(spark, scratch):
     assert dict(b.select("business_id", "stars").collect()) == {"b1": 4.0, "b2": None}
 
 
-def test_scan_table_limits_and_retries(spark, scratch):
+def test_scan_table_and_retries(spark, scratch):
     from revlens.sources import storage
 
     path = os.path.join(scratch, "t")
     spark.range(100).write.parquet(path)
-    assert storage.scan_table(spark, path, "parquet", limit=10).count() == 10
     with pytest.raises(Exception):
         storage.load_with_retry(spark, os.path.join(scratch, "missing"), "parquet", attempts=3,
                                 first_backoff=0.01)
@@ -181,3 +180,17 @@ def test_optional_switches(spark):
                                    ("u3", 1, "2020-01-01", "a, b", 0, 0, 4.0)], schemas.USER)
     got = dict((r[0], r[4]) for r in user_details(users, "2021-01-01", ("", "None")).collect())
     assert got == {"u1": 0, "u2": 0, "u3": 2}
+
+
+def test_nothing_may_follow_the_object_on_a_line(spark):
+    import datetime as dt
+
+    from revlens.sources import landing
+
+    # Made-up deliveries.
+    good = '{"business_id":"x","name":"N"}'
+    lines = [good, f"  {good} ", f"{good} trailing", f"{good},", f"{good}{good}", f"{good},{good}", f"{good}] [", f"{good}}} {{"]
+    raw = spark.createDataFrame([("f", i, dt.datetime(2022, 1, 1), "business", line) for i, line in enumerate(lines)],
+                                "file string, line_no long, received_at timestamp, dataset string, line string")
+    landed = landing.parse_lines(raw).where("reason IS NULL").select("line_no").collect()
+    assert {r[0] for r in landed} == {0, 1}

@@ -85,5 +85,19 @@ def test_quality_bars_on_the_tables(spark, sf001):
 def test_training_cap_is_an_option(spark, reviews):
     rows = classifier.training_rows(reviews, max_rows=50)
     assert rows.count() == 50
-    assert recommender.rating_rows(reviews, max_rows=30).count() == 30
     assert classifier.training_rows(reviews).count() == 400
+
+
+def test_equal_scores_rank_the_smaller_business_first(spark):
+    names = ["ba", "bb", "bc", *[f"x{i:02d}" for i in range(20)]]
+    rows = [(f"u{i}", b, 5.0) for i in range(4) for b in names]
+    model = recommender.fit(spark.createDataFrame(rows, "user_id string, business_id string, stars float"))
+    one = model.als.itemFactors.first()["features"]
+    factors = {tuple(r["features"]) for r in model.als.itemFactors.collect()}
+    assert len(factors) == 1 and one, "all businesses are rated alike"
+    assert {r["business_id"] for r in model.recommend(1).collect()} == {"ba"}
+
+
+def test_blocks_grow_with_the_ratings():
+    assert recommender.rating_blocks(1000) == 10
+    assert recommender.rating_blocks(50 * recommender.RATINGS_PER_BLOCK) == 50

@@ -128,3 +128,19 @@ def test_landing_an_empty_folder(spark, scratch):
     os.makedirs(folder)
     counts = jobs.stream_land_raw_lines(spark, folder, f"{scratch}/out")
     assert counts.count() == 0
+
+
+def test_trending_windows_miss_no_old_events(spark, sf001, scratch):
+    from revlens.sources import tables
+
+    reviews, checkins = tables.reviews(spark, sf001), tables.checkins(spark, sf001)
+    reviews.repartition(4).write.parquet(f"{scratch}/r")
+    checkins.repartition(4).write.parquet(f"{scratch}/c")
+    got = jobs.stream_trending_businesses(spark, f"{scratch}/r", f"{scratch}/c", tables.businesses(spark, sf001),
+                                          f"{scratch}/out", max_files_per_trigger=1)
+    whole = jobs.trending_window_counts(jobs.daily_trend_events(reviews, checkins)).where(
+        (F.col("positive_reviews") > 5) & (F.col("checkins") > 30))
+    named = tables.businesses(spark, sf001).where(F.col("name").isNotNull() & F.col("city").isNotNull())
+    columns = ["business_id", "window_start", "positive_reviews", "checkins"]
+    expected = whole.join(named.select("business_id"), "business_id").select(columns)
+    assert sorted(map(tuple, got.select(columns).collect())) == sorted(map(tuple, expected.collect()))
