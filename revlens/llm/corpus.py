@@ -31,9 +31,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with its text replaced and ``n_chars``, where there is one, brought in line."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        if "n_chars" in docs.columns else changed
+    changed = docs.withColumn("_text", text)
+    if "n_chars" in docs.columns:
+        length = F.length("_text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withColumn("n_chars", F.when(F.col("text").eqNullSafe(F.col("_text")), F.col("n_chars"))
+                                     .otherwise(length))
+    return changed.withColumn("text", F.col("_text")).drop("_text")
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], values: Sequence[str], within: Sequence[str] = (),

@@ -38,6 +38,9 @@ PRICE_RATE = 0.5
 #: Words whose ids a task remembers before it starts afresh; bounds its memory.
 REMEMBERED_WORDS = 700_000
 
+#: Tries to save a sequence after rounding.
+REPAIRS = 40
+
 Config = tuple[tuple[int, int], ...]  # (length, how many of it), longest first
 
 
@@ -239,7 +242,30 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> Counter[
         left = {n: k for n, k in left.items() if k}
         if sum(left.values()) > 0.9 * before:
             break
-    return plan + _fill_gaps(left, capacity)
+    return _tightened(plan + _fill_gaps(left, capacity), capacity)
+
+
+def _tightened(plan: Counter[Config], capacity: int) -> Counter[Config]:
+    """Rounding can leave gaps that no piece fits: open sequences are packed anew with some full ones,
+    more of them each time, until the fewest possible are left or :data:`REPAIRS` tries are over."""
+    rng = np.random.default_rng(0)
+    room = sum(copies * (capacity - sum(n * k for n, k in config)) for config, copies in plan.items())
+    for attempt in range(REPAIRS):
+        if room < capacity:
+            break
+        chosen = Counter({config: copies for config, copies in plan.items() if sum(n * k for n, k in config) < capacity})
+        full = [config for config in plan if config not in chosen]
+        for i in rng.permutation(len(full))[:4 << attempt % 8]:
+            chosen[full[i]] += 1
+        pieces: Counter[int] = Counter()
+        for config, copies in chosen.items():
+            for n, k in config:
+                pieces[n] += k * copies
+        again = _fill_gaps(pieces, capacity)
+        if again.total() <= chosen.total():
+            room -= capacity * (chosen.total() - again.total())
+            plan = plan - chosen + again
+    return plan
 
 
 # ---------------------------------------------------------------- placing the pieces
