@@ -2,10 +2,13 @@
 
     python -m revlens run-all --source S --sink K [--as-of D] [--mode overwrite]
     python -m revlens land --source S --root R
+    python -m revlens land-json --source S --root R
     python -m revlens merge --dataset business|user --source S --target T
     python -m revlens backfill --source S --sink K [--first 2022-01] [--last 2022-12]
 
-``--source`` is a folder of ``<table>.parquet`` inputs.  Each command prints
+``--source`` is a folder of ``<table>.parquet`` inputs, or of ``<table>.json``
+files for ``land-json``, whose ``--root`` the other commands take as source.
+``--endpoint URL`` names the object store of ``s3a://`` locations.  Each command prints
 one line per output and exits with a non-zero status when the job fails.
 """
 
@@ -26,6 +29,9 @@ def _parser() -> argparse.ArgumentParser:
     land = sub.add_parser("land", help="land raw delivered lines as typed tables")
     land.add_argument("--source", required=True)
     land.add_argument("--root", required=True, help="folder for landed and quarantined tables")
+    land_json = sub.add_parser("land-json", help="land JSON-lines files as the tables the reports start from")
+    land_json.add_argument("--source", required=True)
+    land_json.add_argument("--root", required=True, help="folder for landed and quarantined tables")
     merge = sub.add_parser("merge", help="upsert delivered snapshots into a versioned table")
     merge.add_argument("--dataset", required=True, choices=["business", "user"])
     merge.add_argument("--source", required=True)
@@ -35,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--sink", required=True)
     backfill.add_argument("--first", default="2022-01")
     backfill.add_argument("--last", default="2022-12")
+    for command in sub.choices.values():
+        command.add_argument("--endpoint", default=None, help="object store endpoint, addressed path-style")
     return parser
 
 
@@ -47,6 +55,10 @@ def _run(spark, args) -> list[tuple]:
         from revlens.sources.landing import land_raw_datasets_job
 
         return land_raw_datasets_job(spark, args.source, args.root).collect()
+    if args.command == "land-json":
+        from revlens.sources.landing import land_json_datasets
+
+        return land_json_datasets(spark, args.source, args.root).collect()
     if args.command == "merge":
         from revlens.plans import snapshots
 
@@ -67,6 +79,10 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"revlens-{args.command}")
     try:
+        if args.endpoint:
+            from revlens.sources.storage import configure_object_store
+
+            configure_object_store(spark, args.endpoint)
         for row in _run(spark, args):
             print("\t".join(str(v) for v in row))
     except Exception as error:

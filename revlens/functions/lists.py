@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Placeholder the source writes for an empty friend list.
@@ -18,6 +18,15 @@ def packed_length(text: Column) -> Column:
         F.size(F.split(F.regexp_replace(text, r",+\z", ""), ",")))
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with the column ``name``, which later steps read instead of working it out again.
+
+    A generator of one row: the optimizer neither copies it into later
+    expressions nor moves filters on it below it.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def trimmed_items(text: Column) -> Column:
     """The comma-separated items, each trimmed; empty items are kept."""
     return F.transform(F.split(text, ","), lambda item: F.trim(item))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions.dates import as_date_literal, leading_iso_date, months_ago, strict_timestamp
-from revlens.functions.lists import nonblank_items, packed_length
+from revlens.functions.lists import computed_once, nonblank_items, packed_length
 from revlens.operators.lists import count_where, list_mode, parse_entries
 from revlens.plans.params import resolve_as_of
 from revlens.sources import tables
@@ -64,10 +64,9 @@ def checkin_stats(checkins: DataFrame, businesses: DataFrame) -> DataFrame:
     Rows are matched to businesses afterwards; business id and city come
     from the matched business and are null for an unknown business.
     """
-    stamps = (checkins.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
-              .select(F.col("business_id").alias("checkin_business_id"),
-                      checkin_timestamps(F.col("date")).alias("stamps"))
-              .where(F.size("stamps") > 0))
+    listed = checkins.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+    stamps = (computed_once(listed, "stamps", checkin_timestamps(F.col("date")))
+              .select(F.col("business_id").alias("checkin_business_id"), "stamps").where(F.size("stamps") > 0))
     modes = stamps.select(
         "checkin_business_id",
         list_mode(F.transform("stamps", F.year)).alias("year"),
@@ -86,10 +85,9 @@ def recent_checkins(checkins: DataFrame, as_of: dt.date | str,
     whole months old as of ``as_of`` (future entries count), with that count.
     Rows of one business are not merged."""
     day0 = as_date_literal(as_of)
-    counted = (checkins.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
-               .select("business_id",
-                       count_where(checkin_days(F.col("date")),
-                                   lambda d: months_ago(d, day0) < months).alias("checkins")))
+    listed = checkins.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+    recent = count_where(checkin_days(F.col("date")), lambda d: months_ago(d, day0) < months)
+    counted = computed_once(listed, "checkins", recent).select("business_id", "checkins")
     return counted.where(F.col("checkins") > min_checkins)
 
 

@@ -27,8 +27,11 @@ def batch_key(date: F.Column) -> F.Column:
     return F.coalesce(F.substring_index(date, " ", 1), F.lit(NO_DATE_BATCH))
 
 
-def with_batch_key(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("batch", batch_key(F.col("date")))
+def with_batch_key(reviews: DataFrame, delivery: str | None = None) -> DataFrame:
+    """``reviews`` with their ``batch``: the day, and the delivery where one is
+    named, so reviews that arrive later for a day already applied still count."""
+    day = batch_key(F.col("date"))
+    return reviews.withColumn("batch", day if delivery is None else F.concat(F.lit(f"{delivery}/"), day))
 
 
 def _current(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int] | None:
@@ -50,9 +53,10 @@ def apply_batches(spark: SparkSession, root: str, batches: DataFrame) -> DataFra
     else:
         counts, applied, version = current
         version += 1
-    fresh = batches.join(applied, "batch", "left_anti")
-    fresh_keys = fresh.select("batch").distinct()
-    new_counts = sentiment_words(fresh, True).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    # Words are counted per batch before applied batches are left out, so no text is shuffled.
+    fresh_keys = batches.select("batch").distinct().join(applied, "batch", "left_anti")
+    new_counts = (sentiment_words(batches, True, "batch").groupBy("batch", "word").agg(F.count(F.lit(1)).alias("count"))
+                  .join(applied, "batch", "left_anti").select("word", "count"))
     merged = counts.unionByName(new_counts).groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
     path = versioned.version_path(root, version)
     applied.unionByName(fresh_keys).distinct().write.mode("overwrite").parquet(f"{path}/applied")
@@ -62,15 +66,11 @@ def apply_batches(spark: SparkSession, root: str, batches: DataFrame) -> DataFra
 
 def merge_daily_word_counts_job(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Build the store from the daily batches of ``source``'s reviews: start
-    from the earliest batch, merge the other days in two steps, then apply
-    every batch again (which changes nothing).  Returns the stored counts."""
+    from the earliest batch, then merge the other days.  Returns the stored counts."""
     from revlens.session import new_work_folder
 
     root = root or new_work_folder(spark, "daily_word_counts")
     reviews = with_batch_key(tables.reviews(spark, source))
     first = reviews.agg(F.min("batch")).first()[0]
     apply_batches(spark, root, reviews.where(F.col("batch") == first))
-    half = F.pmod(F.xxhash64("batch"), F.lit(2)) == 0
-    apply_batches(spark, root, reviews.where(half))
-    apply_batches(spark, root, reviews.where(~half))
     return apply_batches(spark, root, reviews)

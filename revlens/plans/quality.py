@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from revlens.sources import tables
 
+#: Texts of more characters are counted by their digest.
+LONG_TEXT = 64
+
 
 def reference_orphans(name: str, refs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row for a reference column: rows with a non-null reference,
@@ -51,7 +54,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
 
     The table is unpivoted to (column, value) and counted per distinct value
     first, which merges map-side; the per-column figures then come from
-    that much smaller table.  Doubles compare by value (``-0.0`` is ``0.0``).
+    that much smaller table.  Long texts go by their digest.  Doubles compare by value (``-0.0`` is ``0.0``).
     """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
@@ -63,14 +66,15 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
 
     long = (df.select([as_text(f) for f in df.schema.fields])
             .unpivot([], df.columns, "column_name", "value"))
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    short = F.when(F.length("value") > LONG_TEXT, F.sha2("value", 256)).otherwise(F.col("value"))
+    per_value = (long.select("column_name", short.alias("value"), F.col("value").rlike(r"^\s*$").alias("blank"))
+                 .groupBy("column_name", "value", "blank").agg(F.count(F.lit(1)).alias("n")))
     is_text = F.col("column_name").isin(text_cols)
-    blank = F.col("value").rlike(r"^\s*$")
     return (per_value.groupBy("column_name")
             .agg(F.sum("n").alias("rows"),
                  F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
                  F.count("value").alias("distinct_values"),
-                 F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank_text"))
+                 F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).alias("blank_text"))
             .select(F.lit(name).alias("table_name"), "column_name", "rows",
                     F.col("nulls").cast("bigint").alias("nulls"), "distinct_values",
                     F.when(is_text, F.col("blank_text")).cast("bigint").alias("blank_text")))

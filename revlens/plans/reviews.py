@@ -85,12 +85,16 @@ def user_review_reconciliation(users: DataFrame, reviews: DataFrame) -> DataFram
 
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """Review ids delivered more than once, with their number of rows and
-    whether all of those rows are equal in every column (nulls equal)."""
-    variants = reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (variants.groupBy("review_id")
-            .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
+    whether all of those rows are equal in every column (nulls equal).
+
+    Rows are compared by a digest of all their columns, so texts stay out of
+    the shuffle.
+    """
+    digest = F.sha2(F.to_json(F.struct(*reviews.columns)), 256)
+    return (reviews.select("review_id", digest.alias("digest")).groupBy("review_id")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("digest").alias("low"), F.max("digest").alias("high"))
             .where(F.col("copies") >= 2)
-            .select("review_id", "copies", (F.col("variants") == 1).alias("identical")))
+            .select("review_id", "copies", (F.col("low") == F.col("high")).alias("identical")))
 
 
 def latest_review_per_pair(reviews: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import schemas
-from revlens.operators.merge import stacked_base, stacked_updates, upsert_latest_fields
+from revlens.operators.merge import DELIVERED, stacked_base, stacked_updates, upsert_latest_fields
 from revlens.sources import landing, tables, versioned
 
 
@@ -42,16 +42,22 @@ def merge_snapshots(base: DataFrame, raw: DataFrame, dataset: str) -> tuple[Data
 def merge_into_table(spark: SparkSession, target: str, seed: DataFrame, raw: DataFrame,
                      dataset: str) -> DataFrame:
     """Merge delivered ``dataset`` lines into the versioned table at
-    ``target`` (seeded from ``seed`` when it has no version yet); write the
-    quarantined lines to ``<target>/quarantine`` and return the new table."""
-    current = versioned.read_current(spark, target)
-    if current is None:
-        versioned.write_next(seed, target)
-        current = versioned.read_current(spark, target)
+    ``target`` (``seed`` when it has no version yet) and return the new table.
+
+    ``<target>/quarantine`` keeps the invalid lines of all deliveries, each
+    under the version that first met it.
+    """
+    found = versioned.versions(spark, target)
+    current = versioned.read_current(spark, target) if found else seed
     merged, quarantined = merge_snapshots(current, raw, dataset)
-    quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
-    version = versioned.write_next(merged, target)
-    return spark.read.parquet(versioned.version_path(target, version))
+    version = found[-1] + 1 if found else 0
+    if found:
+        known = (spark.read.schema("file string, line_no bigint, version int").parquet(f"{target}/quarantine")
+                 .where(F.col("version") < version))
+        quarantined = quarantined.join(known, ["file", "line_no"], "left_anti")
+    quarantined.write.mode("overwrite").parquet(f"{target}/quarantine/version={version}")
+    versioned.write_next(merged, target)
+    return spark.read.parquet(versioned.version_path(target, version)).drop(DELIVERED)
 
 
 def merge_business_snapshots_job(spark: SparkSession, source: str,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import as_date_literal, leading_iso_date, months_ago
+from revlens.functions.lists import computed_once
 from revlens.operators.lists import count_where
 from revlens.plans.checkins import (MIN_RECENT_CHECKINS, RECENT_CHECKIN_MONTHS, checkin_days,
                                     recent_checkins)
@@ -94,11 +95,11 @@ def trending_backfill(reviews: DataFrame, checkins: DataFrame, businesses: DataF
                 .groupBy("as_of", "business_id").agg(F.count(F.lit(1)).alias("positive_reviews"))
                 .where(F.col("positive_reviews") > min_reviews))
 
-    days = checkin_days(F.col("date"))
     per_date = F.transform(date_array, lambda a: F.struct(
         a.alias("as_of"),
-        count_where(days, lambda d: (d <= a) & (months_ago(d, a) < RECENT_CHECKIN_MONTHS)).alias("checkins")))
-    busy = (checkins.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+        count_where(F.col("days"), lambda d: (d <= a) & (months_ago(d, a) < RECENT_CHECKIN_MONTHS)).alias("checkins")))
+    listed = checkins.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+    busy = (computed_once(listed, "days", checkin_days(F.col("date")))
             .select("business_id", F.explode(per_date).alias("c"))
             .select("business_id", "c.as_of", "c.checkins")
             .where(F.col("checkins") > min_checkins))

@@ -23,20 +23,20 @@ def is_positive(stars: Column) -> Column:
     return stars > POSITIVE_ABOVE
 
 
-def review_word_rows(reviews: DataFrame) -> DataFrame:
-    """One row per counted word occurrence: ``stars, word``.
+def review_word_rows(reviews: DataFrame, *others: str) -> DataFrame:
+    """One row per counted word occurrence: ``stars, word`` and the columns ``others``.
 
     Reviews with null text or null stars are skipped; stop words removed.
     """
     return (reviews.where(F.col("stars").isNotNull() & F.col("text").isNotNull())
-            .select("stars", F.explode(report_words(F.col("text"))).alias("word"))
+            .select("stars", *others, F.explode(report_words(F.col("text"))).alias("word"))
             .where(~is_stop_word(F.col("word"))))
 
 
-def sentiment_words(reviews: DataFrame, positive: bool) -> DataFrame:
-    """Word occurrences of positive (``stars > 3``) or other rated reviews."""
+def sentiment_words(reviews: DataFrame, positive: bool, *others: str) -> DataFrame:
+    """Word occurrences of positive (``stars > 3``) or other rated reviews, with the columns ``others``."""
     cond = is_positive(F.col("stars")) if positive else ~is_positive(F.col("stars"))
-    return review_word_rows(reviews.where(cond)).select("word")
+    return review_word_rows(reviews.where(cond), *others).select("word", *others)
 
 
 def top_reviews(reviews: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from revlens import schemas
 from revlens.sources import tables
+from revlens.sources.storage import load_with_retry
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMERIC = _INTEGRAL + ("DOUBLE", "FLOAT")
@@ -104,8 +105,8 @@ def line_counts(parsed: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined")))
 
 
-def land_raw_datasets(raw: DataFrame, root: str, mode: str = "overwrite") -> DataFrame:
-    """Land ``raw`` under ``root``: ``<root>/<table>`` per dataset and
+def land_raw_datasets(raw: DataFrame, root: str, mode: str = "overwrite", suffix: str = "") -> DataFrame:
+    """Land ``raw`` under ``root``: ``<root>/<table><suffix>`` per dataset and
     ``<root>/quarantine``; a rerun replaces earlier output.  Returns counts
     per dataset.
 
@@ -115,7 +116,7 @@ def land_raw_datasets(raw: DataFrame, root: str, mode: str = "overwrite") -> Dat
     parsed = parse_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for dataset, (table, _, _) in schemas.DATASETS.items():
-            typed_rows(parsed, dataset).write.mode(mode).parquet(f"{root}/{table}")
+            typed_rows(parsed, dataset).write.mode(mode).parquet(f"{root}/{table}{suffix}")
         quarantine_rows(parsed).write.mode(mode).parquet(f"{root}/quarantine")
         counts = line_counts(parsed).collect()
     finally:
@@ -173,15 +174,18 @@ FROM p GROUP BY dataset
 """
 
 
-def land_json_datasets(spark: SparkSession, source: str, root: str,
-                       mode: str = "overwrite") -> DataFrame:
-    """Land the four JSON-lines datasets of ``source`` (``<table>.json``) as
-    Parquet tables under ``root``, read against their declared schemas, and
-    return the row count per table.  Later jobs then read columnar files
-    with pruning and pushed filters."""
-    counts = []
-    for table in ("businesses", "users", "reviews", "checkins"):
-        df = spark.read.schema(schemas.TABLES[table]).json(f"{source.rstrip('/')}/{table}.json")
-        df.write.mode(mode).parquet(f"{root}/{table}.parquet")
-        counts.append((table, spark.read.parquet(f"{root}/{table}.parquet").count()))
-    return spark.createDataFrame(counts, "table string, rows bigint")
+def read_json_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of the four JSON-lines datasets ``<source>/<table>.json``,
+    in the shape of delivered raw lines; every line counts, equal ones too."""
+    parts = [load_with_retry(spark, tables.table_path(source, table, "json"), "text").select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("received_at"), F.lit(dataset).alias("dataset"),
+        F.col("value").alias("line")) for dataset, (table, _, _) in schemas.DATASETS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def land_json_datasets(spark: SparkSession, source: str, root: str, mode: str = "overwrite") -> DataFrame:
+    """Land the four JSON-lines datasets of ``source`` as the Parquet tables
+    that every report job starts from, with ``root`` as its source.  Invalid
+    lines go to ``<root>/quarantine``.  Returns counts per dataset."""
+    return land_raw_datasets(read_json_lines(spark, source), root, mode, suffix=".parquet")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import schemas
+from revlens.sources.storage import load_with_retry
 
 
 def table_path(source: str, name: str, fmt: str = "parquet") -> str:
@@ -19,14 +20,15 @@ def load_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet"
 
     Columns come back in declared order and types; Parquet scans then prune
     to the columns a report uses and take its filters.  JSON sources (the
-    format the platform delivers) are read against the same schema.
+    format the platform delivers) are read against the same schema.  Failed
+    loads are retried.
     """
     schema = schemas.TABLES[name]
-    reader = spark.read.options(**(options or {}))
+    path = table_path(source, name, fmt)
     if fmt == "parquet":
-        df = reader.parquet(table_path(source, name, fmt))
+        df = load_with_retry(spark, path, options=options)
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return reader.schema(schema).format(fmt).load(table_path(source, name, fmt))
+    return load_with_retry(spark, path, fmt, schema, options)
 
 
 def businesses(spark: SparkSession, source: str) -> DataFrame:

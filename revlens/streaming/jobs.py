@@ -3,7 +3,7 @@ check-ins, late-data accounting, trending windows and raw-line landing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import schemas
@@ -77,47 +77,63 @@ def stream_daily_checkins(spark: SparkSession, folder: str, root: str,
     return latest_rows(spark, f"{root}/counts", keys)
 
 
-#: Progress reports a late-window run keeps, one per micro-batch.
-PROGRESS_REPORTS_KEPT = 100_000
+def hourly_reviews(reviews: DataFrame, latest: int | None, lateness: str, not_after: Column) -> DataFrame:
+    """Reviews per business and event-time hour, with the ``reason`` why some
+    don't count: ``future`` if dated after ``not_after``, ``late`` if their
+    hour had ended ``lateness`` before ``latest`` (microseconds), the newest
+    event time of earlier batches.  ``newest`` is the group's own."""
+    ts = strict_timestamp(F.col("date")).cast("timestamp")
+    hours = (reviews.where(F.col("business_id").isNotNull())
+             .select("business_id", ts.alias("ts")).where(F.col("ts").isNotNull())
+             .select("business_id", "ts", F.window("ts", "1 hour").alias("w")))
+    bound = F.timestamp_micros(F.lit(latest).cast("bigint")) - F.expr(f"INTERVAL {lateness}")
+    reason = F.when(F.col("ts") > not_after, "future").when(F.col("w.end") <= bound, "late")
+    return (hours.groupBy("business_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          reason.alias("reason"))
+            .agg(F.count(F.lit(1)).alias("reviews"), F.max(F.unix_micros("ts")).alias("newest")))
 
 
-def hourly_review_windows(reviews: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Reviews per business and event-time hour.  Rows older than the
-    watermark (the latest event time seen, less ``lateness``) are dropped by
-    the aggregation and counted in the query's progress."""
-    ts = strict_timestamp(F.col("date")).cast("timestamp")
-    return (reviews.where(F.col("business_id").isNotNull())
-            .select("business_id", ts.alias("ts")).where(F.col("ts").isNotNull())
-            .withWatermark("ts", lateness)
-            .groupBy("business_id", F.window("ts", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("reviews"))
-            .select("business_id", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "reviews"))
+HOURS_SCHEMA = ("business_id string, window_start timestamp, window_end timestamp, reason string, "
+                "reviews bigint, newest bigint")
 
 
 def stream_late_review_windows(spark: SparkSession, folder: str, root: str, lateness: str = "2 hours",
+                               not_after: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append finished hourly windows to ``<root>/windows`` (one folder per
-    batch, replaced on replay) and record per batch the rows the watermark
-    dropped in ``<root>/late``.  Returns the windows written."""
-    use_disk_state(spark)
-    stream = file_stream(spark, folder, schemas.REVIEW, max_files_per_trigger)
-    # The dropped-row counts come from the query's progress reports; keep all
-    # of them, not just the last hundred, for a long catch-up run.
-    kept = "spark.sql.streaming.numRecentProgressUpdates"
-    if int(spark.conf.get(kept, "100")) < PROGRESS_REPORTS_KEPT:
-        spark.conf.set(kept, str(PROGRESS_REPORTS_KEPT))
+    """Hourly review counts per business, without late rows.
+
+    Each batch adds its counts to ``<root>/hours`` in a folder of its own,
+    which a replay replaces; late and future-dated rows are counted there with
+    their reason (:func:`uncounted_reviews`).  Rows dated after ``not_after``
+    (the current time when not given) don't make others late.  Returns the
+    windows that no further row can change.
+    """
+    limit = F.lit(not_after).cast("timestamp") if not_after else F.current_timestamp()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/windows/batch={batch_id}")
-
-    query = run(hourly_review_windows(stream, lateness), f"{root}/checkpoint", sink, output_mode="append")
-    dropped = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p["stateOperators"]))
-               for p in query.recentProgress if p.get("stateOperators")]
-    spark.createDataFrame(dropped or [], "batch_id bigint, dropped_rows bigint") \
-        .write.mode("append").parquet(f"{root}/late")
-    windows = "business_id string, window_start timestamp, window_end timestamp, reviews bigint"
-    return _read_or_empty(spark, f"{root}/windows", windows).drop("batch")
+        session = batch.sparkSession
+        before = _read_or_empty(session, f"{root}/latest/batch={batch_id - 1}", "latest bigint").first()
+        latest = before["latest"] if before else None
+        path = f"{root}/hours/batch={batch_id}"
+        hourly_reviews(batch, latest, lateness, limit).write.mode("overwrite").parquet(path)
+        written = session.read.schema(HOURS_SCHEMA).parquet(path)
+        (written.where(~F.col("reason").eqNullSafe("future"))
+         .agg(F.greatest(F.max("newest"), F.lit(latest).cast("bigint")).alias("latest"))
+         .write.mode("overwrite").parquet(f"{root}/latest/batch={batch_id}"))
+
+    run(file_stream(spark, folder, schemas.REVIEW, max_files_per_trigger), f"{root}/checkpoint", sink,
+        output_mode="append")
+    latest = _read_or_empty(spark, f"{root}/latest", "latest bigint").agg(F.max("latest")).first()[0]
+    bound = F.timestamp_micros(F.lit(latest).cast("bigint")) - F.expr(f"INTERVAL {lateness}")
+    return (_read_or_empty(spark, f"{root}/hours", HOURS_SCHEMA)
+            .where(F.col("reason").isNull() & (F.col("window_end") <= bound))
+            .groupBy("business_id", "window_start", "window_end").agg(F.sum("reviews").alias("reviews")))
+
+
+def uncounted_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """``batch, reason, reviews``: rows that the hourly windows at ``root`` left out."""
+    return (_read_or_empty(spark, f"{root}/hours", f"{HOURS_SCHEMA}, batch int").where(F.col("reason").isNotNull())
+            .groupBy("batch", "reason").agg(F.sum("reviews").alias("reviews")))
 
 
 def daily_trend_events(reviews: DataFrame, checkins: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens import schemas
-from revlens.operators.merge import stacked_base, upsert_latest_fields
+from revlens.operators.merge import DELIVERED, stacked_base, upsert_latest_fields
 from revlens.plans import readers
-from revlens.plans.snapshots import merge_snapshots
-from revlens.sources import landing, reports
+from revlens.plans.snapshots import merge_into_table, merge_snapshots
+from revlens.sources import landing, reports, tables
 
 
 def test_report_round_trip_keeps_text(spark, scratch):
@@ -135,7 +135,20 @@ def test_upsert_of_base_only_is_identity(spark):
                                  schemas.BUSINESS)
     out = upsert_latest_fields(stacked_base(base, "business_id", schemas.BUSINESS), "business_id",
                                schemas.BUSINESS)
-    assert [tuple(r) for r in out.collect()] == [tuple(r) for r in base.collect()]
+    assert [tuple(r) for r in out.drop(DELIVERED).collect()] == [tuple(r) for r in base.collect()]
+
+
+def test_older_deliveries_change_nothing_when_applied_again(spark, scratch):
+    raw = spark.createDataFrame([(f"business/d{day}/a.json", n, dt.datetime(2022, 1, day), "business", line)
+                                 for day, n, line in [  # made-up lines
+                                     (1, 1, '{"business_id": "b1", "name": "First", "city": "Austin"}'), (1, 2, "{"),
+                                     (2, 1, '{"business_id": "b1", "name": "Second"}'), (2, 2, "[]")]], schemas.RAW_LINE)
+    seed = spark.createDataFrame([], schemas.BUSINESS)
+    for day in (1, 2, 1):
+        table = merge_into_table(spark, f"{scratch}/t", seed, raw.where(F.dayofmonth("received_at") == day), "business")
+    assert [tuple(r) for r in table.select("business_id", "name", "city").collect()] == [("b1", "Second", "Austin")]
+    assert table.columns == schemas.BUSINESS.fieldNames()
+    assert sorted(r["line"] for r in spark.read.parquet(f"{scratch}/t/quarantine").collect()) == ["[]", "{"]
 
 
 def test_json_landing_uses_declared_schema(spark, scratch):
@@ -152,9 +165,11 @@ def test_json_landing_uses_declared_schema(spark, scratch):
     for table, records in rows.items():
         with open(os.path.join(src, f"{table}.json"), "w") as f:
             f.write("\n".join(json.dumps(r) for r in records) + "\n")
-    counts = dict(map(tuple, landing.land_json_datasets(spark, src, os.path.join(scratch, "out")).collect()))
-    assert counts == {"businesses": 2, "users": 1, "reviews": 1, "checkins": 1}
-    b = spark.read.parquet(os.path.join(scratch, "out", "businesses.parquet"))
+    with open(os.path.join(src, "reviews.json"), "a") as f:
+        f.write('{"review_id": 7}\n')
+    counts = {r[0]: tuple(r[1:]) for r in landing.land_json_datasets(spark, src, os.path.join(scratch, "out")).collect()}
+    assert counts == {"business": (2, 2, 0), "user": (1, 1, 0), "review": (2, 1, 1), "checkin": (1, 1, 0)}
+    b = tables.businesses(spark, os.path.join(scratch, "out"))
     assert b.columns == schemas.BUSINESS.fieldNames()
     assert dict(b.select("business_id", "stars").collect()) == {"b1": 4.0, "b2": None}
 

@@ -61,11 +61,26 @@ def test_late_rows_are_dropped_and_counted(spark, scratch):
         time.sleep(1.1)
     windows = jobs.stream_late_review_windows(spark, folder, root, lateness="1 hour",
                                               max_files_per_trigger=1)
-    late = spark.read.parquet(f"{root}/late").agg(F.sum("dropped_rows")).first()[0]
-    assert late == 1
+    assert [tuple(r)[1:] for r in jobs.uncounted_reviews(spark, root).collect()] == [("late", 1)]
     assert windows.where(F.hour("window_start") == 10).agg(F.sum("reviews")).first()[0] == 1
 
 
+def test_every_late_row_is_reported_and_future_dates_make_none_late(spark, scratch):
+    folder, root = f"{scratch}/in", f"{scratch}/out"
+    arrivals = [["2021-01-01 10:05:00", "2031-01-01 00:00:00"], ["2021-01-01 15:00:00"],
+                ["2021-01-01 10:10:00", "2021-01-01 10:20:00", "2021-01-01 10:30:00", "2021-01-01 14:30:00"],
+                ["2021-01-02 00:00:00"]]
+    for dates in arrivals:
+        rows = [(d, "u", "b1", 5.0, 0, 0, 0, "ok", d) for d in dates]
+        spark.createDataFrame(rows, schemas.REVIEW).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    windows = jobs.stream_late_review_windows(spark, folder, root, "1 hour", "2022-01-01", 1)
+    counts = {(r["reason"], r["reviews"]) for r in jobs.uncounted_reviews(spark, root).collect()}
+    assert counts == {("future", 1), ("late", 3)}
+    assert {(r[1].hour, r[3]) for r in windows.withColumn(
+        "window_start", F.col("window_start").cast("timestamp_ntz")).collect()} == {(10, 1), (14, 1), (15, 1)}
+
+
 def test_stream_landing_counts_each_line_once(spark, scratch):
     from tests.test_io import raw_frame
 
