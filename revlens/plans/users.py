@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import as_date_literal, leading_year
 from revlens.functions.lists import friend_ids, packed_length
 from revlens.plans.params import resolve_as_of
+from revlens.plans.words import is_positive
 from revlens.sources import tables
 from revlens.sources.reports import publish_report
 
@@ -75,6 +76,30 @@ def friend_edges(users: DataFrame) -> DataFrame:
                     F.coalesce("known", F.lit(False)).alias("known")))
 
 
+def friends_favourites(users: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` businesses that most of a user's friends like, among those
+    the user hasn't reviewed; ties go to the smaller business id.
+
+    A friend likes a business with a review above 3 stars of it.  Reviews are
+    reduced to distinct pairs before they meet the friendships.
+    """
+    edges = (users.where(F.col("friends").isNotNull())
+             .select("user_id", F.explode(friend_ids(F.col("friends"))).alias("friend_id"))
+             .where(F.col("user_id") != F.col("friend_id")).distinct())
+    pairs = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+             .groupBy("user_id", "business_id").agg(F.max(F.coalesce(is_positive(F.col("stars")), F.lit(False))).alias("liked")))
+    likes = pairs.where("liked").select(F.col("user_id").alias("friend_id"), "business_id")
+    counted = edges.join(likes, "friend_id").groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("friends"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("friends"), F.asc("business_id"))
+    return (counted.join(pairs, ["user_id", "business_id"], "left_anti")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "business_id", "friends"))
+
+
+def friends_favourites_job(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    return friends_favourites(tables.users(spark, source), tables.reviews(spark, source), k)
+
+
 def user_details_job(spark: SparkSession, source: str, as_of=None, sink: str | None = None) -> DataFrame:
     """Write the user_details report and return its rows."""
     return publish_report(spark, user_details(tables.users(spark, source), resolve_as_of(spark, as_of)),
@@ -119,6 +144,19 @@ SELECT e.user_id, e.friend_id,
 FROM edges e
 """
 
+FRIENDS_FAVOURITES_SQL = "WITH " + _FRIEND_ITEMS_SQL + """,
+likes AS (SELECT DISTINCT user_id, business_id FROM reviews
+          WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars > 3),
+counted AS (
+  SELECT e.user_id, l.business_id, count(*) AS friends
+  FROM edges e JOIN likes l ON l.user_id = e.friend_id GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY friends DESC, business_id)::INT AS rank
+  FROM counted c
+  WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE r.user_id = c.user_id AND r.business_id = c.business_id))
+SELECT user_id, rank, business_id, friends FROM ranked WHERE rank <= 10
+"""
+
 USER_TENURE_COHORTS_SQL = """
 WITH u AS (
   SELECT CAST(substr(yelping_since, 1, 4) AS INT) AS signup_year, average_stars,

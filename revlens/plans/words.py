@@ -90,6 +90,30 @@ def word_document_frequency(reviews: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("occurrences")))
 
 
+def business_keywords(reviews: DataFrame, k: int = 10, min_documents: int = 5) -> DataFrame:
+    """The ``k`` tokens that set each business's reviews apart.
+
+    A token scores its occurrences in the business's reviews times
+    ``ln((N + 1) / (d + 1))``, where ``d`` of all ``N`` reviews contain it;
+    tokens in fewer than ``min_documents`` are left out, and ties go to the
+    smaller token.  Copies of a review count once.
+    """
+    written = reviews.where(F.col("text").isNotNull())
+    total = written.agg(F.count_distinct("review_id")).first()[0]
+    per_review = (written.select("review_id", "business_id", "text").distinct()
+                  .select("review_id", "business_id", F.explode(model_tokens(F.col("text"))).alias("token"))
+                  .groupBy("review_id", "business_id", "token").agg(F.count(F.lit(1)).alias("n")))
+    per_business = per_review.groupBy("business_id", "token").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("documents"))
+    per_token = (per_business.groupBy("token").agg(F.sum("documents").alias("d"))
+                 .where(F.col("d") >= min_documents))
+    score = F.col("occurrences") * F.log((F.lit(total) + 1) / (F.col("d") + 1))
+    best = Window.partitionBy("business_id").orderBy(F.desc("score"), F.asc("token"))
+    return (per_business.where(F.col("business_id").isNotNull()).join(per_token, "token")
+            .withColumn("score", score).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("business_id", "rank", "token", "occurrences", "score"))
+
+
 def approx_top_words(reviews: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words of positive reviews with their counts.
 
@@ -123,6 +147,10 @@ def word_document_frequency_job(spark: SparkSession, source: str) -> DataFrame:
     return word_document_frequency(tables.reviews(spark, source))
 
 
+def business_keywords_job(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    return business_keywords(tables.reviews(spark, source), k)
+
+
 def approx_top_words_job(spark: SparkSession, source: str, k: int = 100) -> DataFrame:
     return approx_top_words(tables.reviews(spark, source), k)
 
@@ -172,6 +200,20 @@ FROM toks WHERE length(token) >= 4 GROUP BY token
 """
 
 
+BUSINESS_KEYWORDS_SQL = """
+WITH docs AS (SELECT review_id, any_value(business_id) AS business_id, any_value(text) AS text FROM reviews
+              WHERE text IS NOT NULL GROUP BY review_id),
+toks AS (SELECT review_id, business_id, unnest(string_split_regex(lower(text), '[^A-Za-z0-9]+')) AS token FROM docs),
+df AS (SELECT token, count(DISTINCT review_id) AS d FROM toks WHERE length(token) >= 4 GROUP BY token),
+scored AS (
+  SELECT business_id, token, count(*) AS occurrences,
+         count(*) * ln(((SELECT count(*) FROM docs) + 1) / (any_value(d) + 1)) AS score
+  FROM toks JOIN df USING (token) WHERE d >= 5 AND business_id IS NOT NULL GROUP BY business_id, token),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY score DESC, token)::INT AS rank FROM scored)
+SELECT business_id, rank, token, occurrences, score FROM ranked WHERE rank <= 10
+"""
+
+
 def approx_top_words_sql(k: int = 100) -> str:
     """Reference SQL (DuckDB) for :func:`approx_top_words` (exact counts,
     ties by word)."""

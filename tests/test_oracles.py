@@ -35,6 +35,8 @@ CASES = {
     "user_details": (users.user_details_job, users.user_details_sql(AS_OF)),
     "user_tenure_cohorts": (users.user_tenure_cohorts_job, users.USER_TENURE_COHORTS_SQL),
     "friend_edges": (users.friend_edges_job, users.FRIEND_EDGES_SQL),
+    "friends_favourites": (users.friends_favourites_job, users.FRIENDS_FAVOURITES_SQL),
+    "business_keywords": (words.business_keywords_job, words.BUSINESS_KEYWORDS_SQL),
     "recent_positive_reviews": (trending.recent_positive_reviews_job,
                                 trending.recent_positive_reviews_sql(AS_OF)),
     "trending_businesses": (trending.trending_businesses_job, trending.trending_businesses_sql(AS_OF)),
