@@ -6,6 +6,9 @@ edges are pruned robustly: a neighbour is left out if an earlier one leads to it
 cluster's medoid towards each vector and, once it meets vectors within the threshold, expands through
 all of them.  What it finds is verified in double precision, and only counts and one edge towards its
 group leave the task.
+
+How many clusters a vector must be searched for in grows with their number.  So the true links of a
+sample decide it, and the search is widened until it finds nearly all of them.
 """
 
 from __future__ import annotations
@@ -28,14 +31,16 @@ CLUSTER_SIZE, GRAPH_SIZE = 1000, 1500
 MAX_CENTRES = 4096
 #: Two centres have at most this cosine.
 CENTRES_APART = 0.5
-#: Clusters that a vector's edges come from, and clusters that it is searched for in.
+#: Clusters that a vector's edges come from, and clusters that it is searched for in at least.
 OVERLAP, PROBES = 2, 3
 #: Edges of a vertex in one graph, candidates for them, and how much nearer a detour must be.
 DEGREE, CANDIDATES, DETOUR = 16, 48, 1.2
 #: Edges to vertices anywhere, which keep tight groups within reach of all others.
 FAR_EDGES = 6
-#: Vertices that the greedy search keeps in view.
+#: Vertices that the greedy search keeps in view at first.
 BEAM = 12
+#: Share of the links of the audited vectors that must be found, and how many vectors are audited.
+RECALL, AUDITED = 0.99, 4096
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -82,14 +87,14 @@ def pruned_graph(x: np.ndarray) -> np.ndarray:
 
 
 def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, threshold: float = THRESHOLD,
-                 ) -> tuple[np.ndarray, np.ndarray]:
+                 beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, row of ``x``) with a cosine of at least ``threshold`` that the search meets."""
     n, start = len(x), int(np.argmax(x @ x.mean(axis=0)))
     each = np.arange(len(queries))
     seen = np.zeros((len(queries), n + 1), dtype=bool)
     seen[:, [start, n]] = True  # the last column stands for missing neighbours
-    view = np.full((len(queries), BEAM), n)
-    near = np.full((len(queries), BEAM), -2.0)
+    view = np.full((len(queries), beam), n)
+    near = np.full((len(queries), beam), -2.0)
     view[:, 0], near[:, 0] = start, queries @ x[start]
     done = view == n
     hits = [np.flatnonzero(near[:, 0] >= threshold)]
@@ -114,7 +119,7 @@ def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, threshol
         found = cosine[fresh] >= threshold
         hits.append(np.stack([query[found], vertex[found]]))
         all_near = np.concatenate([near[active], cosine], axis=1)
-        keep = np.argsort(-all_near, axis=1, kind="stable")[:, :BEAM]
+        keep = np.argsort(-all_near, axis=1, kind="stable")[:, :beam]
         near[active] = np.take_along_axis(all_near, keep, 1)
         view[active] = np.take_along_axis(np.concatenate([view[active], following], axis=1), keep, 1)
         done[active] = np.take_along_axis(np.concatenate([done[active], ~fresh], axis=1), keep, 1)
@@ -162,31 +167,63 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
         scale, f"vec_id {kinds['vec_id']}, label {kinds['label']}, unit array<double>").where(F.col("unit").isNotNull())
 
 
-def similar_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
+def true_links(vertices: DataFrame, centres: dict, queries: int) -> DataFrame:
+    """``id, rank, links`` of the ``queries`` vertices with the smallest hashes, compared with all others.
 
-    Vectors are linked if their labels are equal and their cosine is at least :data:`THRESHOLD`.  Null
-    labels and vectors that are null, zero or hold null or non-finite components link with nothing.
-    ``component_id`` is the smallest id that links lead to, and that vector is ``kept``.  Labels are
-    assumed to have vectors of one length each.  A repeated row counts as a vector; an empty table
-    gives no rows; other columns are ignored.
+    ``rank`` counts the clusters that are nearer to the vertex than the one its neighbours belong to.
     """
-    units = stored(_unit_vectors(vectors), "vector-units")
-    # Equal vectors are one vertex.
-    merged = stored(units.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
-                    "vector-vertices")
-    kind, label_kind = (merged.schema[c].dataType.simpleString() for c in ("id", "label"))
+    sample = vertices.select("id", "label", "unit").orderBy(F.xxhash64(F.lit("audit"), "id")).limit(queries).toPandas()
+    audited = {label: (rows["id"].to_numpy(), _matrix(rows["unit"])) for label, rows in sample.groupby("label")}
+    kind = vertices.schema["id"].dataType.simpleString()
 
-    total = merged.count()
-    share = min(1.0 / CLUSTER_SIZE, MAX_CENTRES / 2 / max(total, 1))
-    sizes = merged.groupBy("label").agg(F.floor(F.count("*") * share).cast("int").alias("clusters")) \
-        .where(F.col("clusters") > 1)
-    # Centres: the vectors with the smallest hashes of each label, as many as it has clusters.
-    odds = F.pmod(F.xxhash64(F.lit("centre"), "id"), F.lit(2**31)) / 2**31
-    picked = merged.join(sizes, "label").where(odds < share * 1.5).orderBy(F.xxhash64(F.lit("centre"), "id")) \
-        .limit(MAX_CENTRES).select("label", "unit").toPandas()
-    centres = {label: _apart(_matrix(rows["unit"])) for label, rows in picked.groupby("label")}
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ranks = {label: np.argsort(np.argsort(-(x @ centres[label].T), axis=1, kind="stable"), axis=1)
+                 for label, (_, x) in audited.items() if label in centres}
+        for batch in batches:
+            for label, rows in batch.groupby("label"):
+                ids, x = audited.get(label, ((), ()))
+                others, copies, y = rows["id"].to_numpy(), rows["copies"].to_numpy(), _matrix(rows["unit"])
+                for at in range(0, len(ids), 128):
+                    near = (x[at:at + 128] @ y.T >= THRESHOLD) & (ids[at:at + 128, None] != others)
+                    query, vertex = np.nonzero(near)
+                    rank, width = np.zeros(len(query), dtype=np.int64), 1
+                    if label in ranks and len(query):
+                        vertices_met, which = np.unique(vertex, return_inverse=True)
+                        home = np.argmax(y[vertices_met] @ centres[label].T, axis=1)[which]
+                        rank, width = ranks[label][at + query, home], len(centres[label])
+                    links = np.bincount(query * width + rank, weights=copies[vertex]).astype(np.int64)
+                    met = np.flatnonzero(links)
+                    yield pd.DataFrame({"id": ids[at + met // width], "rank": met % width, "links": links[met]})
+
+    return vertices.select("id", "label", "unit", "copies").mapInPandas(compare, f"id {kind}, rank long, links long") \
+        .groupBy("id", "rank").agg(F.sum("links").alias("links"))
+
+
+def probes_needed(true: pd.DataFrame) -> int:
+    """In how many clusters to search for a vector, so that they hold nearly all of the links ``true``."""
+    probes = PROBES
+    for weight in (true["links"], true["links"] / true.groupby("id")["links"].transform("sum")):
+        reached = weight.groupby(true["rank"]).sum().cumsum() / weight.sum()
+        probes = max([probes, *(reached.index[reached >= (1 + RECALL) / 2][:1] + 1)])
+    return int(probes)
+
+
+def recall(true: DataFrame, found: DataFrame) -> float:
+    """Share of the links ``true`` that ``found`` (``id, links``) has: of all or on average over the vectors,
+    whichever is less."""
+    both = true.groupBy("id").agg(F.sum("links").alias("true")).join(found, "id", "left") \
+        .select("true", F.least("true", F.coalesce("links", F.lit(0))).alias("met"))
+    shares = both.agg(F.sum("met") / F.sum("true"), F.avg(F.col("met") / F.col("true"))).first()
+    return 1.0 if shares[0] is None else min(shares)
+
+
+def find_links(merged: DataFrame, centres: dict, probes: int, beam: int) -> DataFrame:
+    """``id, links, towards``: links of the vertices ``merged`` in each graph, and one edge towards their group.
+
+    A vertex is searched for in its ``probes`` nearest clusters.
+    """
+    kind, label_kind = (merged.schema[c].dataType.simpleString() for c in ("id", "label"))
+    shared = merged.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -195,7 +232,7 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
                 if among is None:
                     nearest = np.zeros((len(rows), 1), dtype=np.int64)
                 else:
-                    nearest = np.argsort(-(_matrix(rows["unit"]) @ among.T), axis=1, kind="stable")[:, :PROBES]
+                    nearest = np.argsort(-(_matrix(rows["unit"]) @ among.T), axis=1, kind="stable")[:, :probes]
                 for rank in range(nearest.shape[1]):
                     yield pd.DataFrame({**rows, "cluster": nearest[:, rank], "rank": rank})
 
@@ -229,7 +266,7 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
             graph = np.full((len(inside), max(map(len, lists)) or 1), -1, dtype=np.int64)
             for i, found in enumerate(lists):
                 graph[i, :len(found)] = found
-            query, vertex = range_search(x[inside], graph, x)
+            query, vertex = range_search(x[inside], graph, x, beam=beam)
             vertex = inside[vertex]
             # A link that is found from one side only holds for both.
             member = np.isin(query, inside)
@@ -248,8 +285,42 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
             yield pd.DataFrame({"id": ids[mine], "links": links[mine], "towards": low[mine]})
 
     queries = placed.withColumn("graph", F.explode(F.sequence(F.lit(0), F.col("graphs") - 1))).join(united, "id")
-    links = stored(queries.repartition(*place).sortWithinPartitions(*place).mapInPandas(
+    return stored(queries.repartition(*place).sortWithinPartitions(*place).mapInPandas(
         search, f"id {kind}, links long, towards {kind}"), "vector-links")
+
+
+def similar_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
+
+    Vectors are linked if their labels are equal and their cosine is at least :data:`THRESHOLD`.  Null
+    labels and vectors that are null, zero or hold null or non-finite components link with nothing.
+    ``component_id`` is the smallest id that links lead to, and that vector is ``kept``.  Labels are
+    assumed to have vectors of one length each.  A repeated row counts as a vector; an empty table
+    gives no rows; other columns are ignored.
+    """
+    units = stored(_unit_vectors(vectors), "vector-units")
+    # Equal vectors are one vertex.
+    merged = stored(units.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
+                    "vector-vertices")
+
+    total = merged.count()
+    share = min(1.0 / CLUSTER_SIZE, MAX_CENTRES / 2 / max(total, 1))
+    sizes = merged.groupBy("label").agg(F.floor(F.count("*") * share).cast("int").alias("clusters")) \
+        .where(F.col("clusters") > 1)
+    # Centres: the vectors with the smallest hashes of each label, as many as it has clusters.
+    odds = F.pmod(F.xxhash64(F.lit("centre"), "id"), F.lit(2**31)) / 2**31
+    picked = merged.join(sizes, "label").where(odds < share * 1.5).orderBy(F.xxhash64(F.lit("centre"), "id")) \
+        .limit(MAX_CENTRES).select("label", "unit").toPandas()
+    centres = {label: _apart(_matrix(rows["unit"])) for label, rows in picked.groupby("label")}
+    true = stored(true_links(merged, centres, AUDITED), "vector-audit")
+    probes, beam = probes_needed(true.toPandas()), BEAM
+    widest = max(map(len, centres.values()), default=1)
+    while True:
+        links = find_links(merged, centres, probes, beam)
+        if recall(true, links.groupBy("id").agg(F.sum("links").alias("links"))) >= RECALL \
+                or probes >= widest and beam >= GRAPH_SIZE:
+            break
+        probes, beam = 2 * probes, 2 * beam
     groups = connected_components(links.select(F.col("id").alias("vertex")),
                                   links.select(F.col("id").alias("u"), F.col("towards").alias("v")))
     linked = merged.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left") \
@@ -269,22 +340,8 @@ def audit_recall(vectors: DataFrame, found: DataFrame, queries: int = 200) -> fl
     The queries, those with the smallest hashes, are compared with every vector.
     """
     units = stored(_unit_vectors(vectors), "vector-audit")
-    sample = units.orderBy(F.xxhash64(F.lit("audit"), "vec_id")).limit(queries).toPandas()
-    if not len(sample):
-        return 1.0
-    ids, labels, x = sample["vec_id"].to_numpy(), sample["label"].to_numpy(), _matrix(sample["unit"])
-    kind = vectors.schema["vec_id"].dataType.simpleString()
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                near = (x @ _matrix(batch["unit"]).T >= THRESHOLD) & (labels[:, None] == batch["label"].to_numpy()) \
-                    & (ids[:, None] != batch["vec_id"].to_numpy())
-                yield pd.DataFrame({"vec_id": ids, "links": near.sum(axis=1)})
-
-    true = units.mapInPandas(compare, f"vec_id {kind}, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
-    both = true.join(found, "vec_id").agg(F.sum(F.least("links", "n_links")), F.sum("links")).first()
-    return both[0] / both[1] if both[1] else 1.0
+    true = true_links(units.select(F.col("vec_id").alias("id"), "label", "unit", F.lit(1).alias("copies")), {}, queries)
+    return recall(true, found.select(F.col("vec_id").alias("id"), F.col("n_links").alias("links")))
 
 
 def similar_vectors_job(spark: SparkSession, source: str) -> DataFrame:

@@ -255,3 +255,20 @@ def test_similar_vectors_match_all_pairs(spark):
     assert sum(got[i]["n_links"] for i in range(len(points))) >= 0.95 * links.sum()
     assert vector_dedup.audit_recall(vectors, found) >= 0.9
     assert vector_dedup.similar_vectors(vectors.limit(0)).count() == 0
+
+
+def test_links_between_many_clusters_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CLUSTER_SIZE", 40)  # about a hundred centres
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(2000, 64))
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    aside = rng.normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1)[:, None] * unit
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    unit = np.concatenate([unit, 0.935 * unit + np.sqrt(1 - 0.935**2) * aside])
+    vectors = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(unit)],
+                                    "vec_id long, embedding array<double>, label int")
+    links = (unit @ unit.T >= vector_dedup.THRESHOLD).sum(axis=1) - 1
+    got = {r["vec_id"]: r["n_links"] for r in vector_dedup.similar_vectors(vectors).collect()}
+    assert all(got[i] <= n for i, n in enumerate(links))
+    assert sum(got.values()) >= 0.98 * links.sum(), sum(got.values()) / links.sum()
