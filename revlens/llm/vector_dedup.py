@@ -27,6 +27,10 @@ from revlens.operators.components import connected_components
 THRESHOLD = 0.93
 #: Vectors that a cluster should hold, and that one graph may hold; larger clusters have several graphs.
 CLUSTER_SIZE, GRAPH_SIZE = 1000, 1500
+#: Vectors of a cluster that one task searches for, besides those of its graph.
+QUERY_BLOCK = 2000
+#: Links that the search expands through at once.
+STEP = 16384
 #: Cluster centres in all; bounds what every task receives.
 MAX_CENTRES = 4096
 #: Two centres have at most this cosine.
@@ -124,8 +128,12 @@ def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, threshol
         view[active] = np.take_along_axis(np.concatenate([view[active], following], axis=1), keep, 1)
         done[active] = np.take_along_axis(np.concatenate([done[active], ~fresh], axis=1), keep, 1)
     frontier = np.concatenate(hits, axis=1)
-    hits = [frontier]
-    while frontier.shape[1]:  # the range expands through everything within the threshold
+    hits, waiting = [frontier], [frontier]
+    while waiting:  # the range expands through everything within the threshold
+        frontier = waiting.pop()
+        if frontier.shape[1] > STEP:
+            waiting.append(frontier[:, STEP:])
+            frontier = frontier[:, :STEP]
         following = graph[frontier[1]]
         query = np.repeat(frontier[0], following.shape[1])
         vertex = np.where(following < 0, n, following).ravel()
@@ -133,8 +141,9 @@ def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, threshol
         query, vertex = inside // (n + 1), inside % (n + 1)
         seen[query, vertex] = True
         found = np.einsum("ij,ij->i", queries[query], x[vertex]) >= threshold
-        frontier = np.stack([query[found], vertex[found]])
-        hits.append(frontier)
+        if found.any():
+            waiting.append(np.stack([query[found], vertex[found]]))
+            hits.append(waiting[-1])
     return tuple(np.concatenate(hits, axis=1))
 
 
@@ -239,8 +248,9 @@ def find_links(merged: DataFrame, centres: dict, probes: int, beam: int) -> Data
     columns = f"label {label_kind}, unit array<double>, id {kind}, copies long"
     assigned = stored(merged.select("label", "unit", "id", "copies").mapInPandas(
         assign, f"{columns}, cluster int, rank int"), "vector-clusters")
-    graphs = assigned.where(F.col("rank") < OVERLAP).groupBy("label", "cluster").agg(
-        F.ceil(F.count("*") / GRAPH_SIZE).cast("int").alias("graphs"))
+    graphs = assigned.groupBy("label", "cluster").agg(
+        F.ceil(F.count_if(F.col("rank") < OVERLAP) / GRAPH_SIZE).cast("int").alias("graphs"),
+        F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks")).where(F.col("graphs") > 0)
     own = F.pmod(F.xxhash64(F.lit("graph"), "id"), F.col("graphs")).cast("int")
     placed = assigned.join(graphs, ["label", "cluster"]).withColumn("own", own)
     place = ["label", "cluster", "graph"]
@@ -256,21 +266,23 @@ def find_links(merged: DataFrame, centres: dict, probes: int, beam: int) -> Data
                     "vector-edges")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in runs_of(batches, place):
+        for rows in runs_of(batches, task):
             ids, copies, x = rows["id"].to_numpy(), rows["copies"].to_numpy(), _matrix(rows["unit"])
-            inside = np.flatnonzero((rows["own"] == rows["graph"]) & (rows["rank"] < OVERLAP))
+            member = rows["member"].to_numpy()
+            inside = np.flatnonzero(member)
             if not len(inside):
                 continue
+            # The graph's own vectors are searched for in its first block only.
+            asked = np.arange(len(rows)) if rows["block"].iloc[0] == 0 else np.flatnonzero(~member)
             at = {v: i for i, v in enumerate(ids[inside])}
             lists = [[at[v] for v in found if v in at] for found in rows["edges"].iloc[inside]]
             graph = np.full((len(inside), max(map(len, lists)) or 1), -1, dtype=np.int64)
             for i, found in enumerate(lists):
                 graph[i, :len(found)] = found
-            query, vertex = range_search(x[inside], graph, x, beam=beam)
-            vertex = inside[vertex]
+            query, vertex = range_search(x[inside], graph, x[asked], beam=beam)
+            query, vertex = asked[query], inside[vertex]
             # A link that is found from one side only holds for both.
-            member = np.isin(query, inside)
-            pairs = np.unique(np.concatenate([query * len(rows) + vertex, (vertex * len(rows) + query)[member]]))
+            pairs = np.unique(np.concatenate([query * len(rows) + vertex, (vertex * len(rows) + query)[member[query]]]))
             query, vertex = np.divmod(pairs, len(rows))
             query, vertex = query[query != vertex], vertex[query != vertex]
             # A vector belongs to its nearest cluster, so each link is counted once.
@@ -284,8 +296,16 @@ def find_links(merged: DataFrame, centres: dict, probes: int, beam: int) -> Data
             mine = (links > 0) | (low != ids)
             yield pd.DataFrame({"id": ids[mine], "links": links[mine], "towards": low[mine]})
 
-    queries = placed.withColumn("graph", F.explode(F.sequence(F.lit(0), F.col("graphs") - 1))).join(united, "id")
-    return stored(queries.repartition(*place).sortWithinPartitions(*place).mapInPandas(
+    # A task holds one graph and a block of the other vectors of the cluster; the graph goes to every block.
+    task = [*place, "block"]
+    block = F.pmod(F.xxhash64(F.lit("block"), "id"), F.col("blocks")).cast("int")
+    queries = placed.join(united, "id") \
+        .withColumn("graph", F.explode(F.sequence(F.lit(0), F.col("graphs") - 1))) \
+        .withColumn("member", (F.col("graph") == F.col("own")) & (F.col("rank") < OVERLAP)) \
+        .withColumn("edges", F.when(F.col("member"), F.col("edges"))) \
+        .withColumn("block", F.explode(F.when(F.col("member"), F.sequence(F.lit(0), F.col("blocks") - 1))
+                                       .otherwise(F.array(block))))
+    return stored(queries.repartition(*task).sortWithinPartitions(*task).mapInPandas(
         search, f"id {kind}, links long, towards {kind}"), "vector-links")
 
 

@@ -272,3 +272,22 @@ def test_links_between_many_clusters_are_found(spark, monkeypatch):
     got = {r["vec_id"]: r["n_links"] for r in vector_dedup.similar_vectors(vectors).collect()}
     assert all(got[i] <= n for i, n in enumerate(links))
     assert sum(got.values()) >= 0.98 * links.sum(), sum(got.values()) / links.sum()
+
+
+def test_large_groups_of_near_copies_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "GRAPH_SIZE", 100)
+    monkeypatch.setattr(vector_dedup, "QUERY_BLOCK", 100, raising=False)
+    runs_of = vector_dedup.runs_of
+
+    def bounded(batches, keys):
+        for rows in runs_of(batches, keys):
+            assert len(rows) <= 300, f"one task holds {len(rows)} rows of a group"
+            yield rows
+
+    monkeypatch.setattr(vector_dedup, "runs_of", bounded)
+    rng = np.random.default_rng(9)
+    points = rng.normal(size=16) + 0.02 * rng.normal(size=(600, 16))
+    vectors = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)],
+                                    "vec_id long, embedding array<double>, label int")
+    got = vector_dedup.similar_vectors(vectors).collect()
+    assert len(got) == 600 and {(r["n_links"], r["component_id"]) for r in got} == {(599, 0)}
