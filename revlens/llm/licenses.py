@@ -29,7 +29,8 @@ NOTICES = (
     ("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "redistribution and use in source and binary forms"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2 0"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
@@ -37,8 +38,8 @@ NOTICES = (
 )
 #: How many of a document's rarest notice words are looked up for each notice it may hold.
 RARE_WORDS = 2
-#: Share of a notice's words that must be in place.
-IN_PLACE = 0.5
+#: Share of a notice's words that must be in place; more than any key phrase has, so that naming a licence isn't enough.
+IN_PLACE = 2 / 3
 
 #: ASCII letters in lower case, digits and all bytes of other characters stay; the rest parts words.
 _TO_WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -88,7 +89,7 @@ class NoticeIndex:
             label, notice, key = self.notices[n]
             begin = start + next(i for i in range(len(notice)) if notice[i:i + len(key)] == key)
             in_place = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice)) / len(notice)
-            if begin >= 0 and words[begin:begin + len(key)] == key and in_place >= min(IN_PLACE, len(key) / len(notice)):
+            if begin >= 0 and words[begin:begin + len(key)] == key and in_place >= IN_PLACE:
                 labels.add(label)
                 score = max(score, in_place)
         return places, base, labels, score

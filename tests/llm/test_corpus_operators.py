@@ -236,6 +236,17 @@ def test_license_notices(spark, docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_naming_a_license_is_no_notice():
+    def labels(text):
+        return licenses.NoticeIndex({}).scan(licenses.words_of(text))[2]
+
+    assert all(len(key.split()) / len(notice.split()) < licenses.IN_PLACE for _, notice, key in licenses.NOTICES)
+    assert all(labels(notice) >= {label} for label, notice, _ in licenses.NOTICES)
+    assert labels("Subject to the terms of the Mozilla Public License, version 1.1") == set()
+    assert labels("Subject to the terms of the Mozilla Public License, version 2.0") == {"mpl-2.0"}
+    assert labels("We compared the MIT license with others") == set()
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(300, 16))
