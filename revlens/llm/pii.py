@@ -115,8 +115,8 @@ def further_spans(text: str, known: list[Span]) -> list[Span]:
     if len(nodes) == len(known):
         return []
 
-    # Ties run from one mention to the next with the same characters, and between close neighbours.
-    edges = {(a, b): AGREE for ids in tied.values() for a, b in zip(ids, ids[1:]) if a != b}
+    # Ties run from a pattern match to every mention with the same characters, and between close neighbours.
+    edges = {(ids[0], b): AGREE for ids in tied.values() for b in ids[1:] if b != ids[0]}
     order = sorted(range(len(nodes)), key=lambda i: nodes[i])
     for a, b in zip(order, order[1:]):
         if nodes[b][0] - nodes[a][2] <= NEAR:
@@ -138,6 +138,7 @@ def further_spans(text: str, known: list[Span]) -> list[Span]:
         # Agreeing on a kind is worth ``gain``; agreeing on none is worth nothing.
         new = sent.sum(axis=1, keepdims=True) + sent * (gain - 1) * (np.arange(len(KINDS) + 1) < len(KINDS))
         new = np.log(new / new.sum(axis=1, keepdims=True))
+        new[ends[:, 1] < len(known)] = 0  # a pattern match keeps its kind, however many mentions it has
         if np.abs(new - messages).max() < 1e-4:
             break
         messages = 0.5 * messages + 0.5 * new

@@ -165,6 +165,15 @@ def test_patterns_and_further_mentions():
     assert pii.further_spans("call 555-010-9988 twice: 555-010-9988", []) == []
 
 
+def test_every_repeat_of_a_number_gets_its_kind():
+    # Made-up numbers and addresses.
+    text = "call +1 (555) 010-9988 or write to jane.roe7@example.org" + "".join(
+        f"; {'and so on ' * (5 * (i % 2))}dial 555-010-9988 or ask jane.roe7" for i in range(200))
+    more = pii.further_spans(text, pii.pattern_spans(text))
+    assert Counter((pii.KINDS[k], text[a:b]) for a, k, b in more) == {
+        ("phone", "555-010-9988"): 200, ("email", "jane.roe7"): 200}
+
+
 def test_personal_data_rows(docs, empty):
     assert pii.find_personal_data(docs).where("spans != ''").count() == 0
     assert pii.redact_personal_data(docs).exceptAll(docs).count() == 0
