@@ -76,6 +76,11 @@ def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(runs)
 
 
+def set_key(found: np.ndarray) -> bytes | None:
+    """What equal shingle sets share; an empty one has none."""
+    return xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None
+
+
 def minhash(found: np.ndarray) -> np.ndarray:
     """MinHash values of a non-empty shingle set."""
     low = (found & np.uint64(0xFFFFFFFF)).astype(np.uint32)
@@ -119,7 +124,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 key = np.zeros(BANDS, dtype=np.uint64)
                 for i in range(ROWS_PER_BAND):
                     key = _scrambled(key + rows[:, i] * _PLACES[i] + np.uint64(1))
-                keys.append(xxhash.xxh3_128_digest(found.tobytes()))
+                keys.append(set_key(found))
                 bands.append(key.view(np.int64))
                 values.append(signed.astype("<u2").tobytes())
             yield pa.RecordBatch.from_arrays(
@@ -221,7 +226,7 @@ def _compare() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, shingles`` of the documents in ``ids``, and of a few others.
+    """``set_key, shingles`` of the documents in ``ids``, and of a few others.
 
     The texts stay where they are read: what the tasks receive is a bitmap of the ids' hashes, whose
     size is fixed.  The more ids there are, the more others pass; joining the result to the ids is
@@ -241,33 +246,29 @@ def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            where = batch.column(1).to_numpy() - 1
+            where = batch.column(0).to_numpy() - 1
             wanted = np.flatnonzero(shared.value[where >> 3] >> (where & 7).astype(np.uint8) & 1)
             if len(wanted):
                 kept = batch.take(pa.array(wanted))
+                sets = [shingles(t.as_py(), hashes) for t in kept.column(1)]
                 yield pa.RecordBatch.from_arrays(
-                    [kept.column(0), pa.array([shingles(t.as_py(), hashes).tobytes() for t in kept.column(2)], pa.binary())],
-                    ["id", "shingles"])
+                    [pa.array(map(set_key, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["set_key", "shingles"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", place("doc_id").alias("at"), "text") \
-        .mapInArrow(shingle, f"id {kind}, shingles binary").dropDuplicates(["id"])
+    return docs.where(F.col("doc_id").isNotNull()).select(place("doc_id").alias("at"), "text") \
+        .mapInArrow(shingle, "set_key binary, shingles binary").dropDuplicates(["set_key"])
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, class_id, n_links`` for every row of ``docs``.
+def _classified(docs: DataFrame) -> DataFrame:
+    """``doc_id, set_key, component, class_id, n_links`` for every row of ``docs``; without words only the first.
 
-    ``n_links`` counts the other documents linked to it, copies included.  ``class_id`` is the
-    smallest doc_id that links lead to, its own without any.  Null, empty and blank texts are linked
-    with nothing.  A repeated row counts as a document; an empty table gives no rows; other columns
-    are ignored.
+    Shingle sets, not documents, are linked: one ``doc_id`` may have several texts.
     """
     signed = stored(signatures(docs), "ngram-signatures")
     sets = stored(signed.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull()).groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
-        F.first("values").alias("values")), "ngram-sets")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
+        F.first("values").alias("values")).withColumn("id", F.xxhash64("set_key")), "ngram-sets")
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     members = sets.select("id", F.posexplode("bands").alias("band", "key"))
     buckets = members.groupBy("band", "key").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who")).where(F.col("size") > 1)
@@ -276,7 +277,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .select("first.band", "first.key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     candidates = stored(members.join(distinct, ["band", "key"]), "ngram-candidates")
 
-    known = stored(shingle_sets(docs, candidates.select("id")).join(sets.drop("set_key"), "id"), "ngram-shingles")
+    wanted = sets.join(candidates.select("id"), "id", "left_semi").select(F.col("first_id").alias("id"))
+    known = stored(shingle_sets(docs, wanted).join(sets.drop("first_id"), "set_key").drop("set_key"), "ngram-shingles")
 
     # A bucket of several blocks is compared block against block, each combination by itself.
     block = F.pmod(F.xxhash64(F.lit("block"), "id"), F.col("blocks")).cast("int")
@@ -285,26 +287,56 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "id", "band", "key", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
     order = ["band", "key", "left", "right"]
     links = stored(spread.join(known, "id").repartition(*order).sortWithinPartitions(*order)
-                   .mapInPandas(_compare(), f"id {kind}, links bigint, towards {kind}"), "ngram-links")
+                   .mapInPandas(_compare(), "id bigint, links bigint, towards bigint"), "ngram-links")
 
     groups = connected_components(links.select(F.col("id").alias("vertex")),
                                   links.select(F.col("id").alias("u"), F.col("towards").alias("v")))
-    linked = links.groupBy("id").agg(F.sum("links").alias("links")).join(
-        groups.withColumnRenamed("vertex", "id"), "id")
-    classes = sets.select("set_key", "id", "copies").join(linked, "id", "left").select(
-        "set_key", F.coalesce("component", "id").alias("class_id"),
+    linked = stored(links.groupBy("id").agg(F.sum("links").alias("links")).join(
+        groups.withColumnRenamed("vertex", "id"), "id").join(sets.select("id", "first_id"), "id"), "ngram-linked")
+    named = linked.drop("first_id").join(linked.groupBy("component").agg(F.min("first_id").alias("class_id")), "component")
+    classes = sets.select("set_key", "id", "first_id", "copies").join(named, "id", "left").select(
+        "set_key", F.coalesce("component", "id").alias("component"), F.coalesce("class_id", "first_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("doc_id", "set_key").join(classes, "set_key", "left").select(
+    return signed.select("doc_id", "set_key").join(classes, "set_key", "left")
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, class_id, n_links`` for every row of ``docs``.
+
+    ``n_links`` counts the other documents linked to it, copies included.  ``class_id`` is the
+    smallest doc_id that links lead to, its own without any.  Null, empty and blank texts are linked
+    with nothing.  A repeated row counts as a document; an empty table gives no rows; other columns
+    are ignored.
+    """
+    return _classified(docs).select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of similar ones, that with the smallest id.
+    """``docs`` with one row of each class of similar ones, one with the smallest id.
 
-    Rows repeated under one id stay or go together.
+    Rows without words or without an id stay.
     """
-    extra = stored(similar_documents(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id"), "ngram-extra")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(_classified(docs).select("doc_id", "set_key", "component", "class_id"), "ngram-classes")
+    extra = stored(rows.where(F.col("doc_id") != F.col("class_id")).select("doc_id"), "ngram-extra")
+    repeated = stored(rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where(F.col("count") > 1)
+                      .select("doc_id"), "ngram-repeated")
+    if repeated.isEmpty():
+        return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+
+    # An id with several rows doesn't say which of them stays; their texts do.
+    @F.pandas_udf("binary")
+    def key(texts: pd.Series) -> pd.Series:
+        hashes = WordHashes()
+        return pd.Series([set_key(shingles(t, hashes)) for t in texts], dtype=object)
+
+    first = rows.where(F.col("doc_id") == F.col("class_id")).join(repeated, "doc_id", "left_semi") \
+        .groupBy("component").agg(F.min("doc_id").alias("doc_id"), F.min("set_key").alias("set_key"))
+    several = docs.join(repeated, "doc_id", "left_semi").withColumn("set_key", key(F.coalesce("text", F.lit(""))))
+    kept = several.where(F.col("set_key").isNotNull()).dropDuplicates(["doc_id", "set_key"]) \
+        .join(first, ["doc_id", "set_key"], "left_semi").unionByName(several.where(F.col("set_key").isNull()))
+    return docs.join(extra.unionByName(repeated), "doc_id", "left_anti").select(*docs.columns) \
+        .unionByName(kept.select(*docs.columns))
 
 
 def similar_documents_job(spark: SparkSession, source: str) -> DataFrame:

@@ -108,6 +108,17 @@ def test_similar_documents_match_all_pairs(docs, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_one_id_with_several_texts(spark):
+    rng = np.random.default_rng(11)
+    a, b = prose(rng, 100), prose(rng, 100)
+    rows = [(1, a), (1, b), (2, a + " more"), (3, b + " more"), (4, b + " other"), (5, "alone"), (5, "alone"), (6, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, ngram_join.similar_documents(docs).collect())) == [
+        (1, 1, 1), (1, 1, 2), (2, 1, 1), (3, 1, 2), (4, 1, 2), (5, 5, 1), (5, 5, 1), (6, 6, 0), (6, 6, 0)]
+    kept = Counter(map(tuple, ngram_join.drop_similar(docs).collect()))
+    assert kept == {(1, a): 1, (1, b): 1, (5, "alone"): 1, (6, None): 2}
+
+
 def test_large_buckets_are_compared_in_blocks(docs, monkeypatch):
     whole = sorted(map(tuple, ngram_join.similar_documents(docs).collect()))
     monkeypatch.setattr(ngram_join, "BLOCK", 3)
