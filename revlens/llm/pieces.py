@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -28,8 +29,10 @@ from revlens.llm.corpus import read_table
 #: What the library writes for a blank.
 BLANK = "▁"
 #: Words and pairs of pieces that a task remembers before it starts afresh, and the longest such word.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 REMEMBERED_LENGTH = 64
+#: Score of a pair that is no piece.
+NEVER = -np.inf
 
 
 class PieceEncoder(dict):
@@ -43,44 +46,72 @@ class PieceEncoder(dict):
         self.scores = {piece: p.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.fits: dict[tuple[str, str], bool] = {}
-        # Only pieces that their own merging ends in can be part of an encoding.
+        self.merges: dict[str, tuple[list[float], list[str], list[str]]] = {}
+        # Only pieces that their own merging ends in can be part of an encoding.  Single characters always can.
         self.pieces = ahocorasick.Automaton()
         for piece in self.ids:
-            if self.merged(piece) == [piece]:
+            self.merges[piece] = merges = self.merging(piece)
+            if merges[1][-1] == piece and len(piece) > 1:
                 self.pieces.add_word(piece, len(piece))
         self.pieces.make_automaton()
-        longer = [piece for piece in self.ids if len(piece) > 1]
-        letters = re.escape("".join(sorted(set("".join(longer)) - {BLANK})))
-        spanning = any(BLANK in piece.lstrip(BLANK) for piece in longer)
-        self.words = re.compile("(?s).+" if spanning else f"(?s){BLANK}*[{letters}]+|{BLANK}+|.").findall
+        self.words = self._word_pattern().findall
 
-    def merged(self, text: str) -> list[str]:
-        """The symbols that merging ends in."""
+    def _word_pattern(self) -> re.Pattern:
+        longer = [piece for piece in self.ids if len(piece) > 1]
+        if any(BLANK in piece.lstrip(BLANK) for piece in longer):
+            return re.compile("(?s).+")
+        marks = {c for c in "".join(longer) if c != BLANK and not c.isalpha()}
+        letters = set("".join(longer)) - marks - {BLANK}
+        if any(not (letters.isdisjoint(piece) or marks.isdisjoint(piece)) for piece in longer):
+            letters, marks = letters | marks, set()
+        runs = [f"{BLANK}*[{re.escape(''.join(sorted(group)))}]+" for group in (letters, marks) if group]
+        return re.compile("|".join(["(?s)" + runs[0], *runs[1:], f"{BLANK}+", "."]))
+
+    def merging(self, text: str) -> tuple[list[float], list[str], list[str]]:
+        """How ``text`` merges by itself: each merge's score, and the first and the last symbol ahead of it."""
         symbols = list(text)
-        while len(symbols) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])))
-            if score == -np.inf:
-                break
-            symbols[-at:2 - at] = [symbols[-at] + symbols[1 - at]]
-        return symbols
+        scores, firsts, lasts = [], [], []
+        while True:
+            firsts.append(symbols[0])
+            lasts.append(symbols[-1])
+            found = [self.scores.get(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+            scores.append(max(found, default=NEVER))
+            if scores[-1] == NEVER:
+                return scores, firsts, lasts
+            at = found.index(scores[-1])
+            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
 
     def compatible(self, left: str, right: str) -> bool:
-        """Whether the two pieces stay as they are when their characters are merged anew."""
+        """Whether the two pieces stay as they are when their characters are merged anew.
+
+        Each merges as it does by itself until a pair across their border comes first.
+        """
         pair = left, right
         if pair not in self.fits:
             if len(self.fits) > REMEMBERED:
                 self.fits.clear()
-            self.fits[pair] = self.merged(left + right) == [left, right]
+            left_scores, _, lasts = self.merges.get(left) or self.merging(left)
+            right_scores, firsts, _ = self.merges.get(right) or self.merging(right)
+            i = j = 0
+            while True:
+                across = self.scores.get(lasts[i] + firsts[j], NEVER)
+                best = max(left_scores[i], across, right_scores[j])
+                if best == NEVER or across == best > left_scores[i]:
+                    break
+                if left_scores[i] == best:
+                    i += 1
+                else:
+                    j += 1
+            self.fits[pair] = best == NEVER
         return self.fits[pair]
 
     def split(self, word: str) -> list[str]:
         """The pieces of ``word``; a character that is no piece stands for itself."""
-        lengths: list[list[int]] = [[] for _ in word]
+        if word in self.ids and self.merges[word][1][-1] == word:
+            return [word]
+        lengths = [[1] for _ in word]
         for end, length in self.pieces.iter(word):
             lengths[end + 1 - length].append(length)  # ends only grow, so the longest comes last
-        for at, found in enumerate(lengths):
-            if not found:
-                found.append(1)
         failed = bytearray(len(word) + 1)
         taken: list[str] = []
         tries = [len(lengths[0])]  # of the pieces that start where the last one taken ends
@@ -106,7 +137,7 @@ class PieceEncoder(dict):
         for piece in self.split(word):
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        packed = np.array(ids, dtype=np.int32).tobytes()
+        packed = array("i", ids).tobytes()
         if len(word) <= REMEMBERED_LENGTH:
             self[word] = packed
         return packed
