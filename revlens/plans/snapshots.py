@@ -18,15 +18,20 @@ from revlens.operators.merge import DELIVERED, stacked_base, stacked_updates, up
 from revlens.sources import landing, tables, versioned
 
 
-def delivered_updates(parsed: DataFrame, dataset: str) -> DataFrame:
-    """Valid lines of ``dataset`` as typed rows with per-field presence."""
-    _, key, schema = schemas.DATASETS[dataset]
+def delivered_rows(parsed: DataFrame, dataset: str) -> DataFrame:
+    """Valid lines of ``dataset`` as typed rows, with ``_set_<field>`` where the line holds the field."""
+    _, _, schema = schemas.DATASETS[dataset]
     valid = parsed.where((F.col("dataset") == dataset) & F.col("reason").isNull())
     present = {f.name: landing.field_present(F.col("v"), f.name).alias(f"_set_{f.name}")
                for f in schema.fields}
-    typed = valid.select(*[landing.typed_field(F.col("v"), f) for f in schema.fields],
-                         *present.values(), "received_at", "file", "line_no")
-    return stacked_updates(typed, key, schema,
+    return valid.select(*[landing.typed_field(F.col("v"), f) for f in schema.fields],
+                        *present.values(), "received_at", "file", "line_no")
+
+
+def delivered_updates(parsed: DataFrame, dataset: str) -> DataFrame:
+    """Valid lines of ``dataset``, each field with the delivery that sets it."""
+    _, key, schema = schemas.DATASETS[dataset]
+    return stacked_updates(delivered_rows(parsed, dataset), key, schema,
                            {f.name: F.col(f"_set_{f.name}") for f in schema.fields})
 
 
