@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from revlens.ml.split import in_test_set
 from revlens.operators.indexing import frequency_index
+from revlens.operators.rewritten import RewrittenTable
 from revlens.session import new_work_folder
 from revlens.sources import tables
 
@@ -29,6 +30,8 @@ MAX_ITER = 8
 SEED = 42
 #: Ratings that one block of users or businesses should hold.
 RATINGS_PER_BLOCK = 1_000_000
+#: Every task keeps a buffer for each block of the other side, so their number is bounded.
+MAX_BLOCKS = 500
 
 
 @dataclass
@@ -61,16 +64,19 @@ class Recommender:
         """Top ``k`` businesses per known user: ``user_id, rank, business_id,
         score``; equal scores rank the smaller business id first.
 
-        The model cuts ties as it likes, so the lists are made longer until
-        no user's k-th score reaches the end of the list.
+        The model cuts ties as it likes, so lists are a little longer than needed.
+        They are stored, and all pairs are scored again, for longer lists,
+        only if some user's k-th score reaches the end of the list.
         """
         size, known = k + 10, self.businesses.count()
-        while size < known:
-            scores = self.als.recommendForAllUsers(size).select("recommendations.rating")
-            if not scores.where(F.get("rating", F.lit(k - 1)) == F.get("rating", F.lit(size - 1))).limit(1).count():
+        lists = RewrittenTable(self.users.sparkSession, "recommendations")
+        while True:
+            scored = lists.replace(self.als.recommendForAllUsers(min(size, known)))
+            rating = F.col("recommendations.rating")
+            if size >= known or scored.where(F.get(rating, F.lit(k - 1)) == F.get(rating, F.lit(size - 1))).isEmpty():
                 break
             size *= 2
-        recs = (self.als.recommendForAllUsers(min(size, known))
+        recs = (scored
                 .select(F.col("user_index"), F.explode("recommendations").alias("r"))
                 .select("user_index", F.col("r.business_index").alias("business_index"),
                         F.col("r.rating").cast("double").alias("score")))
@@ -89,8 +95,9 @@ def rating_rows(reviews: DataFrame) -> DataFrame:
 
 def rating_blocks(ratings: int) -> int:
     """Blocks that users and businesses are divided into, so that a task
-    holds about :data:`RATINGS_PER_BLOCK` ratings however many there are."""
-    return max(10, -(-ratings // RATINGS_PER_BLOCK))
+    holds about :data:`RATINGS_PER_BLOCK` ratings, until there are
+    :data:`MAX_BLOCKS`; beyond that blocks grow with the ratings."""
+    return min(MAX_BLOCKS, max(10, -(-ratings // RATINGS_PER_BLOCK)))
 
 
 def als_estimator(rank: int = RANK, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER,

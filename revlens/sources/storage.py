@@ -56,10 +56,16 @@ def copy_table(df: DataFrame, uri: str, fmt: str = "parquet", mode: str = "overw
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "json", schema=None,
-               options: dict[str, str] | None = None, persist: bool = False) -> DataFrame:
+               options: dict[str, str] | None = None, persist: bool = False, limit: int | None = None) -> DataFrame:
     """Read a table of any Spark format with retries; ``persist`` caches the
-    result for several reports."""
+    result for several reports, ``limit`` keeps any so many rows.
+
+    Give text formats a schema: it keeps the types and the columns that are
+    null throughout.  A location that can't be read raises an error that names it.
+    """
     df = load_with_retry(spark, path, fmt, schema, options)
+    if limit is not None:
+        df = df.limit(limit)
     if persist:
         from pyspark import StorageLevel
 

@@ -47,3 +47,9 @@ def write_next(df: DataFrame, root: str) -> int:
     version = found[-1] + 1 if found else 0
     df.write.mode("overwrite").parquet(version_path(root, version))
     return version
+
+
+def mark(spark: SparkSession, folder: str, marker: str) -> None:
+    """Declare a version folder finished by an empty file named ``marker``."""
+    path, fs = _fs(spark, f"{folder}/{marker}")
+    fs.create(path, True).close()

@@ -101,3 +101,4 @@ def test_equal_scores_rank_the_smaller_business_first(spark):
 def test_blocks_grow_with_the_ratings():
     assert recommender.rating_blocks(1000) == 10
     assert recommender.rating_blocks(50 * recommender.RATINGS_PER_BLOCK) == 50
+    assert recommender.rating_blocks(10**12) == recommender.rating_blocks(10**13) == recommender.MAX_BLOCKS

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import types as T
 
 from revlens import schemas
-from revlens.plans import (business, checkins, daily_words, history, nearby, quality, reviews, snapshots, trending,
-                           users, words)
+from revlens.plans import (business, checkins, circles, daily_words, history, nearby, quality, reviewers, reviews,
+                           snapshots, trending, users, words)
 from revlens.sources import landing
 from revlens.plans.params import DEFAULT_AS_OF
 
@@ -68,6 +68,9 @@ CASES = {
                                  snapshots.merge_snapshots_sql("business")),
     "merge_user_snapshots": (snapshots.merge_user_snapshots_job, snapshots.merge_snapshots_sql("user")),
     "merge_daily_word_counts": (daily_words.merge_daily_word_counts_job, words.top_reviews_sql()),
+    "friend_triangles": (circles.friend_triangles_job, circles.FRIEND_TRIANGLES_SQL),
+    "reviewer_retention": (reviewers.reviewer_retention_job, reviewers.reviewer_retention_sql(AS_OF)),
+    "visits_around_reviews": (reviewers.visits_around_reviews_job, reviewers.VISITS_AROUND_REVIEWS_SQL),
     "nearby_competitors": (nearby.nearby_competitors_job, nearby.NEARBY_COMPETITORS_SQL),
     "business_listing_history": (history.business_listing_history_job, history.BUSINESS_LISTING_HISTORY_SQL),
     "reviews_with_listing_then": (history.reviews_with_listing_then_job, history.REVIEWS_WITH_LISTING_THEN_SQL),
