@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,9 +50,13 @@ Config = tuple[tuple[int, int], ...]  # (length, how many of it), longest first
 _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 #: Names of special tokens begin so, and Python takes these separators for white space.
 _SPECIAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
-#: Where the classes differ from the tokenizer's: numbers that aren't digits, and a capital sigma,
-#: whose lower case depends on its place.
-_UNUSUAL = {"Σ", *(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())}
+
+
+def _is_usual(char: str) -> bool:
+    """Whether Python treats the character as the tokenizer does.  It may not for numbers that aren't digits, for
+    characters newer than Python's tables, and for a capital sigma, whose lower case depends on its place."""
+    other_number = char.isalnum() and not char.isalpha() and not char.isdecimal()
+    return char != "Σ" and not other_number and unicodedata.category(char) != "Cn"
 
 
 def _byte_characters() -> dict[int, int]:
@@ -77,11 +81,12 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.merge = self.tokenizer.model.tokenize
         self.alphabet = _byte_characters()
+        self.usual: set[str] = set()
 
     def __missing__(self, word: str) -> bytes:
         tokens = []
         for piece in (word,) if word.isalpha() else _PIECE.findall(word):
-            if not piece.isascii():
+            if not (piece.isascii() and piece.isprintable()):
                 piece = piece.encode().decode("latin-1").translate(self.alphabet)
             tokens += self.merge(piece)
         ids = self[word] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
@@ -91,8 +96,15 @@ class WordIds(dict):
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def all_usual(self, text: str) -> bool:
+        for char in set(text) - self.usual:
+            if not _is_usual(char):
+                return False
+            self.usual.add(char)
+        return True
+
     def encode(self, text: str) -> bytes:
-        if any(mark in text for mark in _SPECIAL) or not (text.isascii() or _UNUSUAL.isdisjoint(text)):
+        if any(mark in text for mark in _SPECIAL) or not (text.isascii() or self.all_usual(text)):
             return self.whole(text)
         if len(self) > REMEMBERED_WORDS:
             self.clear()
@@ -113,8 +125,13 @@ def _words(tokenizer_json: Broadcast) -> WordIds:
     return _loaded[key]
 
 
+def text_key(text: Column) -> Column:
+    """Tells apart the texts of one id, of which there are two where a mix took only a part of the last one."""
+    return F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_key")
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: every document's ids, cut every ``capacity``.
+    """``doc_id, text_key, piece, start, length, ids_crc32``: every document's ids, cut every ``capacity``.
 
     The tokenizer's definition travels to the tasks, so executors need no copy of the file.
     """
@@ -126,19 +143,21 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
         words = _words(tokenizer_json)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 ids = words.encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [[]] * 5
+                    rows.append((doc_id, key, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], batch.schema.field(0).type), pa.array(columns[1], pa.int32()),
-                 *[pa.array(c, pa.int64()) for c in columns[2:]]], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [pa.array(columns[0], batch.schema.field(0).type), pa.array(columns[1], pa.int64()),
+                 pa.array(columns[2], pa.int32()), *[pa.array(c, pa.int64()) for c in columns[3:]]],
+                ["doc_id", "text_key", "piece", "start", "length", "ids_crc32"])
 
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("piece", T.IntegerType()),
+    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("text_key", T.LongType()),
+                           T.StructField("piece", T.IntegerType()),
                            *[T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32")]])
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return docs.select("doc_id", text_key(F.col("text")), "text").mapInArrow(cut, schema)
 
 
 # ---------------------------------------------------------------- the packing plan
@@ -271,9 +290,9 @@ def _tightened(plan: Counter[Config], capacity: int) -> Counter[Config]:
 # ---------------------------------------------------------------- placing the pieces
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` for every piece of ``docs``.
+    """``doc_id, text_key, piece, start, length, ids_crc32, sequence_id, offset`` for every piece of ``docs``.
 
-    A document's ids end with :data:`END_OF_DOCUMENT`; only documents longer than ``capacity`` are
+    ``doc_id`` and :func:`text_key` lead to the piece's text.  A document's ids end with :data:`END_OF_DOCUMENT`; only documents longer than ``capacity`` are
     cut.  A null text is an empty one and takes one id.  Repeated rows are packed each on its own;
     an empty table gives no rows; other columns are ignored.
     """
@@ -284,7 +303,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     sizes = bucketed.groupBy("length", "bucket").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    inside = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")
+    inside = Window.partitionBy("length", "bucket").orderBy("doc_id", "text_key", "piece")
     ranked = bucketed.withColumn("rank", F.row_number().over(inside) - 1).join(starts, ["length", "bucket"]) \
         .withColumn("rank", F.col("rank") + F.col("first"))
 

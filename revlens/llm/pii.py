@@ -26,13 +26,12 @@ from revlens.llm.corpus import read_table, with_text
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, index of the kind, end
 
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_NUMBER = re.compile(r"[0-9(][0-9().\x20-]{5,}[0-9]")
+_NUMBER = re.compile(r"[0-9().\x20-]{7,}")
 _NAME = re.compile(r"[A-Za-z0-9._%+-]{5,}")
 
 #: Log-potentials: of a pattern's own label, of any label for a mention without one, of two tied
@@ -43,6 +42,19 @@ NEAR = 40
 ROUNDS = 20
 
 
+def _names(text: str) -> Iterator[tuple[int, int]]:
+    """Where something like the name part of an address stands."""
+    return (m.span() for m in _NAME.finditer(text))
+
+
+def _numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Where at least seven characters of a number stand, from a digit or bracket to a digit."""
+    for m in _NUMBER.finditer(text):
+        start, end = m.end() - len(m[0].lstrip(").- ")), m.start() + len(m[0].rstrip("(). -"))
+        if end - start >= 7:
+            yield start, end
+
+
 def _luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2])) + sum(d * 2 - 9 * (d > 4) for d in map(int, digits[-2::-2]))
     return total % 10 == 0
@@ -102,16 +114,16 @@ def further_spans(text: str, known: list[Span]) -> list[Span]:
     taken = np.zeros(len(text) + 1, dtype=bool)
     for start, _, end in known:
         taken[start:end] = True
-    for pattern, kind in ((_NAME, 0), (_NUMBER, 2)) if any(k for _, k, _ in known) else ((_NAME, 0),):
+    for places, kind in ((_names, 0), (_numbers, 2)) if any(k for _, k, _ in known) else ((_names, 0),):
         if kind == 0 and not any(k == 0 for _, k, _ in known):
             continue
-        for m in pattern.finditer(text):
+        for start, end in places(text):
             # Only what shares its characters with another mention can take over a label.
-            keys = [k for k in _keys(m[0], kind) if len(k) > 5 and k in tied]
-            if keys and not taken[m.start():m.end()].any():
+            keys = [k for k in _keys(text[start:end], kind) if len(k) > 5 and k in tied]
+            if keys and not taken[start:end].any():
                 for key in keys:
                     tied[key].append(len(nodes))
-                nodes.append((m.start(), -1, m.end()))
+                nodes.append((start, -1, end))
     if len(nodes) == len(known):
         return []
 

@@ -199,8 +199,8 @@ def train_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                      ((rate[0] or 0) + 0.5) / (rate[1] + 1))
 
 
-def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1, of the whole text; a null text scores like an empty one.
+def score_texts(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` with ``column``, from 0 to 1, for the whole text; a null text scores like an empty one.
 
     Rows are scored one by one, so repeated rows and empty tables need no care; a column of that
     name is replaced.
@@ -214,7 +214,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in texts:
             yield pd.Series([model.score(words.count(text)) for text in batch], dtype="float64")
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(column, toxicity("text"))
 
 
 def score_documents_job(spark: SparkSession, source: str) -> DataFrame:
@@ -226,5 +226,8 @@ def score_documents_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score 0.5 or more."""
-    return score_texts(docs, train_model(docs, labels)).where(F.col("toxicity") < 0.5).drop("toxicity")
+    """``docs`` without the documents that score 0.5 or more.
+
+    Null and empty texts are scored too, repeated rows share their fate, and an empty table stays empty.
+    """
+    return score_texts(docs, train_model(docs, labels), "_toxicity").where(F.col("_toxicity") < 0.5).select(*docs.columns)
