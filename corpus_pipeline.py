@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before kept, and is written and read again in between,
-so a failed run resumes from the last stage that is complete.
+Each stage takes the documents that the one before kept, and is written and read again in between.
+A run that is given a folder keeps its stages there, and one that was stopped goes on after
+the last complete stage.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.llm import corpus, mixing, ngram_join, packing, pii, toxicity
+from revlens.session import new_work_folder
+from revlens.sources import versioned
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -45,9 +48,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source: str) -> DataFrame:
-    """All stages over the table ``documents`` below ``source``."""
+def run(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """All stages over the table ``documents`` below ``source``.
+
+    Each stage's table is the one at ``<root>/<stage>`` (see :mod:`revlens.sources.versioned`); without ``root`` that is a
+    new folder.  The packed pieces lead to their texts in the table of ``mix`` by ``doc_id`` and ``text_key``.
+    """
+    root = root or new_work_folder(spark, "corpus")
     docs = corpus.read_table(spark, source, "documents")
     for name, stage in STAGES:
-        docs = corpus.stored(stage(spark, docs, source), name)
+        table = f"{root}/{name}"
+        if not versioned.versions(spark, table):
+            versioned.write_next(stage(spark, docs, source), table)
+        docs = versioned.read_current(spark, table)
     return docs
