@@ -15,8 +15,8 @@ from revlens.llm.corpus import read_table, running_totals, stored
 
 #: Bits per dimension: each metadata column is quantised to 32 cells.
 BITS = 5
-#: A group of equal texts is kept in one shard if it takes at most this part of a shard.
-WHOLE_GROUP_SHARE = 0.01
+#: Part of a shard above which a group of equal texts is placed by itself.
+LARGE = 0.01
 
 
 def hilbert_steps(dims: int) -> list[tuple[int, int]]:
@@ -77,50 +77,85 @@ def _cell(column: str) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(F.col(column).cast("string"), F.lit("\0"))), F.lit(1 << BITS)).cast("int")
 
 
+def place_large_groups(groups: list[tuple[int, int]], share: float, shards: int) -> tuple[
+        list[tuple[int, float, float, int]], list[float]]:
+    """Shards for the groups ``(key, size)``, largest first into the emptiest shard, and the room that is left in each.
+
+    A group is placed as ``(key, from, to, shard)``.  Only one that is larger than a shard is
+    divided, into the parts of it from 0 to 1 that fill one shard after another.
+    """
+    room = [share] * shards
+    placed = []
+    for key, size in sorted(groups, key=lambda group: (-group[1], group[0])):
+        start, left = 0.0, float(size)
+        while left > 0:
+            shard = max(range(shards), key=lambda i: (room[i], -i))
+            part = min(left, room[shard]) if size > share and room[shard] > share / 1000 else left
+            end = 1.0 if part == left else start + part / size
+            placed.append((key, start, end, shard))
+            room[shard] -= part
+            start, left = end, left - part
+    return placed, room
+
+
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs``.
 
     ``size`` is the text's UTF-8 bytes plus 1, so a null text counts 1 like an empty one.  Shards
-    have nearly equal total sizes.  Equal texts lie side by side and share a shard unless their
-    group is larger than :data:`WHOLE_GROUP_SHARE` of one.  ``slot`` numbers each shard's rows from
-    0 along the curve.  Repeated rows get slots of their own; an empty table gives no rows; other
+    have nearly equal total sizes.  Equal texts share a shard unless together they are larger than one.  Texts
+    with many copies are placed first, of which there are at most ``shards`` / :data:`LARGE`; the curve
+    of all others is cut to the room that these leave.  ``slot`` numbers each shard's rows from 0
+    along the curve.  Repeated rows get slots of their own; an empty table gives no rows; other
     columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_key"), "lang", "source"), "shard-sizes")
-    groups = rows.groupBy("text_key").agg(
+    sums = rows.groupBy("text_key").agg(
         F.sum("size").alias("group_size"), F.min("lang").alias("lang"), F.min("source").alias("source"),
         F.min("size").alias("least"))
     magnitude = F.least(F.floor(F.log2(F.col("least").cast("double")) * 1.5), F.lit((1 << BITS) - 1)).cast("int")
-    placed = groups.select("text_key", "group_size", hilbert_index(
-        [_cell("source"), _cell("lang"), magnitude], BITS).alias("curve"))
-    along = ["curve", "text_key", "doc_id"]
-    ordered = running_totals(
-        rows.drop("lang", "source").join(placed, "text_key").withColumn("row", F.lit(1).cast("long")),
-        [F.col(c).asc_nulls_last() for c in along], ["size", "row"], name="shard-order")
-    ordered = stored(ordered, "shard-positions")
-
-    total = ordered.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    # Share boundary k lies in the row whose size covers it: one row for each boundary.
-    passed = F.floor((F.col("before_size") + F.col("size")) * shards / F.lit(max(total, 1)))
-    cuts = [r for r in ordered.where(passed > F.floor(F.col("before_size") * shards / F.lit(max(total, 1))))
-            .select(*along, "group_size", "before_row", F.least(passed, F.lit(shards - 1)).alias("last"),
-                    (F.floor(F.col("before_size") * shards / F.lit(max(total, 1))) + 1).alias("first")).collect()]
-    shard = F.lit(0)
-    for cut in cuts:
-        crossed = max(0, cut["last"] - cut["first"] + 1)
-        after_group = (F.col("curve") > cut["curve"]) | (
-            (F.col("curve") == cut["curve"]) & (F.col("text_key") > cut["text_key"]))
-        in_group = (F.col("curve") == cut["curve"]) & (F.col("text_key") == cut["text_key"])
-        whole = cut["group_size"] * shards <= WHOLE_GROUP_SHARE * total
-        after = after_group if whole else after_group | (in_group & (F.col("before_row") > cut["before_row"]))
-        shard = shard + F.when(after, crossed).otherwise(0)
-    sharded = ordered.withColumn("shard", shard.cast("int"))
-    first_rows = sharded.groupBy("shard").agg(F.min("before_row").alias("first_row"))
-    return sharded.join(first_rows, "shard").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("before_row") - F.col("first_row")).alias("slot"))
+    groups = stored(sums.select("text_key", "group_size", hilbert_index(
+        [_cell("source"), _cell("lang"), magnitude], BITS).alias("curve")), "shard-groups")
+    share = (groups.agg(F.sum("group_size")).first()[0] or 0) / shards
+    is_large = F.col("group_size") > LARGE * share
+    large = groups.where(is_large).collect()
+    placed, room = place_large_groups([(g["text_key"], g["group_size"]) for g in large], share, shards)
+
+    # Each of the others goes where its middle lies, so a cut never divides one.
+    along = running_totals(groups.where(~is_large), [F.col("curve"), F.col("text_key")], ["group_size"], name="shard-curve")
+    free = [max(r, 0.0) for r in room]
+    rest = share * shards - sum(g["group_size"] for g in large)
+    middle = F.col("before_group_size") + F.col("group_size") / 2
+    shard = sum((F.when(middle >= rest * sum(free[:i]) / (sum(free) or 1.0), 1).otherwise(0) for i in range(1, shards)), F.lit(0))
+    of_small = along.select("text_key", "curve", shard.alias("shard"))
+
+    # The copies of a frequent text stay where they are: its place is sent to them.
+    curves, sizes = ({g["text_key"]: g[c] for g in large} for c in ("curve", "group_size"))
+    places = F.array(*[F.struct(F.lit(key).cast("long").alias("text_key"), F.lit(start).alias("start"), F.lit(end).alias("end"),
+                                F.lit(sizes[key]).cast("long").alias("group_size"), F.lit(curves[key]).cast("long").alias("curve"), F.lit(shard).alias("shard"))
+                       for key, start, end, shard in placed])
+    kept = ["doc_id", "size", "text_crc32", "text_key", "curve", "shard"]
+    if placed:
+        of_large = F.broadcast(docs.sparkSession.range(1).select(F.inline(places)))
+        divided = F.col("text_key").isin([key for key, _, end, _ in placed if end < 1])
+        in_large = rows.where(~divided).join(of_large, "text_key").select(kept)
+        if any(end < 1 for _, _, end, _ in placed):
+            # Copies are equally long, so a copy's number tells which part of its group it is in.
+            copies = running_totals(rows.where(divided).withColumn("row", F.lit(1).cast("long")),
+                                    [F.col("doc_id").asc_nulls_last()], ["row"], ["text_key"], name="shard-copies")
+            part = (F.col("before_row") + 0.5) * F.col("size") / F.col("group_size")
+            in_large = in_large.unionAll(copies.join(of_large, "text_key").where(
+                (part >= F.col("start")) & (part < F.col("end"))).select(kept))
+        others = rows.join(of_large.select("text_key").distinct(), "text_key", "left_anti")
+        everything = others.join(of_small, "text_key").select(kept).unionAll(in_large)
+    else:
+        everything = rows.join(of_small, "text_key").select(kept)
+    numbered = running_totals(everything.withColumn("row", F.lit(1).cast("long")),
+                              [F.col(c).asc_nulls_last() for c in ("curve", "text_key", "doc_id")], ["row"], ["shard"],
+                              name="shard-order")
+    return numbered.select("doc_id", "size", "text_crc32", F.col("shard").cast("int"), F.col("before_row").alias("slot"))
 
 
 def shard_documents_job(spark: SparkSession, source: str) -> DataFrame:

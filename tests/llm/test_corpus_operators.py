@@ -63,6 +63,27 @@ def test_shards_are_balanced_and_numbered(docs, empty):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(sizes.values()) - min(sizes.values()) <= 2 * max(r["size"] for r in rows)
     assert sharding.shard_documents(empty).count() == 0
+    text = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    homes = defaultdict(set)
+    for r in rows:
+        homes[text[r["doc_id"]]].add(r["shard"])
+    assert all(len(shards) == 1 for shards in homes.values())
+
+
+def test_only_a_group_larger_than_a_shard_is_divided(spark):
+    copies = [(i, "frequent text") for i in range(3000)] + [(3000 + i, "often") for i in range(900)]
+    others = [(5000 + i, f"text {i % 700}") for i in range(2000)]
+    docs = spark.createDataFrame([(*r, "en", None, 0, 0, "") for r in copies + others], SCHEMA).repartition(5)
+    rows = sharding.shard_documents(docs, 6).collect()
+    assert len(rows) == len(copies) + len(others) == len({r["doc_id"] for r in rows})
+    sizes, homes, slots = Counter(), defaultdict(set), defaultdict(list)
+    for r in rows:
+        sizes[r["shard"]] += r["size"]
+        slots[r["shard"]].append(r["slot"])
+        homes[r["text_crc32"]].add(r["shard"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+    assert [len(shards) > 1 for shards in homes.values()].count(True) == 1
 
 
 def test_mix_meets_its_targets(docs, empty):
