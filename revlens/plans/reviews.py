@@ -231,10 +231,11 @@ def city_business_stats(businesses: DataFrame) -> DataFrame:
 
 def review_length_by_stars(reviews: DataFrame) -> DataFrame:
     """Text length statistics (in characters) per stars value."""
-    n = F.length("text")
-    return (distinct_reviews(reviews, "stars", "text").groupBy("stars")
-            .agg(F.count(F.lit(1)).alias("reviews"), F.count("text").alias("with_text"),
-                 F.avg(n).alias("mean_chars"), F.max(n).alias("max_chars")))
+    # The length is taken first, so texts stay out of the exchange that merges copies.
+    measured = reviews.select("review_id", "stars", F.length("text").alias("n"))
+    return (distinct_reviews(measured, "stars", "n").groupBy("stars")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count("n").alias("with_text"),
+                 F.avg("n").alias("mean_chars"), F.max("n").alias("max_chars")))
 
 
 def review_enrichment(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from revlens.functions.lists import computed_once
 from revlens.functions.text import english_stop_words, is_stop_word, model_tokens, report_words
 from revlens.sources import tables
 from revlens.sources.reports import publish_report
@@ -73,20 +74,30 @@ def word_sentiment_counts(reviews: DataFrame) -> DataFrame:
                  F.count(F.when(~pos, 1)).alias("negative")))
 
 
+def tokens_per_review(reviews: DataFrame, *columns: str) -> DataFrame:
+    """``review_id``, ``columns``, ``token`` and ``n``, its occurrences in the review.
+
+    Copies of a review are identical rows and count once, yet no text is exchanged to merge them: a row
+    marks the first of its equal tokens, so the marks tell how many copies were counted.
+    """
+    # In sorted order equal tokens are neighbours.
+    rows = computed_once(reviews.where(F.col("text").isNotNull()).select("review_id", *columns, "text"),
+                         "tokens", F.array_sort(model_tokens(F.col("text"))))
+    marked = F.transform("tokens", lambda token, i: F.struct(
+        token.alias("token"), (~token.eqNullSafe(F.get("tokens", i - 1))).cast("int").alias("first")))
+    return (rows.select("review_id", *columns, F.inline(marked)).groupBy("review_id", *columns, "token")
+            .agg((F.count(F.lit(1)) / F.sum("first")).cast("long").alias("n")))
+
+
 def word_document_frequency(reviews: DataFrame) -> DataFrame:
     """Per model token, the number of distinct reviews containing it and its
     total occurrences.
 
-    Reviews are de-duplicated by id, reduced to (review, token, occurrences)
-    and then aggregated by token; the partial aggregate keeps common tokens
-    from piling up in one task.  Repeated review rows count once.
+    Reviews are reduced to (review, token, occurrences) and then aggregated
+    by token; the partial aggregate keeps common tokens from piling up in
+    one task.  Repeated review rows count once.
     """
-    # Copies of a review are identical rows, so a distinct keeps one each.
-    distinct_reviews = reviews.where(F.col("text").isNotNull()).select("review_id", "text").distinct()
-    per_review = distinct_reviews.select(
-        "review_id", F.explode(model_tokens(F.col("text"))).alias("token"))
-    per_doc = per_review.groupBy("review_id", "token").agg(F.count(F.lit(1)).alias("n"))
-    return (per_doc.groupBy("token")
+    return (tokens_per_review(reviews).groupBy("token")
             .agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("occurrences")))
 
 
@@ -100,10 +111,7 @@ def business_keywords(reviews: DataFrame, k: int = 10, min_documents: int = 5) -
     """
     written = reviews.where(F.col("text").isNotNull())
     total = written.agg(F.count_distinct("review_id")).first()[0]
-    per_review = (written.select("review_id", "business_id", "text").distinct()
-                  .select("review_id", "business_id", F.explode(model_tokens(F.col("text"))).alias("token"))
-                  .groupBy("review_id", "business_id", "token").agg(F.count(F.lit(1)).alias("n")))
-    per_business = per_review.groupBy("business_id", "token").agg(
+    per_business = tokens_per_review(reviews, "business_id").groupBy("business_id", "token").agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("documents"))
     per_token = (per_business.groupBy("token").agg(F.sum("documents").alias("d"))
                  .where(F.col("d") >= min_documents))
