@@ -29,7 +29,7 @@ from revlens.llm.corpus import read_table
 #: What the library writes for a blank.
 BLANK = "▁"
 #: Words and pairs of pieces that a task remembers before it starts afresh, and the longest such word.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 REMEMBERED_LENGTH = 64
 #: Score of a pair that is no piece.
 NEVER = -np.inf
@@ -43,8 +43,10 @@ class PieceEncoder(dict):
         self.processor = p = SentencePieceProcessor(model_proto=model)
         kinds = (p.is_byte, p.is_control, p.is_unknown)
         self.ids = {p.id_to_piece(i): i for i in range(p.get_piece_size()) if not any(kind(i) for kind in kinds)}
+        self.packed = {piece: array("i", [i]).tobytes() for piece, i in self.ids.items()}
         self.scores = {piece: p.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.older: dict[str, bytes] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.merges: dict[str, tuple[list[float], list[str], list[str]]] = {}
         # Only pieces that their own merging ends in can be part of an encoding.  Single characters always can.
@@ -52,7 +54,7 @@ class PieceEncoder(dict):
         for piece in self.ids:
             self.merges[piece] = merges = self.merging(piece)
             if merges[1][-1] == piece and len(piece) > 1:
-                self.pieces.add_word(piece, len(piece))
+                self.pieces.add_word(piece, piece)
         self.pieces.make_automaton()
         self.words = self._word_pattern().findall
 
@@ -107,37 +109,37 @@ class PieceEncoder(dict):
 
     def split(self, word: str) -> list[str]:
         """The pieces of ``word``; a character that is no piece stands for itself."""
-        if word in self.ids and self.merges[word][1][-1] == word:
-            return [word]
-        lengths = [[1] for _ in word]
-        for end, length in self.pieces.iter(word):
-            lengths[end + 1 - length].append(length)  # ends only grow, so the longest comes last
+        matches = [[char] for char in word]
+        for end, piece in self.pieces.iter(word):
+            matches[end + 1 - len(piece)].append(piece)  # ends only grow, so the longest comes last
         failed = bytearray(len(word) + 1)
-        taken: list[str] = []
-        tries = [len(lengths[0])]  # of the pieces that start where the last one taken ends
-        at = 0
+        fits, taken, last, at = self.fits, [], None, 0
         while at < len(word):
-            while tries[-1]:
-                tries[-1] -= 1
-                end = at + lengths[at][tries[-1]]
-                piece = word[at:end]
-                if not failed[end] and (not taken or self.compatible(taken[-1], piece)):
-                    taken.append(piece)
-                    at = end
-                    tries.append(len(lengths[at]) if at < len(word) else 0)
-                    break
+            options = matches[at]
+            while options:
+                piece = options.pop()
+                end = at + len(piece)
+                if failed[end]:
+                    continue
+                if last is not None:
+                    known = fits.get((last, piece))
+                    if not (self.compatible(last, piece) if known is None else known):
+                        continue
+                taken.append(piece)
+                last, at = piece, end
+                break
             else:
                 failed[at] = 1
-                tries.pop()
                 at -= len(taken.pop())
+                last = taken[-1] if taken else None
         return taken
 
     def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(word):
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        packed = array("i", ids).tobytes()
+        if (packed := self.older.get(word)) is not None:
+            self[word] = packed
+            return packed
+        packed = b"".join([self.packed.get(piece) or array("i", [self.bytes[b] for b in piece.encode()]).tobytes()
+                           for piece in self.split(word)])
         if len(word) <= REMEMBERED_LENGTH:
             self[word] = packed
         return packed
@@ -145,6 +147,8 @@ class PieceEncoder(dict):
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` and the id that ends it."""
         if len(self) > REMEMBERED:
+            # Words that are met again move over from the older ones; the others are forgotten next time.
+            self.older = dict(self)
             self.clear()
         end = np.int32(self.processor.eos_id()).tobytes()
         return b"".join([*map(self.__getitem__, self.words(self.processor.normalize(text))), end])
