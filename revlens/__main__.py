@@ -1,6 +1,8 @@
 """Command line for the batch jobs.
 
     python -m revlens run-all --source S --sink K [--as-of D] [--mode overwrite]
+    python -m revlens run --job business|checkins|words|users|trending|classifier|recommender --source S --sink K
+    python -m revlens refresh --source S --root R [--as-of D]
     python -m revlens land --source S --root R
     python -m revlens land-json --source S --root R
     python -m revlens merge --dataset business|user --source S --target T
@@ -26,6 +28,16 @@ def _parser() -> argparse.ArgumentParser:
     run_all.add_argument("--sink", required=True, help="root folder for reports and models")
     run_all.add_argument("--as-of", default=None, help="report date yyyy-MM-dd")
     run_all.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
+    run = sub.add_parser("run", help="write the reports of one job, or train one model")
+    run.add_argument("--job", required=True, choices=["business", "checkins", "words", "users", "trending", "classifier",
+                                                      "recommender"])
+    run.add_argument("--source", required=True)
+    run.add_argument("--sink", required=True, help="root folder for reports, or the model's folder")
+    run.add_argument("--as-of", default=None, help="report date yyyy-MM-dd")
+    refresh = sub.add_parser("refresh", help="apply delivered lines and write the reports anew")
+    refresh.add_argument("--source", required=True)
+    refresh.add_argument("--root", required=True, help="folder for the refreshed tables and reports")
+    refresh.add_argument("--as-of", default=None, help="report date yyyy-MM-dd")
     land = sub.add_parser("land", help="land raw delivered lines as typed tables")
     land.add_argument("--source", required=True)
     land.add_argument("--root", required=True, help="folder for landed and quarantined tables")
@@ -46,7 +58,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_job(spark, args) -> list[tuple]:
+    from revlens.ml import classifier, recommender
+    from revlens.plans import jobs, trending, users
+
+    whole = {"business": jobs.run_business_reports, "checkins": jobs.run_checkin_reports, "words": jobs.run_review_word_reports,
+             "classifier": classifier.train_review_classifier_job, "recommender": recommender.train_review_recommender_job}
+    if args.job in whole:
+        return whole[args.job](spark, args.source, args.sink).collect()
+    dated = {"users": users.user_details_job, "trending": trending.trending_businesses_job}
+    return [("rows", dated[args.job](spark, args.source, as_of=args.as_of, sink=args.sink).count())]
+
+
 def _run(spark, args) -> list[tuple]:
+    if args.command == "run":
+        return _run_job(spark, args)
+    if args.command == "refresh":
+        from revlens.plans.refresh import refresh_reports_from_deliveries
+
+        return refresh_reports_from_deliveries(spark, args.source, args.root, args.as_of).collect()
     if args.command == "run-all":
         from revlens.plans.jobs import run_all_jobs
 

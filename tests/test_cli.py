@@ -39,3 +39,12 @@ def test_land_and_merge_commands(data_root, scratch):
     done = run_cli("merge", "--dataset", "business", "--source", source, "--target", target)
     assert done.returncode == 0, done.stderr[-2000:]
     assert os.path.isdir(os.path.join(target, "versions"))
+
+
+def test_single_jobs(spark, scratch):
+    source = fx.write_source(spark, os.path.join(scratch, "source"))
+    sink = os.path.join(scratch, "out")
+    done = run_cli("run", "--job", "trending", "--source", source, "--sink", sink, "--as-of", fx.AS_OF.isoformat())
+    assert done.returncode == 0 and done.stdout.strip() == "rows\t1", done.stderr[-2000:]
+    done = run_cli("run", "--job", "checkins", "--source", source, "--sink", sink)
+    assert sorted(os.listdir(sink)) == ["business_checkins", "checkin_stats", "trending_businesses"], done.stderr[-2000:]
