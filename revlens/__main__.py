@@ -3,6 +3,8 @@
     python -m revlens run-all --source S --sink K [--as-of D] [--mode overwrite]
     python -m revlens run --job business|checkins|words|users|trending|classifier|recommender --source S --sink K
     python -m revlens refresh --source S --root R [--as-of D]
+    python -m revlens withdraw --source S --root R [--files F ...]
+    python -m revlens erase --source S --target T [--user-ids U ...]
     python -m revlens land --source S --root R
     python -m revlens land-json --source S --root R
     python -m revlens merge --dataset business|user --source S --target T
@@ -38,6 +40,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--source", required=True)
     refresh.add_argument("--root", required=True, help="folder for the refreshed tables and reports")
     refresh.add_argument("--as-of", default=None, help="report date yyyy-MM-dd")
+    withdraw = sub.add_parser("withdraw", help="take faulty delivered files back out of refreshed tables and reports")
+    withdraw.add_argument("--source", required=True)
+    withdraw.add_argument("--root", required=True, help="folder of the refreshed tables and reports")
+    withdraw.add_argument("--files", nargs="+", default=None, help="default: the last file of each dataset")
+    withdraw.add_argument("--as-of", default=None, help="report date yyyy-MM-dd")
+    erase = sub.add_parser("erase", help="write the tables without deleted user accounts")
+    erase.add_argument("--source", required=True)
+    erase.add_argument("--target", required=True, help="folder for the cleaned tables")
+    erase.add_argument("--user-ids", nargs="+", default=None, help="default: all accounts that are named but don't exist")
     land = sub.add_parser("land", help="land raw delivered lines as typed tables")
     land.add_argument("--source", required=True)
     land.add_argument("--root", required=True, help="folder for landed and quarantined tables")
@@ -77,6 +88,14 @@ def _run(spark, args) -> list[tuple]:
         from revlens.plans.refresh import refresh_reports_from_deliveries
 
         return refresh_reports_from_deliveries(spark, args.source, args.root, args.as_of).collect()
+    if args.command == "withdraw":
+        from revlens.plans.refresh import withdraw_deliveries
+
+        return withdraw_deliveries(spark, args.source, args.root, args.files, args.as_of).collect()
+    if args.command == "erase":
+        from revlens.plans.erasure import erase_users
+
+        return erase_users(spark, args.source, args.target, args.user_ids).collect()
     if args.command == "run-all":
         from revlens.plans.jobs import run_all_jobs
 

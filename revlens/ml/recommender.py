@@ -191,7 +191,9 @@ def evaluate(reviews: DataFrame, **params) -> DataFrame:
         "test_rows bigint, test_rmse double, baseline_rmse double")
 
 
-def _model(spark: SparkSession, reviews: DataFrame, model_path: str | None) -> Recommender:
+def load_or_train(reviews: DataFrame, model_path: str | None) -> Recommender:
+    """The model saved at ``model_path``, or without one a new model of ``reviews``."""
+    spark = reviews.sparkSession
     if model_path is None:
         model_path = f"{new_work_folder(spark, 'model')}/review_recommender_model"
         train_and_save(reviews, model_path)
@@ -211,13 +213,13 @@ def predict_ratings_job(spark: SparkSession, source: str, model_path: str | None
     reviews = tables.reviews(spark, source)
     pairs = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
              .select("user_id", "business_id").distinct())
-    return (_model(spark, reviews, model_path).predict(pairs)
+    return (load_or_train(reviews, model_path).predict(pairs)
             .select("user_id", "business_id", F.col("prediction").cast("double").alias("prediction")))
 
 
 def recommend_businesses_job(spark: SparkSession, source: str, k: int = 10,
                              model_path: str | None = None) -> DataFrame:
-    return _model(spark, tables.reviews(spark, source), model_path).recommend(k)
+    return load_or_train(tables.reviews(spark, source), model_path).recommend(k)
 
 
 def evaluate_review_recommender_job(spark: SparkSession, source: str) -> DataFrame:

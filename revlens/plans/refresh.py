@@ -3,10 +3,15 @@
 A refresh is one version folder with the updated tables, the reports over them and the quarantined
 lines.  It counts once its marker is written, which comes last, so readers never see new
 tables beside old reports, and a refresh that was stopped is simply done again.
+
+Faulty files can be withdrawn later: the next version then holds what the tables would be without them.
+Each version lists the files withdrawn so far, and refreshes leave them out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +28,7 @@ from revlens.sources.storage import load_with_retry
 #: Written into a version folder when everything else is there.
 COMPLETE = "_COMPLETE"
 CHANGE_SCHEMA = "report string, rows bigint, added bigint, removed bigint"
+WITHDRAWAL_SCHEMA = "table_name string, rows bigint, added bigint, removed bigint"
 
 
 def _with_history(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,6 +90,22 @@ def _report_schemas(spark: SparkSession, source: str, day) -> dict:
     return {name: df.schema for name, df in frames.items()}
 
 
+def _withdrawn_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files withdrawn up to the newest version below ``root``."""
+    found = versioned.versions(spark, root, COMPLETE)
+    if not found:
+        return spark.createDataFrame([], "file string")
+    return spark.read.parquet(f"{versioned.version_path(root, found[-1])}/withdrawn")
+
+
+def _write_version(spark: SparkSession, before: str, raw: DataFrame, withdrawn: DataFrame, target: str,
+                   day) -> list[tuple[str, int]]:
+    """Write the tables of ``before`` after the lines of ``raw`` that aren't ``withdrawn``, and their reports."""
+    withdrawn.write.mode("overwrite").parquet(f"{target}/withdrawn")
+    update_tables(spark, before, raw.join(withdrawn, "file", "left_anti"), target)
+    return jobs.run_report_jobs(spark, target, f"{target}/reports", day, mode="overwrite")
+
+
 def refresh_reports_from_deliveries(spark: SparkSession, source: str, root: str, as_of=None) -> DataFrame:
     """Apply the ``raw_lines`` of ``source`` to the newest tables below ``root`` and rewrite the reports.
 
@@ -99,9 +121,8 @@ def refresh_reports_from_deliveries(spark: SparkSession, source: str, root: str,
         before, old_reports = source, f"{root}/first_reports"
         jobs.run_report_jobs(spark, source, old_reports, day, mode="overwrite")
     target = versioned.version_path(root, found[-1] + 1 if found else 0)
-    update_tables(spark, before, tables.raw_lines(spark, source), target)
+    written = _write_version(spark, before, tables.raw_lines(spark, source), _withdrawn_files(spark, root), target, day)
     new_reports = f"{target}/reports"
-    written = jobs.run_report_jobs(spark, target, new_reports, day, mode="overwrite")
     columns = _report_schemas(spark, target, day)
     changes = [(name, rows, *changed_rows(*[reports.read_written_report(spark, reports.report_path(folder, name), columns[name])
                                             for folder in (old_reports, new_reports)])) for name, rows in written]
@@ -111,3 +132,41 @@ def refresh_reports_from_deliveries(spark: SparkSession, source: str, root: str,
 
 def refresh_reports_from_deliveries_job(spark: SparkSession, source: str, root: str | None = None, as_of=None) -> DataFrame:
     return refresh_reports_from_deliveries(spark, source, root or new_work_folder(spark, "refreshed"), as_of)
+
+
+def last_files(raw: DataFrame) -> DataFrame:
+    """``file``: for each dataset the one that holds its last line."""
+    return (raw.groupBy("dataset").agg(F.max_by("file", F.struct("received_at", "file", "line_no")).alias("file"))
+            .select("file").distinct())
+
+
+def withdraw_deliveries(spark: SparkSession, source: str, root: str, files: Iterable[str] | None = None,
+                        as_of=None) -> DataFrame:
+    """Write the next version below ``root`` as if ``files`` had never been delivered, reports included.
+
+    By default these are the :func:`last_files`.  The tables of ``source`` must be older than all deliveries: they
+    are built up again from the other files, so each field gets back the value it had before.  Without a
+    refresh below ``root``, the tables after all deliveries are the current ones.  Returns for each table its ``rows``
+    and how many were ``added`` and ``removed``; withdrawing the same files again changes nothing.
+    """
+    day, raw = resolve_as_of(spark, as_of), tables.raw_lines(spark, source)
+    found = versioned.versions(spark, root, COMPLETE)
+    if found:
+        current = versioned.version_path(root, found[-1])
+    else:
+        current = f"{root}/before_withdrawal"
+        update_tables(spark, source, raw, current)
+    named = last_files(raw) if files is None else spark.createDataFrame([(f,) for f in files], "file string")
+    target = versioned.version_path(root, found[-1] + 1 if found else 0)
+    _write_version(spark, source, raw, _withdrawn_files(spark, root).union(named).distinct(), target, day)
+    changes = []
+    for name, _, _ in schemas.DATASETS.values():
+        old, new = (tables.load_table(spark, folder, name) for folder in (current, target))
+        changes.append((name, new.count(), *changed_rows(old, new)))
+    versioned.mark(spark, target, COMPLETE)
+    return spark.createDataFrame(changes, WITHDRAWAL_SCHEMA)
+
+
+def withdraw_deliveries_job(spark: SparkSession, source: str, root: str | None = None, files: Iterable[str] | None = None,
+                            as_of=None) -> DataFrame:
+    return withdraw_deliveries(spark, source, root or new_work_folder(spark, "withdrawn"), files, as_of)

@@ -59,13 +59,17 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     ``reason`` a line is invalid (null when valid)."""
     # Rows with the same file and line number are identical copies, so a
     # hash distinct keeps each line once and merges copies map-side.
-    distinct = raw.select("file", "line_no", "received_at", "dataset", "line").distinct()
+    return with_values(raw.select("file", "line_no", "received_at", "dataset", "line").distinct())
+
+
+def with_values(lines: DataFrame) -> DataFrame:
+    """``lines``, copies included, with ``v`` and ``reason`` of :func:`parse_lines`."""
     # The parser stops after the first value, so a line is also read inside an
     # array and inside an object: both are well-formed only if nothing but the
     # one value stands between the brackets.
     listed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
     nested = F.try_parse_json(F.concat(F.lit('{"v":'), "line", F.lit("}")))
-    parsed = distinct.withColumn("v", F.when(nested.isNotNull(), F.variant_get(listed, "$[0]", "variant")))
+    parsed = lines.withColumn("v", F.when(nested.isNotNull(), F.variant_get(listed, "$[0]", "variant")))
     reason = F.when(F.col("v").isNull(), F.lit("not json"))
     reason = reason.when(~F.schema_of_variant(F.col("v")).startswith("OBJECT<"), F.lit("not an object"))
     for dataset, (_, key, schema) in schemas.DATASETS.items():
