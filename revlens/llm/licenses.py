@@ -1,13 +1,15 @@
-"""Licence notices in documents, found by their rarest words and confirmed by position.
+"""Licence notices and whole licences in documents, found by their rarest words and confirmed by position.
 
-Each notice is indexed by word and position.  The words of notices that a document contains are
+Each notice or licence text is indexed by word and position.  The words of notices that a document contains are
 ranked by how rare they are in the whole corpus; the rarest are looked up, and every place where they
 occur proposes where a notice would start.  Proposals on which enough words fall into place and whose
-key phrase stands there in full give a label.
+key phrases stand there in full give a label.  In a whole licence, names of holders may be longer or
+shorter than in the template, so its words may be a little off their places.
 """
 
 from __future__ import annotations
 
+import pkgutil
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -36,6 +38,18 @@ NOTICES = (
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     ("cc0", "released under cc0 1 0 universal", "cc0 1 0"),
 )
+#: Whole licences, in ``license_texts``: label, and the phrases that must be there word for word.
+LICENSES = {
+    "apache-2.0": ("apache license version 2 0", "unless required by applicable law"),
+    "bsd-2-clause": ("redistribution and use in source and binary forms", "redistributions in binary form must reproduce"),
+    "bsd-3-clause": ("used to endorse or promote products", "redistributions in binary form must reproduce"),
+    "isc": ("for any purpose with or without fee is hereby granted", "disclaims all warranties"),
+    "mit": ("permission is hereby granted free of charge", "shall be included in all copies or substantial portions"),
+    "unlicense": ("free and unencumbered software", "dedicate any and all copyright interest"),
+    "zlib": ("the origin of this software must not be misrepresented", "altered source versions must be plainly marked"),
+}
+#: Words of a template for each word that others may be off their places; short notices must fit exactly.
+WORDS_PER_SHIFT = 20
 #: How many of a document's rarest notice words are looked up for each notice it may hold.
 RARE_WORDS = 2
 #: Share of a notice's words that must be in place; more than any key phrase has, so that naming a licence isn't enough.
@@ -49,12 +63,42 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_TO_WORDS).split()
 
 
+Template = tuple[str, list[bytes], list[tuple[int, list[bytes]]]]
+
+
+def _place(words: list[bytes], phrase: list[bytes], first: int, last: int) -> int | None:
+    """Where ``phrase`` starts in ``words``, from ``first`` to ``last``."""
+    return next((i for i in range(max(first, 0), last + 1) if words[i:i + len(phrase)] == phrase), None)
+
+
+def templates() -> list[Template]:
+    """Label, words, and place and words of the key phrases of every notice and licence.
+
+    The first key phrase is where the search starts.
+    """
+    texts = [(label, notice, (key,)) for label, notice, key in NOTICES]
+    texts += [(label, pkgutil.get_data(__package__, f"license_texts/{label}.txt").decode(), keys) for label, keys in LICENSES.items()]
+    return [(label, (words := words_of(text)), [(_place(words, key, 0, len(words)), key) for key in map(words_of, keys)])
+            for label, text, keys in texts]
+
+
+def in_place(words: list[bytes], start: int, template: list[bytes], keys: list[tuple[int, list[bytes]]]) -> float:
+    """Share of the words of ``template`` that stand in ``words`` where they should if it began at ``start``.
+
+    0 if a key phrase is missing.
+    """
+    shift = len(template) // WORDS_PER_SHIFT
+    if any(_place(words, key, start + at - shift, start + at + shift) is None for at, key in keys):
+        return 0.0
+    return sum(w in words[max(start + i - shift, 0):max(start + i + shift + 1, 0)] for i, w in enumerate(template)) / len(template)
+
+
 class NoticeIndex:
     """Postings of the notices by word, and the rarity of their words in a corpus."""
 
     def __init__(self, documents_with: dict[bytes, int]):
         self.phrases = [(p.encode().split(), label) for p, label in PHRASES.items()]
-        self.notices = [(label, notice.encode().split(), key.encode().split()) for label, notice, key in NOTICES]
+        self.notices = templates()
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, notice, _) in enumerate(self.notices):
             for at, word in enumerate(notice):
@@ -65,12 +109,12 @@ class NoticeIndex:
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str], set[str], float]:
         """Places of the phrases, their labels, the notices' labels, and the score."""
         present = self.vocabulary.intersection(words)
-        likely = {n for n, (_, _, key) in enumerate(self.notices) if present.issuperset(key)}
+        likely = {n for n, (_, _, keys) in enumerate(self.notices) if all(present.issuperset(key) for _, key in keys)}
         phrases = [(p, label) for p, label in self.phrases if present.issuperset(p)]
         if not likely and not phrases:
             return [], set(), set(), 0.0
         rank = {w: i for i, w in enumerate(sorted(present, key=lambda w: (self.documents_with.get(w, 0), w)))}
-        rare = {n: set(sorted(set(self.notices[n][2]), key=rank.__getitem__)[:RARE_WORDS]) for n in likely}
+        rare = {n: set(sorted(set(self.notices[n][2][0][1]), key=rank.__getitem__)[:RARE_WORDS]) for n in likely}
         sought = set().union(*rare.values(), [min(p, key=rank.__getitem__) for p, _ in phrases])
         starts: set[tuple[int, int]] = set()
         places, base = [], set()
@@ -86,12 +130,11 @@ class NoticeIndex:
                         base.add(label)
         labels, score = set(), float(bool(places))
         for n, start in starts:
-            label, notice, key = self.notices[n]
-            begin = start + next(i for i in range(len(notice)) if notice[i:i + len(key)] == key)
-            in_place = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice)) / len(notice)
-            if begin >= 0 and words[begin:begin + len(key)] == key and in_place >= IN_PLACE:
+            label, notice, keys = self.notices[n]
+            share = in_place(words, start, notice, keys)
+            if share >= IN_PLACE:
                 labels.add(label)
-                score = max(score, in_place)
+                score = max(score, share)
         return places, base, labels, score
 
 

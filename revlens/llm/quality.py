@@ -8,6 +8,8 @@ rules then run in order of rejections per second, and a rejected document skips
 from __future__ import annotations
 
 import time
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -58,9 +60,39 @@ def _fragments(text: str, words: list[bytes]) -> bool:
     return sum(len(w) == 1 for w in words) > 0.5 * len(words)
 
 
-#: A rule rejects a text, given with its words, by returning true.
+def _odd_lengths(text: str, words: list[bytes]) -> bool:
+    return not 2 <= sum(map(len, text.split())) / len(words) <= 12
+
+
+def _lines(text: str) -> list[str]:
+    return [line for line in map(str.strip, text.split("\n")) if line]
+
+
+def _list_items(text: str, words: list[bytes]) -> bool:
+    lines = _lines(text)
+    return sum(line[0] in "-*•‣" for line in lines) > 0.9 * len(lines)
+
+
+def _cut_off(text: str, words: list[bytes]) -> bool:
+    lines = _lines(text)
+    return sum(line.endswith(("...", "…")) for line in lines) > 0.5 * len(lines)
+
+
+def _one_word(text: str, words: list[bytes]) -> bool:
+    return max(Counter(words).values()) > 0.3 * len(words)
+
+
+def _nothing_new(text: str, words: list[bytes]) -> bool:
+    whole = text.encode()
+    return len(zlib.compress(whole, 1)) < 0.15 * len(whole)
+
+
+#: A rule rejects a text, given with its words (at least one), by returning true.  The first take hardly any
+#: time, the last looks at every character several times.
 RULES: dict[str, Callable[[str, list[bytes]], bool]] = {
-    "mostly upper case": _shouts, "many symbols": _symbols, "mostly numbers": _numbers, "mostly single letters": _fragments}
+    "odd word lengths": _odd_lengths, "mostly list items": _list_items, "mostly cut-off lines": _cut_off,
+    "many symbols": _symbols, "mostly upper case": _shouts, "mostly numbers": _numbers, "mostly single letters": _fragments,
+    "one word over and over": _one_word, "hardly anything new": _nothing_new}
 
 
 def order_rules(docs: DataFrame) -> list[str]:
@@ -68,7 +100,7 @@ def order_rules(docs: DataFrame) -> list[str]:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(0).to_pylist()]
+            texts = [t for t in batch.column(0).to_pylist() if t and t.encode().split()]
             words = [t.encode().split() for t in texts]
             for name, rule in RULES.items():
                 began = time.perf_counter()

@@ -288,6 +288,36 @@ def test_naming_a_license_is_no_notice():
     assert labels("We compared the MIT license with others") == set()
 
 
+def test_whole_licenses_are_found_whoever_holds_them():
+    index = licenses.NoticeIndex({})
+    for label, words, keys in index.notices[len(licenses.NOTICES):]:
+        # Made-up holders, before the text and, with a longer name, inside it.
+        text = b" ".join([b"copyright 2031 some maker", *words, b"and then the code"])
+        for changed in (text, text.replace(b"the copyright holder nor", b"some maker of many things nor")):
+            found = index.scan(licenses.words_of(changed.decode()))
+            assert label in found[2] and found[3] > 0.9, label
+        half = words[:keys[0][0] + len(keys[0][1])]
+        assert licenses.in_place(half, 0, words, keys) == 0
+    assert "bsd-3-clause" not in index.scan(dict((n[0], n[1]) for n in index.notices)["bsd-2-clause"])[2]
+
+
+def test_quality_rules_judge_by_themselves(spark):
+    # Made-up texts that only one rule rejects, and one that none does.
+    varied = [f"{a}{b}" for a in ("stone", "river", "cloud", "meadow", "lamp") for b in ("ly", "ish", "er", "like", "ful", "less", "wards",
+              "side", "bound", "born", "wise", "most", "some", "fold", "hood", "ship")]
+    texts = {"odd word lengths": " ".join(w * 3 for w in varied), "mostly list items": "\n".join("- " + w + " stands" for w in varied),
+             "mostly cut-off lines": "\n".join(w + " and..." for w in varied), "many symbols": "# ".join(varied),
+             "one word over and over": " so ".join(varied), None: " ".join(varied)}
+    for name, text in texts.items():
+        rejecting = [rule for rule, rejects in quality.RULES.items() if rejects(text, text.encode().split())]
+        assert name in rejecting if name else not rejecting
+    same = "the same few words again " * 400
+    assert quality.RULES["hardly anything new"](same, same.encode().split())
+    shouts = spark.createDataFrame([(i, texts["odd word lengths"]) for i in range(50)] + [(99, None), (98, " ")], "doc_id long, text string")
+    assert sorted(quality.order_rules(shouts)) == sorted(quality.RULES)
+    assert quality.order_rules(shouts)[0] == "odd word lengths"
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(300, 16))
