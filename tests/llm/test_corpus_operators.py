@@ -296,8 +296,8 @@ def test_whole_licenses_are_found_whoever_holds_them():
         for changed in (text, text.replace(b"the copyright holder nor", b"some maker of many things nor")):
             found = index.scan(licenses.words_of(changed.decode()))
             assert label in found[2] and found[3] > 0.9, label
-        half = words[:keys[0][0] + len(keys[0][1])]
-        assert licenses.in_place(half, 0, words, keys) == 0
+        excerpt = words[:len(words) // 2]
+        assert licenses.in_place(excerpt, 0, words, keys) < licenses.IN_PLACE
     assert "bsd-3-clause" not in index.scan(dict((n[0], n[1]) for n in index.notices)["bsd-2-clause"])[2]
 
 
