@@ -4,8 +4,8 @@ The method of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (SoCC 2014): every step is a group-by-minimum and a join over the
 edge table, so no vertex's neighbourhood is ever gathered in one place and
 the number of rounds grows with the logarithm of the component size.  The
-edge table is checkpointed every round, which cuts the lineage and lets a
-lost executor resume from the last round.
+edge table is written anew every round, which cuts the lineage and lets a
+lost executor resume from the last round; the round before is deleted.
 
 Vertices are strings, compared by code point, or numbers; each component is
 labelled by its smallest vertex.
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.rewritten import RewrittenTable
+
 #: Safety bound on rounds; the method needs about log2 of the largest
 #: component's size, so reaching it means something is wrong.
 MAX_ROUNDS = 200
@@ -58,11 +60,11 @@ def _settled(edges: DataFrame) -> bool:
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertex, component`` for every row of ``vertices`` (column ``vertex``)
     given undirected ``edges`` (columns ``u, v``)."""
-    current = (edges.where(F.col("u") != F.col("v"))
-               .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-               .distinct().checkpoint())
+    table = RewrittenTable(edges.sparkSession, "component-edges")
+    current = table.replace(edges.where(F.col("u") != F.col("v"))
+                            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     for _ in range(MAX_ROUNDS):
-        current = small_star(large_star(current)).checkpoint()
+        current = table.replace(small_star(large_star(current)))
         if _settled(current):
             break
     else:
