@@ -2,36 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators.rewritten import RewrittenTable
 from revlens.plans.words import is_positive
 from revlens.sources import tables
 
 MIN_USERS = 10
+#: Users marked by one bit each of a long.
+MAX_MARKED = 60
+
+
+def marks(name: str, ids: list[str]) -> Column:
+    """A bit for each of ``ids``, set where the column ``name`` holds it; aggregated over a group."""
+    bits = F.lit(0).cast("long")
+    for i, value in enumerate(ids):
+        bits = F.when(F.col(name) == value, F.lit(1 << i).cast("long")).otherwise(bits)
+    return F.bit_or(bits)
+
+
+def liked_pairs(likes: DataFrame, min_users: int) -> DataFrame:
+    """``first, second, users`` for the pairs that ``min_users`` users like; ``first`` has fewer ``fans``.
+
+    The users with the longest lists, fewer than ``min_users``, form no pairs: a pair that counts has another
+    user too, and theirs are added to the pairs found.  A list of any length therefore costs no more than its rows.
+    """
+    longest = [r["user_id"] for r in likes.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
+               .limit(min(min_users - 1, MAX_MARKED)).collect()]
+    others = likes.where(~F.col("user_id").isin(longest)) if longest else likes
+    marked = likes.where(F.col("user_id").isin(longest)).groupBy("business_id").agg(marks("user_id", longest).alias("marks"))
+    one, two = (others.select("user_id", F.struct("fans", "business_id").alias(name)) for name in ("a", "b"))
+    pairs = (one.join(two, "user_id").where(F.col("a") < F.col("b"))
+             .groupBy(F.col("a.business_id").alias("first"), F.col("b.business_id").alias("second"))
+             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_users - len(longest)))
+    for name in ("first", "second"):
+        pairs = pairs.join(marked.select(F.col("business_id").alias(name), F.col("marks").alias(f"{name}_marks")), name, "left")
+    shared = F.bit_count(F.col("first_marks").bitwiseAND(F.col("second_marks")))
+    return (pairs.select("first", "second", (F.col("n") + F.coalesce(shared, F.lit(0))).alias("users"))
+            .where(F.col("users") >= min_users))
 
 
 def businesses_liked_together(reviews: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
     """``businesses, users, lift`` for every set of two or more businesses that ``min_users`` users like in full.
 
-    ``lift`` compares ``users`` with the number to expect if likes were independent.  The sets are found by parallel
-    FP-growth, which sends each task the likes that matter to its businesses.  It lists the businesses
-    with at least ``min_users`` likes on the driver, so raise ``min_users`` with the data.
+    ``lift`` compares ``users`` with the number to expect if likes were independent.  Sets grow by one business at a
+    time, from the one with the fewest fans to the one with the most, and only by businesses that are
+    liked together with the last one, so that few sets are tried in vain.
     """
-    likes = reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
-                          & is_positive(F.col("stars"))).select("user_id", "business_id").distinct()
-    baskets = likes.groupBy("user_id").agg(F.collect_list("business_id").alias("items")).select("items").persist()
-    try:
-        n = baskets.count()
-        # Half a user below the bound, so that rounding can't move it.
-        support = min(1.0, (min_users - 0.5) / n) if n else 1.0
-        found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    finally:
-        baskets.unpersist()
-    shares = likes.groupBy("business_id").agg((F.count(F.lit(1)) / F.lit(float(n or 1))).alias("share"))
-    return (found.where((F.size("items") > 1) & (F.col("freq") >= min_users))
-            .select(F.array_sort("items").alias("businesses"), F.col("freq").alias("users"))
+    spark = reviews.sparkSession
+    all_likes = RewrittenTable(spark, "likes").replace(
+        reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull() & is_positive(F.col("stars")))
+        .select("user_id", "business_id").distinct())
+    n = all_likes.select("user_id").distinct().count()
+    fans = all_likes.groupBy("business_id").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") >= min_users)
+    likes = RewrittenTable(spark, "frequent_likes").replace(all_likes.join(fans, "business_id"))
+    pairs = RewrittenTable(spark, "liked_pairs").replace(liked_pairs(likes, min_users))
+
+    liked = likes.select("user_id", F.col("business_id").alias("second"))
+    fans_of_sets = RewrittenTable(spark, "fans_of_sets")
+    sets = pairs.select(F.array("first", "second").alias("items"), "users")
+    found = [sets]
+    holders = fans_of_sets.replace(
+        likes.select("user_id", F.col("business_id").alias("first")).join(pairs.select("first", "second"), "first")
+        .join(liked, ["user_id", "second"], "left_semi").select("user_id", F.array("first", "second").alias("items")))
+    while not sets.isEmpty():
+        size = len(found) + 1
+        same_start = F.concat(F.slice("items", 1, size - 1), F.array("second"))
+        longer = (sets.select("items", F.get("items", F.lit(size - 1)).alias("first"))
+                  .join(pairs.select("first", "second"), "first").withColumn("other", same_start)
+                  .join(sets.select(F.col("items").alias("other")), "other", "left_semi").select("items", "second"))
+        holders = fans_of_sets.replace(
+            holders.join(longer, "items").join(liked, ["user_id", "second"], "left_semi")
+            .select("user_id", F.concat("items", F.array("second")).alias("items")))
+        sets = RewrittenTable(spark, "liked_sets").replace(
+            holders.groupBy("items").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= min_users))
+        found.append(sets)
+    fans_of_sets.delete()
+    shares = fans.select("business_id", (F.col("fans") / F.lit(float(n or 1))).alias("share"))
+    return (reduce(DataFrame.unionByName, found).select(F.array_sort("items").alias("businesses"), "users")
             .withColumn("business_id", F.explode("businesses")).join(shares, "business_id")
             .groupBy("businesses", "users").agg(F.product("share").alias("expected"))
             .select("businesses", "users", (F.col("users") / (n * F.col("expected"))).alias("lift")))

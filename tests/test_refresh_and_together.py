@@ -93,6 +93,16 @@ def test_liked_together_matches_counting_all_sets(spark):
     assert businesses_liked_together(reviews.limit(0)).count() == 0
 
 
+def test_liked_together_with_very_long_lists(spark):
+    # Made-up likes: two users like thousands of businesses, each of which has eight fans of its own.
+    n = 5000
+    own = spark.range(8 * n).selectExpr("concat('u', id) AS user_id", f"concat('b', id % {n}) AS business_id")
+    long = spark.range(2 * n).selectExpr(f"concat('all', id div {n}) AS user_id", f"concat('b', id % {n}) AS business_id")
+    both = spark.range(16).selectExpr("concat('v', id div 2) AS user_id", "concat('b', id % 2) AS business_id")
+    reviews = own.union(long).union(both).selectExpr("*", "5.0D AS stars")
+    assert [(r["businesses"], r["users"]) for r in businesses_liked_together(reviews).collect()] == [(["b0", "b1"], 10)]
+
+
 @pytest.mark.parametrize("fmt", ["json", "csv", "parquet", "orc"])
 def test_tables_of_any_format_read_back_unchanged(spark, scratch, fmt):
     rows = [("u1", None, "a, \"b\"\nc", "", 1, None, 3.5), ("ü2", 5, " x ", None, None, None, None)]
