@@ -191,7 +191,8 @@ def stream_land_raw_lines(spark: SparkSession, folder: str, root: str,
     stream = file_stream(spark, folder, schemas.RAW_LINE, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = landing.parse_lines(batch).persist()
+        # The stream has dropped copies already.
+        parsed = landing.with_values(batch).persist()
         try:
             for dataset, (table, _, _) in schemas.DATASETS.items():
                 (landing.typed_rows(parsed, dataset).write.mode("overwrite")
