@@ -13,11 +13,14 @@ from pyspark.sql.window import Window
 
 from revlens.functions.lists import computed_once
 from revlens.functions.text import english_stop_words, is_stop_word, model_tokens, report_words
+from revlens.operators.rewritten import RewrittenTable
 from revlens.sources import tables
 from revlens.sources.reports import publish_report
 
 #: Reviews rated above this many stars are positive.
 POSITIVE_ABOVE = 3.0
+#: Up to this many review ids are sent to every task.
+MAX_BROADCAST_IDS = 500_000
 
 
 def is_positive(stars: Column) -> Column:
@@ -74,31 +77,39 @@ def word_sentiment_counts(reviews: DataFrame) -> DataFrame:
                  F.count(F.when(~pos, 1)).alias("negative")))
 
 
-def tokens_per_review(reviews: DataFrame, *columns: str) -> DataFrame:
-    """``review_id``, ``columns``, ``token`` and ``n``, its occurrences in the review.
+def written_once(reviews: DataFrame) -> DataFrame:
+    """``review_id, business_id, text`` of the reviews with a text, one row per review.
 
-    Copies of a review are identical rows and count once, yet no text is exchanged to merge them: a row
-    marks the first of its equal tokens, so the marks tell how many copies were counted.
+    Copies of a review are identical rows.  Only reviews that have copies are exchanged to merge
+    them; all other texts stay where they were read.
     """
-    # In sorted order equal tokens are neighbours.
-    rows = computed_once(reviews.where(F.col("text").isNotNull()).select("review_id", *columns, "text"),
-                         "tokens", F.array_sort(model_tokens(F.col("text"))))
+    written = reviews.where(F.col("text").isNotNull()).select("review_id", "business_id", "text")
+    copied = RewrittenTable(reviews.sparkSession, "copied_reviews").replace(
+        written.groupBy("review_id").count().where(F.col("count") > 1).select("review_id"))
+    if copied.count() <= MAX_BROADCAST_IDS:
+        copied = F.broadcast(copied)
+    merged = written.join(copied, "review_id", "left_semi").dropDuplicates(["review_id"])
+    return written.join(copied, "review_id", "left_anti").unionByName(merged)
+
+
+def token_counts(written: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` and ``token``: the ``documents`` that contain it and its ``occurrences``."""
+    # In sorted order equal tokens are neighbours, and the first of them counts the review.
+    rows = computed_once(written, "tokens", F.array_sort(model_tokens(F.col("text"))))
     marked = F.transform("tokens", lambda token, i: F.struct(
         token.alias("token"), (~token.eqNullSafe(F.get("tokens", i - 1))).cast("int").alias("first")))
-    return (rows.select("review_id", *columns, F.inline(marked)).groupBy("review_id", *columns, "token")
-            .agg((F.count(F.lit(1)) / F.sum("first")).cast("long").alias("n")))
+    return (rows.select(*keys, F.inline(marked)).groupBy(*keys, "token")
+            .agg(F.sum("first").alias("documents"), F.count(F.lit(1)).alias("occurrences")))
 
 
 def word_document_frequency(reviews: DataFrame) -> DataFrame:
     """Per model token, the number of distinct reviews containing it and its
     total occurrences.
 
-    Reviews are reduced to (review, token, occurrences) and then aggregated
-    by token; the partial aggregate keeps common tokens from piling up in
-    one task.  Repeated review rows count once.
+    Tokens are counted where their review is read, so that only one row per
+    task and token is exchanged.  Repeated review rows count once.
     """
-    return (tokens_per_review(reviews).groupBy("token")
-            .agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("occurrences")))
+    return token_counts(written_once(reviews))
 
 
 def business_keywords(reviews: DataFrame, k: int = 10, min_documents: int = 5) -> DataFrame:
@@ -109,15 +120,14 @@ def business_keywords(reviews: DataFrame, k: int = 10, min_documents: int = 5) -
     tokens in fewer than ``min_documents`` are left out, and ties go to the
     smaller token.  Copies of a review count once.
     """
-    written = reviews.where(F.col("text").isNotNull())
-    total = written.agg(F.count_distinct("review_id")).first()[0]
-    per_business = tokens_per_review(reviews, "business_id").groupBy("business_id", "token").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("documents"))
-    per_token = (per_business.groupBy("token").agg(F.sum("documents").alias("d"))
+    written = written_once(reviews)
+    total = written.count()
+    per_token = (token_counts(written).select("token", F.col("documents").alias("d"))
                  .where(F.col("d") >= min_documents))
+    per_business = token_counts(written.where(F.col("business_id").isNotNull()), "business_id")
     score = F.col("occurrences") * F.log((F.lit(total) + 1) / (F.col("d") + 1))
     best = Window.partitionBy("business_id").orderBy(F.desc("score"), F.asc("token"))
-    return (per_business.where(F.col("business_id").isNotNull()).join(per_token, "token")
+    return (per_business.join(per_token, "token")
             .withColumn("score", score).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("business_id", "rank", "token", "occurrences", "score"))
 

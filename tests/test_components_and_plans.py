@@ -1,5 +1,7 @@
 """Connected components against union-find, and the shape of report plans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +103,9 @@ def test_components_whatever_the_order_along_a_path(spark):
             spark.createDataFrame([(v,) for v in vertices], "vertex string"),
             spark.createDataFrame(edges, "u string, v string")).collect()))
         assert got == union_find(vertices, edges)
+
+
+@pytest.mark.parametrize("report", [words.business_keywords])
+def test_tokens_are_counted_before_they_are_exchanged(spark, sf001, report):
+    plan = report(tables.reviews(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(review_id#\d+, .*token#", plan)
