@@ -105,7 +105,7 @@ def test_components_whatever_the_order_along_a_path(spark):
         assert got == union_find(vertices, edges)
 
 
-@pytest.mark.parametrize("report", [words.business_keywords])
+@pytest.mark.parametrize("report", [words.word_document_frequency, words.business_keywords])
 def test_tokens_are_counted_before_they_are_exchanged(spark, sf001, report):
     plan = report(tables.reviews(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(review_id#\d+, .*token#", plan)
