@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators.marks import marks
 from revlens.operators.rewritten import RewrittenTable
 from revlens.plans.words import is_positive
 from revlens.sources import tables
@@ -16,14 +17,6 @@ MIN_USERS = 10
 MAX_MARKED = 60
 
 
-def marks(name: str, ids: list[str]) -> Column:
-    """A bit for each of ``ids``, set where the column ``name`` holds it; aggregated over a group."""
-    bits = F.lit(0).cast("long")
-    for i, value in enumerate(ids):
-        bits = F.when(F.col(name) == value, F.lit(1 << i).cast("long")).otherwise(bits)
-    return F.bit_or(bits)
-
-
 def liked_pairs(likes: DataFrame, min_users: int) -> DataFrame:
     """``first, second, users`` for the pairs that ``min_users`` users like; ``first`` has fewer ``fans``.
 

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from revlens.functions.dates import as_date_literal, leading_year
 from revlens.functions.lists import friend_ids, packed_length
+from revlens.operators.marks import marks
+from revlens.operators.rewritten import RewrittenTable
 from revlens.plans.params import resolve_as_of
 from revlens.plans.words import is_positive
 from revlens.sources import tables
 from revlens.sources.reports import publish_report
 
+#: Friends whose followers share ranked lists; there are at most 2 to this power lists.
+SHARED_FRIENDS = 8
+
 
 def user_details(users: DataFrame, as_of: dt.date | str,
                  empty_markers: tuple[str, ...] | None = None) -> DataFrame:
@@ -80,16 +85,43 @@ def friends_favourites(users: DataFrame, reviews: DataFrame, k: int = 10) -> Dat
     """The ``k`` businesses that most of a user's friends like, among those
     the user hasn't reviewed; ties go to the smaller business id.
 
-    A friend likes a business with a review above 3 stars of it.  Reviews are
-    reduced to distinct pairs before they meet the friendships.
+    A friend likes a business with a review above 3 stars of it.  Popular friends
+    with long lists don't meet their followers business by business: users with the same such
+    friends share one ranked list, of which each needs the first ``k`` and one more for every
+    business the user has reviewed.
     """
-    edges = (users.where(F.col("friends").isNotNull())
-             .select("user_id", F.explode(friend_ids(F.col("friends"))).alias("friend_id"))
-             .where(F.col("user_id") != F.col("friend_id")).distinct())
-    pairs = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-             .groupBy("user_id", "business_id").agg(F.max(F.coalesce(is_positive(F.col("stars")), F.lit(False))).alias("liked")))
+    spark = users.sparkSession
+    edges = RewrittenTable(spark, "friendships").replace(
+        users.where(F.col("friends").isNotNull())
+        .select("user_id", F.explode(friend_ids(F.col("friends"))).alias("friend_id"))
+        .where(F.col("user_id") != F.col("friend_id")).distinct())
+    pairs = RewrittenTable(spark, "reviewed_pairs").replace(
+        reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+        .groupBy("user_id", "business_id").agg(F.max(F.coalesce(is_positive(F.col("stars")), F.lit(False))).alias("liked")))
     likes = pairs.where("liked").select(F.col("user_id").alias("friend_id"), "business_id")
-    counted = edges.join(likes, "friend_id").groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("friends"))
+    followers, lengths = (df.groupBy("friend_id").agg(F.count(F.lit(1)).alias(n)) for df, n in ((edges, "f"), (likes, "l")))
+    stars = [r["friend_id"] for r in followers.join(lengths, "friend_id")
+             .orderBy(F.desc(F.col("f") * F.col("l")), "friend_id").limit(SHARED_FRIENDS).collect()]
+    is_star = F.col("friend_id").isin(stars) if stars else F.lit(False)
+
+    of_user = edges.where(is_star).groupBy("user_id").agg(marks("friend_id", stars).alias("theirs"))
+    of_business = likes.where(is_star).groupBy("business_id").agg(marks("friend_id", stars).alias("fans"))
+    shared = F.bit_count(F.col("theirs").bitwiseAND(F.col("fans")))
+    single = (edges.where(~is_star).join(likes.where(~is_star), "friend_id")
+              .groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"))
+              .join(of_user, "user_id", "left").join(of_business, "business_id", "left")
+              .select("user_id", "business_id", (F.col("n") + F.coalesce(shared, F.lit(0))).alias("friends")))
+    in_list = Window.partitionBy("theirs").orderBy(F.desc("friends"), F.asc("business_id"))
+    lists = (of_user.select("theirs").distinct().crossJoin(of_business)
+             .select("theirs", "business_id", shared.cast("long").alias("friends")).where(F.col("friends") > 0)
+             .withColumn("place", F.row_number().over(in_list)))
+    reviewed = pairs.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("reviewed"))
+    listed = (of_user.join(reviewed, "user_id", "left")
+              .select("user_id", "theirs", F.explode(F.sequence(F.lit(1), F.coalesce("reviewed", F.lit(0)) + k)).alias("place"))
+              .join(lists, ["theirs", "place"]).select("user_id", "business_id", "friends"))
+
+    # A business found both ways has its full number among the single friends' rows.
+    counted = single.unionByName(listed).groupBy("user_id", "business_id").agg(F.max("friends").alias("friends"))
     best = Window.partitionBy("user_id").orderBy(F.desc("friends"), F.asc("business_id"))
     return (counted.join(pairs, ["user_id", "business_id"], "left_anti")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from revlens.operators.components import connected_components
 from revlens.plans import business, checkins, reviews, trending, users, words
 from revlens.plans.params import DEFAULT_AS_OF
+from revlens.plans.users import friends_favourites
 from revlens.sources import tables
 
 
@@ -109,3 +110,19 @@ def test_components_whatever_the_order_along_a_path(spark):
 def test_tokens_are_counted_before_they_are_exchanged(spark, sf001, report):
     plan = report(tables.reviews(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(review_id#\d+, .*token#", plan)
+
+
+def test_followers_of_a_popular_friend_share_its_list(spark):
+    # Made-up friendships: everybody follows two users who like thousands of businesses.
+    people, liked = 3000, 3000
+    users = spark.range(people).selectExpr("concat('u', id) AS user_id", "concat('star1, star2, u', (id + 1) % 3000) AS friends")
+    long = spark.range(2 * liked).selectExpr(f"concat('star', 1 + id div {liked}) AS user_id",
+                                             f"concat('b', 10000 + id % {liked} + 2998 * (id div {liked})) AS business_id")
+    own = spark.range(people).selectExpr("concat('u', id) AS user_id", "concat('b', 10000 + id) AS business_id")
+    reviews = long.union(own).selectExpr("*", "5.0D AS stars")
+    found = friends_favourites(users, reviews, 3)
+    assert found.count() == 3 * people
+    assert [tuple(r)[1:] for r in found.where("user_id = 'u7'").orderBy("rank").collect()] == [
+        (1, "b10008", 2), (2, "b12998", 2), (3, "b12999", 2)]
+    assert [tuple(r)[1:] for r in found.where("user_id = 'u2997'").orderBy("rank").collect()] == [
+        (1, "b12998", 3), (2, "b12999", 2), (3, "b10000", 1)]
