@@ -1,6 +1,7 @@
 """Streaming jobs over files the tests deliver in several arrivals, with a
 stop and restart in between; results must equal the batch reports."""
 
+import os
 import time
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from revlens import schemas
 from revlens.plans import words
 from revlens.streaming import jobs
+from revlens.streaming.runner import SHUFFLE_PARTITIONS, state_partitions
 from tests import fixture_tables as fx
 
 
@@ -41,6 +43,20 @@ def test_review_counts_ignore_redelivered_ids(spark, scratch):
     assert got == {"b1": (8, 7), "b2": (6, 6), "b4": (6, 6), "b6": (5, 5)}
 
 
+def test_state_has_fewer_partitions_than_large_shuffles(spark, scratch):
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    fx.frames(spark)["reviews"].write.parquet(f"{scratch}/in")
+    spark.conf.set(SHUFFLE_PARTITIONS, "100")
+    try:
+        few = state_partitions(spark)
+        jobs.stream_business_review_counts(spark, f"{scratch}/in", f"{scratch}/out")
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "100"
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+    stores = [name for name in os.listdir(f"{scratch}/out/checkpoint/state/0") if name.isdigit()]
+    assert len(stores) == few < 100
+
+
 def test_daily_checkins(spark, scratch):
     checkins = fx.frames(spark)["checkins"]
     folder, root = f"{scratch}/in", f"{scratch}/out"
