@@ -8,10 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: One run of characters that are not ASCII letters, digits or underscore.
-NON_WORD_RUN = r"[^A-Za-z0-9_]+"
+#: Java matches its named classes several times faster than a negated list of ranges.
+NON_WORD_RUN = r"\W+"
 #: One run of characters that are not ASCII letters or digits (model tokens
 #: also split on underscores).
-NON_TOKEN_RUN = r"[^A-Za-z0-9]+"
+NON_TOKEN_RUN = r"\P{Alnum}+"
 #: Shortest model token kept.
 MIN_TOKEN_LENGTH = 4
 
@@ -30,9 +31,8 @@ def report_words(text: Column, drop_empty: bool = False) -> Column:
     first, an empty text yields one empty word, and a text that is only
     separators yields none.  ``drop_empty`` removes the empty word.
     """
-    norm = normalize_text(text)
-    words = F.when(norm == " ", F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(norm, " $", ""), " "))
+    words = F.when(text.rlike(rf"^{NON_WORD_RUN}\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.rtrim(normalize_text(text)), " "))
     return F.filter(words, lambda w: w != "") if drop_empty else words
 
 

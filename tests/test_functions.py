@@ -144,6 +144,22 @@ def test_report_words_match_java_split(spark, values):
     assert got == [java_report_words(v) for v in values]
 
 
+def test_report_words_normalise_a_text_once(spark):
+    words = one_column(spark, ["Good food"], "string").select(report_words(F.col("v")).alias("w"))
+    plan = words._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") <= 1
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="aZ9_ .,\n\u0085é\u0663\u212a😀", max_size=16), min_size=1, max_size=40))
+def test_model_tokens_match_ascii_ranges(spark, values):
+    import re
+
+    df = one_column(spark, values, "string")
+    got = [r[0] for r in df.select(model_tokens(F.col("v"))).collect()]
+    assert got == [[t for t in re.split(r"[^A-Za-z0-9]+", v.lower()) if len(t) >= 4] for v in values]
+
+
 def test_a_trailing_line_break_is_no_part_of_a_value(spark):
     from revlens.functions import dates, decode, lists
 
