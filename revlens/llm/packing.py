@@ -22,7 +22,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,18 +112,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.lower().split()))
 
 
-_loaded: dict[int, WordIds] = {}
-
-
-def _words(tokenizer_json: Broadcast) -> WordIds:
-    """One :class:`WordIds` for each Python worker and tokenizer."""
-    key = hash(tokenizer_json.value)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = WordIds(tokenizer_json.value)
-    return _loaded[key]
-
-
 def text_key(text: Column) -> Column:
     """Tells apart the texts of one id, of which there are two where a mix took only a part of the last one."""
     return F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_key")
@@ -140,7 +127,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     end = struct.pack("<I", END_OF_DOCUMENT)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(tokenizer_json)
+        # Made anew by each task: Python workers outlive it, and later stages need the memory of its words.
+        words = WordIds(tokenizer_json.value)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):

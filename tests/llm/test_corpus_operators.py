@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small, made-up documents."""
 
+import gc
 import os
 import re
 from collections import Counter, defaultdict
@@ -176,6 +177,18 @@ def test_packing_returns_every_token_once(docs, empty, tokenizer_file):
     assert packing.pack_documents(empty, tokenizer_file).count() == 0
 
 
+def test_workers_forget_the_words_of_finished_tasks(spark, docs, tokenizer_file):
+    def remembered(batches):
+        words = sum(len(found) for found in gc.get_objects() if type(found) is packing.WordIds)
+        for batch in batches:
+            yield batch.assign(id=words)
+
+    packing.tokenize_pieces(docs, tokenizer_file).collect()
+    # More tasks than cores, so that the workers of the tasks above run some of them.
+    tasks = spark.range(0, 64, numPartitions=2 * spark.sparkContext.defaultParallelism)
+    assert {r["id"] for r in tasks.mapInPandas(remembered, "id long").collect()} == {0}
+
+
 def test_token_ids_equal_the_tokenizers(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         words = packing.WordIds(file.read())
