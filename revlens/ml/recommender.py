@@ -16,11 +16,10 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from revlens.ml.best_scores import best_items
 from revlens.ml.split import in_test_set
 from revlens.operators.indexing import frequency_index
-from revlens.operators.rewritten import RewrittenTable
 from revlens.session import new_work_folder
 from revlens.sources import tables
 
@@ -62,28 +61,12 @@ class Recommender:
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Top ``k`` businesses per known user: ``user_id, rank, business_id,
-        score``; equal scores rank the smaller business id first.
-
-        The model cuts ties as it likes, so lists are a little longer than needed.
-        They are stored, and all pairs are scored again, for longer lists,
-        only if some user's k-th score reaches the end of the list.
-        """
-        size, known = k + 10, self.businesses.count()
-        lists = RewrittenTable(self.users.sparkSession, "recommendations")
-        while True:
-            scored = lists.replace(self.als.recommendForAllUsers(min(size, known)))
-            rating = F.col("recommendations.rating")
-            if size >= known or scored.where(F.get(rating, F.lit(k - 1)) == F.get(rating, F.lit(size - 1))).isEmpty():
-                break
-            size *= 2
-        recs = (scored
-                .select(F.col("user_index"), F.explode("recommendations").alias("r"))
-                .select("user_index", F.col("r.business_index").alias("business_index"),
-                        F.col("r.rating").cast("double").alias("score")))
-        named = recs.join(self.users, "user_index").join(self.businesses, "business_index")
-        w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("business_id"))
-        return (named.select("user_id", F.row_number().over(w).alias("rank"), "business_id", "score")
-                .where(F.col("rank") <= k))
+        score``; equal scores rank the smaller business id first."""
+        users = self.users.join(self.als.userFactors, F.col("user_index") == F.col("id"))
+        businesses = self.businesses.join(self.als.itemFactors, F.col("business_index") == F.col("id"))
+        return best_items(users.select(F.col("user_id").alias("name"), F.col("user_index").alias("index"), "features"),
+                          businesses.select(F.col("business_id").alias("name"), F.col("business_index").alias("index"),
+                                            "features"), k).toDF("user_id", "rank", "business_id", "score")
 
 
 def rating_rows(reviews: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from revlens import schemas
-from revlens.ml import classifier, recommender
+from revlens.ml import best_scores, classifier, recommender
 from revlens.operators.indexing import frequency_index
 
 
@@ -98,6 +98,25 @@ def test_equal_scores_rank_the_smaller_business_first(spark):
     assert {r["business_id"] for r in model.recommend(1).collect()} == {"ba"}
 
 
+def test_recommendations_are_scored_in_groups_of_bounded_size(spark, reviews, monkeypatch):
+    for name, size in (("USERS_PER_GROUP", 16), ("ITEMS_PER_GROUP", 10), ("USER_BLOCK", 5), ("ITEM_BLOCK", 4)):
+        monkeypatch.setattr(best_scores, name, size)
+    model = recommender.fit(recommender.rating_rows(reviews))
+    pairs = model.users.select("user_id").crossJoin(model.businesses.select("business_id"))
+    expected = {}
+    for r in model.predict(pairs).collect():
+        expected.setdefault(r["user_id"], []).append((-r["prediction"], r["business_id"]))
+    recs = model.recommend(4)
+    got = {}
+    for r in recs.orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"], []).append((-r["score"], r["business_id"]))
+    assert set(got) == set(expected)
+    for user, best in expected.items():
+        wanted = sorted(best)[:4]
+        assert [b for _, b in got[user]] == [b for _, b in wanted]
+        assert [s for s, _ in got[user]] == pytest.approx([s for s, _ in wanted], rel=1e-6)
+
+
 def test_blocks_grow_with_the_ratings():
     assert recommender.rating_blocks(1000) == 10
     assert recommender.rating_blocks(50 * recommender.RATINGS_PER_BLOCK) == 50
