@@ -41,6 +41,18 @@ def checkin_days(date: F.Column) -> F.Column:
     return parse_entries(nonblank_items(date), leading_iso_date)
 
 
+def spread_lists(checkins: DataFrame) -> DataFrame:
+    """``business_id, date`` of the rows with a list, dealt evenly over all tasks.
+
+    Packed lists compress so well that a file of very many check-ins is small enough to be read by one
+    task, which would then parse all of them.  The small batches of a stream stay as they are.
+    """
+    lists = checkins.where(F.col("date").isNotNull()).select("business_id", "date")
+    if checkins.isStreaming:
+        return lists
+    return lists.repartition(int(checkins.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def business_checkins(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
     """Lifetime check-in counts per business with its listing fields.
 
@@ -64,7 +76,7 @@ def checkin_stats(checkins: DataFrame, businesses: DataFrame) -> DataFrame:
     Rows are matched to businesses afterwards; business id and city come
     from the matched business and are null for an unknown business.
     """
-    listed = checkins.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+    listed = spread_lists(checkins.where(F.col("business_id").isNotNull()))
     stamps = (computed_once(listed, "stamps", checkin_timestamps(F.col("date")))
               .select(F.col("business_id").alias("checkin_business_id"), "stamps").where(F.size("stamps") > 0))
     modes = stamps.select(
@@ -85,7 +97,7 @@ def recent_checkins(checkins: DataFrame, as_of: dt.date | str,
     whole months old as of ``as_of`` (future entries count), with that count.
     Rows of one business are not merged."""
     day0 = as_date_literal(as_of)
-    listed = checkins.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+    listed = spread_lists(checkins.where(F.col("business_id").isNotNull()))
     recent = count_where(checkin_days(F.col("date")), lambda d: months_ago(d, day0) < months)
     counted = computed_once(listed, "checkins", recent).select("business_id", "checkins")
     return counted.where(F.col("checkins") > min_checkins)
@@ -96,8 +108,8 @@ def checkin_events(checkins: DataFrame) -> DataFrame:
 
     Repeated rows and entries repeated within a list give repeated rows.
     """
-    return (checkins.where(F.col("date").isNotNull())
-            .select("business_id", F.explode(checkin_timestamps(F.col("date"))).alias("checkin_at")))
+    return spread_lists(checkins).select(
+        "business_id", F.explode(checkin_timestamps(F.col("date"))).alias("checkin_at"))
 
 
 def write_checkin_events(events: DataFrame, path: str, mode: str = "overwrite") -> T.StructType:

@@ -112,6 +112,13 @@ def test_tokens_are_counted_before_they_are_exchanged(spark, sf001, report):
     assert not re.search(r"hashpartitioning\(review_id#\d+, .*token#", plan)
 
 
+def test_checkin_lists_of_one_file_are_parsed_by_several_tasks(spark):
+    rows = [(f"b{i}", "2021-03-04 05:06:07, 2021-03-05 05:06:07") for i in range(40)]
+    one = spark.createDataFrame(rows, "business_id string, date string").coalesce(1)
+    parsed = checkins.checkin_events(one).select("business_id", F.spark_partition_id().alias("task")).collect()
+    assert len(parsed) == 80 and len({r["task"] for r in parsed}) > 1
+
+
 def test_followers_of_a_popular_friend_share_its_list(spark):
     # Made-up friendships: everybody follows two users who like thousands of businesses.
     people, liked = 3000, 3000
